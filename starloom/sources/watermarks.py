@@ -47,7 +47,10 @@ def write_log(log: DataFrame, log_dir: str, run_ts) -> str:
     """Persist a new log version; ordered by run time, committed atomically."""
     stamp = str(run_ts).replace(" ", "T").replace(":", "")
     path = f"{log_dir}/batch_id={stamp}"
-    log.coalesce(1).write.mode("overwrite").parquet(path)
+    # The log holds one row per source table; materialising it first lets a
+    # rerun of the same run replace a version it was read from.
+    rows = log.select("table_name", "last_run").collect()
+    log.sparkSession.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
     return path
 
 
