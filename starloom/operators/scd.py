@@ -97,6 +97,15 @@ def _versions(staged: DataFrame, spec: ScdSpec) -> DataFrame:
     return out.withColumn("is_current", F.col("expiry_date").isNull())
 
 
+def scd_versions(staged: DataFrame, spec: ScdSpec) -> DataFrame:
+    """Versions of every staged key from its staged rows alone, without
+    surrogate keys (for callers that assign keys their own way)."""
+    k, sk = spec.natural_key, spec.surrogate_key
+    rows = (staged.select(k, LOAD_DATE, *spec.attributes).withColumn(sk, F.lit(None).cast("long"))
+            .withColumn("_pseudo", F.lit(0)))
+    return _versions(rows, spec).drop(sk)
+
+
 def scd_merge(dim: DataFrame | None, staged: DataFrame, spec: ScdSpec) -> DataFrame:
     """Apply staged rows (one per key and ``load_date``) to a dimension.
 
