@@ -77,6 +77,14 @@ def run_load_fact_sale(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_fact_sale(raw, dims, scratch_path(spark, "fact_sale")).select(*FACT_COLUMNS)
 
 
+def run_fact_sale_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact with surrogate keys, written by rental month, read back."""
+    raw = RawLayer(spark, data_dir)
+    fact = load_fact_sale(raw, load_dimensions(raw), scratch_path(spark, "fact_sale"))
+    return fact.select("sale_key", *FACT_COLUMNS, "customer_key", "product_key", "store_key", "staff_key",
+                       "rental_month")
+
+
 def run_payments_per_rental(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.payments_per_rental(RawLayer(spark, data_dir).current("sales_payment"))
 
