@@ -4,23 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: str = "extracted_at") -> DataFrame:
     """The newest row per key by ``order_by``, all columns unchanged.
 
-    Implemented as a grouped ``max_by`` rather than a ``row_number`` window:
-    the aggregate combines map-side before the shuffle, so a key with a huge
-    number of images (a hot account, a re-synced table) is reduced inside
-    each input task instead of being sorted in one reducer.  Rows that tie
-    on ``order_by`` are identical images, so which one wins does not matter.
+    Written as ``row_number() == 1`` over a per-key window so that Catalyst
+    can prune columns through it (a report needing two columns reads two
+    columns), and so that Spark inserts a partial ``WindowGroupLimit`` before
+    the shuffle: each map task keeps only its newest row per key, so a key
+    with a huge number of images (a hot account, a re-synced table) is
+    reduced before it reaches a reducer.  Rows that tie on ``order_by`` are
+    identical images, so which one wins does not matter.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    newest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.col(order_by)).alias("_img"))
-    return newest.select(*keys, *[F.col(f"_img.{c}").alias(c) for c in rest])
+    w = Window.partitionBy(*keys).orderBy(F.col(order_by).desc())
+    return df.withColumn("_sl_rn", F.row_number().over(w)).filter(F.col("_sl_rn") == 1).drop("_sl_rn")
 
 
 def images_before(df: DataFrame, cut, column: str = "extracted_at") -> DataFrame:
