@@ -80,6 +80,18 @@ def build_calendar(spark: SparkSession, start="2000-01-01", end="2030-12-31",
     return add_unknown_member(cal) if with_unknown else cal
 
 
+def mark_special_days(calendar: DataFrame, days: DataFrame) -> DataFrame:
+    """Flag and name special days from a ``(month_day 'MM-dd', name)`` table.
+
+    The day list is tiny and bounded (one row per special date of a year),
+    so it is broadcast to the calendar.
+    """
+    marked = calendar.drop("is_special_day", "special_day").join(
+        F.broadcast(days.select(F.col("month_day").alias("_md"), F.col("name").alias("special_day"))),
+        F.date_format(F.col("date"), "MM-dd") == F.col("_md"), "left").drop("_md")
+    return marked.withColumn("is_special_day", F.col("special_day").isNotNull()).select(*CALENDAR_COLUMNS)
+
+
 def unknown_date_row(spark: SparkSession) -> DataFrame:
     """The member -1 ("no date"): date and attributes null, flags false."""
     cols = [

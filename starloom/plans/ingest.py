@@ -98,6 +98,51 @@ def run_stage_store_geography(spark: SparkSession, data_dir: str) -> DataFrame:
                       "city_id", "city", "country_id", "country")
 
 
+# Source tables of each business domain; geography is copied to CRM and HR.
+DOMAIN_LAYOUT: dict[str, list[str]] = {
+    "sales": ["sales_rental", "sales_payment"],
+    "crm": ["crm_customer", "geo_address", "geo_city", "geo_country"],
+    "inventory": ["inv_film", "inv_film_category", "inv_category", "inv_inventory"],
+    "hr": ["hrm_staff", "hrm_store", "geo_address", "geo_city", "geo_country"],
+}
+
+
+def split_domains(tables: dict[str, DataFrame], layout: dict[str, list[str]], root: str) -> dict[str, list[str]]:
+    """Copy each table into the folder of every domain that lists it."""
+    written: dict[str, list[str]] = {}
+    for domain, names in layout.items():
+        for name in names:
+            path = f"{root}/{domain}/{name}"
+            tables[name].write.mode("overwrite").parquet(path)
+            written.setdefault(domain, []).append(path)
+    return written
+
+
+def conform_staging(raw: RawLayer) -> dict[str, DataFrame]:
+    """The six typed staging models over current images: customer, staff and
+    store with geography, film with its category, rental and payment.
+    Text is kept as landed; missing optional text becomes empty, as the
+    warehouse loaders expect."""
+    geo = geography(raw.current("geo_address"), raw.current("geo_city"), raw.current("geo_country"))
+    cat = raw.current("inv_film_category").groupBy("film_id").agg(F.min("category_id").alias("category_id"))
+    film = (raw.current("inv_film").join(cat, "film_id", "left")
+            .join(raw.current("inv_category").select("category_id", F.col("name").alias("category_name")),
+                  "category_id", "left"))
+    return {
+        "stg_customer": raw.current("crm_customer").join(geo.drop("address2"), "address_id", "left")
+        .withColumn("email", F.coalesce(F.col("email"), F.lit(""))),
+        "stg_staff": raw.current("hrm_staff").join(geo.drop("address2"), "address_id", "left"),
+        "stg_store": raw.current("hrm_store").join(geo.drop("address2"), "address_id", "left"),
+        "stg_film": film.withColumn("description", F.coalesce(F.col("description"), F.lit(""))),
+        "stg_rental": raw.current("sales_rental").select(
+            "rental_id", F.col("rental_date").cast("timestamp_ntz"), "inventory_id", "customer_id",
+            F.col("return_date").cast("timestamp_ntz"), "staff_id"),
+        "stg_payment": raw.current("sales_payment").select(
+            "payment_id", "customer_id", "staff_id", "rental_id", F.col("amount").cast("decimal(18,2)"),
+            "payment_date"),
+    }
+
+
 # --- extraction with a load log ---------------------------------------------------
 
 def extract_tables(source_read, tables: Sequence[str], log: DataFrame, run_ts, raw_root: str,

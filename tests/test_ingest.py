@@ -112,3 +112,25 @@ def test_evolve_schema_and_fk_actions(spark):
     nulled = {r.cid: r.pid for r in apply_fk_actions(child, "pid", changes, "set_null").collect()}
     assert nulled == {10: 100, 11: None, 12: 3}
     assert F
+
+
+def test_split_domains_and_staging(spark, small_dir):
+    from starloom.sources.raw import RawLayer
+
+    raw = RawLayer(spark, small_dir)
+    root = tempfile.mkdtemp(prefix="starloom-domains-")
+    written = ingest.split_domains({t: raw.images(t) for t in ingest.RAW_KEYS}, ingest.DOMAIN_LAYOUT, root)
+    assert sorted(written) == ["crm", "hr", "inventory", "sales"]
+    assert spark.read.parquet(f"{root}/hr/geo_city").count() == raw.images("geo_city").count()
+    models = ingest.conform_staging(raw)
+    assert sorted(models) == ["stg_customer", "stg_film", "stg_payment", "stg_rental", "stg_staff", "stg_store"]
+    assert models["stg_rental"].count() == raw.images("sales_rental").select("rental_id").distinct().count()
+
+
+def test_mark_special_days(spark):
+    from starloom.plans.calendar import build_calendar, mark_special_days
+
+    cal = build_calendar(spark, "2024-01-01", "2024-12-31", with_unknown=False)
+    days = spark.createDataFrame([("02-29", "Leap Day")], "month_day string, name string")
+    out = mark_special_days(cal, days)
+    assert [r.date.isoformat() for r in out.filter("is_special_day").collect()] == ["2024-02-29"]
