@@ -92,6 +92,16 @@ def sync_projection(projection: DataFrame, changes: DataFrame, keys: Sequence[st
     return out
 
 
+def full_refresh(df: DataFrame, path: str, keep: DataFrame | None = None, partition_by: str | None = None) -> None:
+    """Truncate and reload a table folder: write ``df`` (plus the ``keep``
+    rows, such as an unknown member) replacing whatever was there."""
+    out = df if keep is None else keep.select(*df.columns).unionByName(df)
+    writer = out.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+
+
 def referential_subset(roots: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Rows of ``table`` reachable from the root keys (a semi-join)."""
     return table.join(roots.select(F.col(key)).distinct(), key, "left_semi")

@@ -101,3 +101,13 @@ def percentile_cont(values: DataFrame, value_col: str, fractions: Sequence[float
         v_lo, v_hi = value_at_positions(ranked, value_col, "_sl_p", [lo, hi])
         out.append(v_lo + (h - lo) * (v_hi - v_lo))
     return out
+
+
+def assign_surrogate_keys(new: DataFrame, existing: DataFrame | None, key_col: str, order: Sequence[Column],
+                          seed: int = 1001) -> DataFrame:
+    """Dense keys for new rows, after the existing table's largest key
+    (``seed`` for an empty table): 1001 for dimensions, 1 for facts."""
+    start = F.lit(seed).cast("long")
+    if existing is not None:
+        start = F.coalesce(existing.agg(F.max(key_col)).scalar() + 1, start)
+    return dense_keys(new, order, key_col, start)

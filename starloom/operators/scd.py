@@ -179,3 +179,22 @@ def scd_integrity(dim: DataFrame, images: DataFrame, key: str, tracked: Sequence
     out = one_current.unionByName(no_overlap).unionByName(changed)
     return out.select("check", F.col("o").cast("double").alias("observed"), F.lit(0.0).alias("expected"),
                       (F.col("o") == 0).alias("passed"))
+
+
+def scd2_merge(dim: DataFrame | None, staged: DataFrame, key: str, surrogate_key: str, type2: Sequence[str],
+               frozen: Sequence[str] = ()) -> DataFrame:
+    """Type 2 only: a change in any ``type2`` column closes the current
+    version (expiry = load date) and opens a new one from that date."""
+    return scd_merge(dim, staged, ScdSpec(key, surrogate_key, tuple(type2), (), tuple(frozen)))
+
+
+def scd1_update(dim: DataFrame, staged: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
+    """Type 1 only: overwrite ``columns`` on each key's current version with
+    the staged values; closed versions keep theirs."""
+    new = staged.select(key, *[F.col(c).alias(f"_new_{c}") for c in columns], F.lit(True).alias("_hit"))
+    j = dim.join(new, key, "left")
+    hit = F.col("is_current") & F.col("_hit").isNotNull()
+    out = j
+    for c in columns:
+        out = out.withColumn(c, F.when(hit, F.col(f"_new_{c}")).otherwise(F.col(c)))
+    return out.select(*dim.columns)
