@@ -38,6 +38,13 @@ from starloom.sources.landing import committed_batches
 from starloom.sources.raw import RAW_KEYS, RawLayer
 
 DIMENSIONS = ["dim_store", "dim_staff", "dim_customer", "dim_product"]
+# Marts keyed by rental date whose rows depend only on fact rows of that
+# date: a load refreshes only the months it touched.  ``agg_date_cumulative``
+# carries a year-to-date sum, so it refreshes whole touched years.  The other
+# marts carry current-state attributes (tier, geography) and are rebuilt.
+MONTHLY_MARTS = {"agg_product", "agg_store", "agg_staff", "agg_date_customer", "agg_category"}
+YEARLY_MARTS = {"agg_date_cumulative"}
+
 MART_BUILDERS: dict[str, Callable] = {
     "agg_customer_staff": lambda f, c: marts.agg_customer_staff(f, c["tiers"]),
     "agg_customer": lambda f, c: marts.agg_customer(f, c["tiers"]),
@@ -103,6 +110,33 @@ class RawAsOf(RawLayer):
         return df
 
 
+def touched_months(prior: DataFrame | None, fact: DataFrame, raw: RawLayer, low) -> list[str]:
+    """Rental months whose fact rows a load may have changed: months of the
+    rentals reselected by the window, before and after the load.  Bounded by
+    the number of months, so it is collected."""
+    touched = reselected_rentals(raw, low)
+    months = fact.join(touched, "rental_id", "left_semi").select("rental_month")
+    if prior is not None:
+        months = months.unionByName(prior.join(touched, "rental_id", "left_semi").select("rental_month"))
+    return sorted(r.rental_month for r in months.distinct().collect() if r.rental_month is not None)
+
+
+def reselected_rentals(raw: RawLayer, low) -> DataFrame:
+    """Rental ids whose own image, a payment, their copy's image or their
+    film's image landed after ``low``."""
+    in_window = F.col("extracted_at") > F.to_timestamp_ntz(F.lit(str(low)))
+    rentals_all, pays_all = raw.images("sales_rental"), raw.images("sales_payment")
+    changed_films = raw.images("inv_film").filter(in_window).select("film_id")
+    changed_copies = (raw.images("inv_inventory").filter(in_window).select("inventory_id")
+                      .unionByName(raw.current("inv_inventory").join(changed_films, "film_id", "left_semi")
+                                   .select("inventory_id")))
+    by_copy = rentals_all.select("rental_id", "inventory_id").join(changed_copies, "inventory_id", "left_semi")
+    return (rentals_all.filter(in_window).select("rental_id")
+            .unionByName(pays_all.filter(in_window & F.col("rental_id").isNotNull()).select("rental_id"))
+            .unionByName(by_copy.select("rental_id"))
+            .distinct())
+
+
 def incremental_fact(prior: DataFrame | None, raw: RawLayer, low, high, dims: dict[str, DataFrame]) -> DataFrame:
     """Upsert the rentals touched by images landed in ``(low, high]``.
 
@@ -111,19 +145,10 @@ def incremental_fact(prior: DataFrame | None, raw: RawLayer, low, high, dims: di
     recomputed from the current images up to ``high``.  Known rental ids keep their ``sale_key`` and dimension keys;
     new ones get keys after the current maximum.
     """
-    in_window = F.col("extracted_at") > F.to_timestamp_ntz(F.lit(str(low)))
     rentals_all, pays_all = raw.images("sales_rental"), raw.images("sales_payment")
-    # Copies whose own image, or whose film's image, landed in the window: their
-    # rentals are recomputed too, so film-derived columns never go stale.
-    changed_films = raw.images("inv_film").filter(in_window).select("film_id")
-    changed_copies = (raw.images("inv_inventory").filter(in_window).select("inventory_id")
-                      .unionByName(raw.current("inv_inventory").join(changed_films, "film_id", "left_semi")
-                                   .select("inventory_id")))
-    by_copy = rentals_all.select("rental_id", "inventory_id").join(changed_copies, "inventory_id", "left_semi")
-    touched = (rentals_all.filter(in_window).select("rental_id")
-               .unionByName(pays_all.filter(in_window & F.col("rental_id").isNotNull()).select("rental_id"))
-               .unionByName(by_copy.select("rental_id"))
-               .distinct())
+    # Rentals of copies or films whose image changed are recomputed too, so
+    # film-derived columns never go stale.
+    touched = reselected_rentals(raw, low)
     rentals = latest_per_key(rentals_all.join(touched, "rental_id", "left_semi"), ["rental_id"])
     pays = latest_per_key(pays_all, ["payment_id"]).join(touched, "rental_id", "left_semi")
     rows = facts.rental_fact(rentals, pays, raw.current("inv_inventory"), raw.current("inv_film"))
@@ -147,6 +172,24 @@ def incremental_fact(prior: DataFrame | None, raw: RawLayer, low, high, dims: di
     return kept.select(*cols).unionByName(updated.select(*cols)).unionByName(fresh.select(*cols))
 
 
+def refresh_mart(prior: DataFrame | None, fact: DataFrame, ctx: dict, builder: Callable, name: str,
+                 months: list[str] | None) -> DataFrame:
+    """Rebuild a mart, or only its touched months (years for year-to-date
+    marts): the fact is partitioned by rental month, so the rebuild scans
+    just those partitions."""
+    if prior is None or months is None or name not in MONTHLY_MARTS | YEARLY_MARTS:
+        return builder(fact, ctx)
+    if name in YEARLY_MARTS:
+        years = sorted({m[:4] for m in months})
+        part = F.substring(F.col("rental_month"), 1, 4).isin(*years) if years else F.lit(False)
+        keep = ~F.date_format(F.col("rental_date"), "yyyy").isin(*years) if years else F.lit(True)
+    else:
+        part = F.col("rental_month").isin(*months) if months else F.lit(False)
+        keep = ~F.date_format(F.col("rental_date"), "yyyy-MM").isin(*months) if months else F.lit(True)
+    fresh = builder(fact.filter(part), ctx)
+    return prior.filter(keep).unionByName(fresh.select(*prior.columns))
+
+
 def nightly_load(spark: SparkSession, data_dir: str, root: str, run_ts, fail_after: str | None = None) -> DataFrame:
     """One nightly ETL run over the images landed up to ``run_ts``.
 
@@ -190,9 +233,9 @@ def nightly_load(spark: SparkSession, data_dir: str, root: str, run_ts, fail_aft
             geography(raw.current("geo_address"), raw.current("geo_city"), raw.current("geo_country"))
             .drop("address2"), "address_id", "left"),
     }
-    built = {}
+    months = touched_months(prior_fact, fact, raw, low) if prior_fact is not None else None
     for name, builder in MART_BUILDERS.items():
-        built[name] = wh.step(name, run_ts, lambda b=builder: b(fact, ctx))
+        wh.step(name, run_ts, lambda n=name, b=builder: refresh_mart(wh.read(n), fact, ctx, b, n, months))
     stop("marts")
     calendar = wh.read("dim_date")
     card = quality_scorecard(

@@ -33,6 +33,9 @@ def test_two_nightly_runs_equal_one(spark, small_dir):
                        ("dim_product", "film_id")]:
         assert _dim_state(one, table, key) == _dim_state(two, table, key)
     assert _rows(one.read("fact_sale"), FACT_COLUMNS) == _rows(two.read("fact_sale"), FACT_COLUMNS)
+    for mart in nightly.MART_BUILDERS:
+        cols = one.read(mart).columns
+        assert _rows(one.read(mart), cols) == _rows(two.read(mart), cols), mart
     keys = [r.sale_key for r in two.read("fact_sale").collect()]
     assert len(keys) == len(set(keys))
 
