@@ -111,21 +111,35 @@ def run_rental_customer_version_as_of(spark: SparkSession, data_dir: str) -> Dat
                       F.col("city").alias("version_city"))
 
 
+def covering_calendar(raw: RawLayer, start="2000-01-01", end="2030-12-31") -> DataFrame:
+    """The calendar for ``[start, end]``, guarded to cover every rental,
+    return and payment date in the raw layer; the dates are read, never used
+    to change the rows.  The guard is one aggregate pass over the two tables."""
+    cal = build_calendar(raw.spark, start, end)
+    r = raw.images("sales_rental").agg(F.min("rental_date").alias("lo"),
+                                       F.max(F.greatest("rental_date", "return_date")).alias("hi"))
+    p = raw.images("sales_payment").agg(F.min("payment_date").alias("lo"), F.max("payment_date").alias("hi"))
+    lo, hi = r.unionByName(p).agg(F.min("lo"), F.max("hi")).first()
+    if lo is not None and (str(lo.date()) < str(start) or str(hi.date()) > str(end)):
+        raise ValueError(f"calendar {start}..{end} does not cover the data's dates {lo.date()}..{hi.date()}")
+    return cal
+
+
 def run_build_calendar(spark: SparkSession, data_dir: str, start="2000-01-01", end="2030-12-31") -> DataFrame:
     """Calendar written as a table, member -1 inserted once; read back."""
     path = scratch_path(spark, "dim_date")
-    build_calendar(spark, start, end).write.mode("overwrite").parquet(path)
+    covering_calendar(RawLayer(spark, data_dir), start, end).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def run_role_playing_calendar(spark: SparkSession, data_dir: str, role: str = "rental") -> DataFrame:
-    return role_playing_calendar(build_calendar(spark), role)
+    return role_playing_calendar(covering_calendar(RawLayer(spark, data_dir)), role)
 
 
 def run_calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from starloom.plans.calendar import calendar_profile
 
-    return calendar_profile(build_calendar(spark))
+    return calendar_profile(covering_calendar(RawLayer(spark, data_dir)))
 
 
 def run_customer_tier_percentile(spark: SparkSession, data_dir: str) -> DataFrame:

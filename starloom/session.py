@@ -47,3 +47,23 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one run's tables."""
     return f"{checkpoint_root(spark).rstrip('/')}/starloom/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def sized_conf(input_bytes: int, cores: int, target_partition_bytes: int = 128 << 20) -> dict[str, str]:
+    """Settings sized for a job reading ``input_bytes`` on ``cores`` cores.
+
+    Shuffle partitions are set so each holds about ``target_partition_bytes``
+    (at least twice the cores), scan splits match that size, and adaptive
+    execution may coalesce small partitions and split skewed ones in joins.
+    """
+    shuffle = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * target_partition_bytes),
+    }

@@ -115,3 +115,16 @@ def test_calendar_counts(spark, sf_dir):
     from starloom.plans.calendar import add_unknown_member
 
     assert add_unknown_member(cal).count() == cal.count()
+
+
+def test_calendar_guard_refuses_a_short_range(spark, small_dir):
+    with pytest.raises(ValueError):
+        warehouse.run_build_calendar(spark, small_dir, "2021-01-01", "2030-12-31")
+
+
+def test_sized_conf():
+    from starloom.session import sized_conf
+
+    conf = sized_conf(100 << 40, 8000)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 819200
+    assert sized_conf(1 << 20, 8)["spark.sql.shuffle.partitions"] == "16"
