@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the ingestion jobs."""
+"""DuckDB SQL restating the ingestion jobs."""
 
 from starloom.plans.reports_sql import STAR_CTES
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the daily marts and the mart reports."""
+"""DuckDB SQL restating the daily marts and the mart reports."""
 
 from starloom.plans.reports_sql import STAR_CTES
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the operational reports and views."""
+"""DuckDB SQL restating the operational reports and views."""
 
 from starloom.plans.reports_sql import STAR_CTES
 

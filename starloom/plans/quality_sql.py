@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality checks and profiles."""
+"""DuckDB SQL restating the data-quality checks and profiles."""
 
 from starloom.plans.reports_sql import STAR_CTES
 

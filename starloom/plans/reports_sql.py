@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the star reports.
+"""DuckDB SQL restating the star reports.
 
 Each constant restates one report in plain SQL over the raw tables, which
 are registered as views under their own names.  The test suite runs both and

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the fact loads, tiers and calendar."""
+"""DuckDB SQL restating the fact loads, tiers and calendar."""
 
 from starloom.plans.reports_sql import STAR_CTES
 

@@ -1,4 +1,4 @@
-"""Ingestion jobs against reference SQL; landing and watermark behaviour."""
+"""Ingestion jobs against their SQL restatement; landing and watermark behaviour."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Daily marts and mart reports against their reference SQL."""
+"""Daily marts and mart reports against their SQL restatement."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Operational reports and source views against their reference SQL."""
+"""Operational reports and source views against their SQL restatement."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Quality checks against reference SQL, and against planted faults."""
+"""Quality checks against their SQL restatement, and against planted faults."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Star reports against their reference SQL, on the sf0.01 tables."""
+"""Star reports against their SQL restatement, on the sf0.01 tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Fact loads, tiers and the calendar against reference SQL and scenarios."""
+"""Fact loads, tiers and the calendar against their SQL restatement and scenarios."""
 
 from __future__ import annotations
 
