@@ -130,7 +130,7 @@ def scd_merge(dim: DataFrame | None, staged: DataFrame, spec: ScdSpec) -> DataFr
     versions = _versions(rows, spec)
     keyed = versions.filter(F.col(sk).isNotNull())
     fresh = dense_keys(versions.filter(F.col(sk).isNull()).drop(sk),
-                       [F.col(k).asc(), F.col("effective_date").asc()], sk, start)
+                       [k, "effective_date"], sk, start)
     cols = [sk, k, *attrs, "effective_date", "expiry_date", "is_current"]
     out = keyed.select(*cols).unionByName(fresh.select(*cols))
     if untouched is not None:

@@ -166,7 +166,7 @@ def incremental_fact(prior: DataFrame | None, raw: RawLayer, low, high, dims: di
         "store_key": (dims["store"], "store_id", "store_key"),
         "staff_key": (dims["staff"], "staff_id", "staff_key"),
     }).withColumn("rental_month", F.date_format("rental_date", "yyyy-MM"))
-    fresh = dense_keys(keyed, [F.col("rental_id").asc()], "sale_key", start)
+    fresh = dense_keys(keyed, ["rental_id"], "sale_key", start)
     kept = prior.join(touched, "rental_id", "left_anti")
     cols = prior.columns
     return kept.select(*cols).unionByName(updated.select(*cols)).unionByName(fresh.select(*cols))

@@ -163,7 +163,7 @@ def merge_order_lines(lines: DataFrame, requests: DataFrame, orders: DataFrame,
         "change", F.when(F.col("_add").isNotNull(), "updated"))
     new = plan.filter(F.col("_target").isNull())
     start = F.coalesce(lines.agg(F.max("line_id")).scalar(), F.lit(0)) + 1
-    inserted = dense_keys(new, [F.col("order_id").asc(), F.col("dish_id").asc()], "line_id", start).select(
+    inserted = dense_keys(new, ["order_id", "dish_id"], "line_id", start).select(
         "line_id", "order_id", "dish_id", F.col("_add").alias("quantity"), F.col("_price").alias("price"),
         F.lit(None).cast("string").alias("note"), F.lit("waiting").alias("status"), F.lit("inserted").alias("change"))
     return out.drop("_add").unionByName(inserted.select(*lines.columns, "change"))
@@ -183,7 +183,7 @@ def settle_orders(requests: DataFrame, orders: DataFrame, invoices: DataFrame, l
     j = ok.join(totals, "order_id", "left").withColumn("total", F.coalesce(F.col("total"), F.lit(0).cast(MONEY)))
     start = F.coalesce(invoices.agg(F.max("invoice_id")).scalar(), F.lit(0)) + 1
     ts = F.to_timestamp_ntz(F.lit(str(run_ts)))
-    out = dense_keys(j, [F.col("order_id").asc()], "invoice_id", start).select(
+    out = dense_keys(j, ["order_id"], "invoice_id", start).select(
         "invoice_id", "order_id", "employee_id", ts.alias("issued_at"), "total",
         F.col("discount_pct").cast(MONEY).alias("discount_pct"), "method", F.lit("paid").alias("status"))
     out = out.withColumn("discount", round_money(F.col("total") * F.col("discount_pct") / 100))

@@ -45,7 +45,7 @@ def stored_fact(fact: DataFrame, dims: dict[str, DataFrame], start_key: int = 1)
         "staff_key": (dims["staff"], "staff_id", "staff_key"),
     })
     keyed = keyed.withColumn("rental_month", F.date_format("rental_date", "yyyy-MM"))
-    return dense_keys(keyed, [F.col("rental_id").asc()], "sale_key", start_key)
+    return dense_keys(keyed, ["rental_id"], "sale_key", start_key)
 
 
 def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
