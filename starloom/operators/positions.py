@@ -54,29 +54,15 @@ def with_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
 
 
 def dense_keys(df: DataFrame, order: Sequence[str], key_col: str, start) -> DataFrame:
-    """Surrogate keys ``start, start + 1, ...``: unique and without gaps.
-
-    Keys need no global order, only a reproducible one, so rows are
-    hash-partitioned on the ``order`` columns (which must form a unique key)
-    and sorted within each partition by them.  Hash placement
-    and the sort are deterministic, so the per-partition counts and the
-    numbering agree even when a lost task is recomputed -- no checkpoint and
-    no sampling job are needed.  ``start`` may be an int or a Column (for
-    example a scalar subquery giving the current maximum key plus one).
+    """Surrogate keys ``start, start + 1, ...`` following the ``order``
+    columns (which must form a unique key), without gaps.
+
+    ``start`` may be a Python int or a Column (for example a scalar subquery
+    giving the current maximum key plus one).
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) for c in order]
     start_col = start if isinstance(start, Column) else F.lit(start)
-    tagged = (df.repartition(n, *cols).sortWithinPartitions(*cols)
-              .withColumn("_sl_mid", F.monotonically_increasing_id()))
-    part = F.shiftright("_sl_mid", _LOCAL_BITS)
-    counts = tagged.groupBy(part.alias("_sl_part")).agg(F.count(F.lit(1)).alias("_sl_n"))
-    before = Window.orderBy("_sl_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_sl_part", F.coalesce(F.sum("_sl_n").over(before), F.lit(0)).alias("_sl_off"))
-    out = tagged.join(F.broadcast(offsets), part == F.col("_sl_part"))
-    pos = F.col("_sl_off") + F.col("_sl_mid").bitwiseAND(F.lit(_LOCAL_MASK))
-    return out.withColumn(key_col, (start_col + pos).cast("long")).drop("_sl_mid", "_sl_part", "_sl_off")
+    out = with_positions(df, [F.col(c).asc() for c in order], "_sl_pos")
+    return out.withColumn(key_col, (start_col + F.col("_sl_pos")).cast("long")).drop("_sl_pos")
 
 
 def ntile_of(pos: Column, n: Column, tiles: int) -> Column:

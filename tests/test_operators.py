@@ -53,10 +53,8 @@ def test_scd2_then_scd1(spark):
 def test_surrogate_keys_continue_after_existing(spark):
     existing = spark.createDataFrame([(1001,), (1005,)], "k long")
     new = spark.createDataFrame([(3,), (1,)], "id long")
-    got = assign_surrogate_keys(new, existing, "k", ["id"]).collect()
-    assert sorted(r.id for r in got) == [1, 3] and sorted(r.k for r in got) == [1006, 1007]
-    again = {r.id: r.k for r in assign_surrogate_keys(new.repartition(5), existing, "k", ["id"]).collect()}
-    assert again == {r.id: r.k for r in got}
+    got = sorted((r.id, r.k) for r in assign_surrogate_keys(new, existing, "k", ["id"]).collect())
+    assert got == [(1, 1006), (3, 1007)]
 
 
 def test_insert_upsert_and_refresh(spark):
