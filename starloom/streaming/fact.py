@@ -2,7 +2,8 @@
 
 Both feeds are unioned into one streaming query (tagged by kind) so a single
 ``foreachBatch`` handler owns the fact.  Images are logged bucketed by rental
-id; a batch recomputes the fact rows of every bucket it touches from all
+id (payments also by payment id, to find a payment's newest image without
+scanning the whole log); a batch recomputes the fact rows of every bucket it touches from all
 logged images of those buckets, so a payment landing before its rental, a
 return landing later, or a replayed batch all end in the same rows.  Copies
 and films are looked up at their current images.
@@ -33,6 +34,7 @@ class RentalFactSink:
         self.copies, self.films = copies, films
         self.rentals = ImageLog(spark, f"{sink}/rentals")
         self.payments = ImageLog(spark, f"{sink}/payments")
+        self.payments_by_id = ImageLog(spark, f"{sink}/payments_by_id")
         self.fact = BucketedTable(spark, f"{sink}/fact")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -40,21 +42,37 @@ class RentalFactSink:
         pays = batch.filter(F.col("_kind") == "payment").select(*PAYMENT_COLUMNS)
         self.rentals.append(rentals.withColumn("bucket", bucket_of("rental_id", self.buckets)), batch_id)
         self.payments.append(pays.withColumn("bucket", bucket_of("rental_id", self.buckets)), batch_id)
+        self.payments_by_id.append(pays.withColumn("bucket", bucket_of("payment_id", self.buckets)), batch_id)
         # Earlier images of this batch's payments may point at other rentals:
-        # those rentals' buckets are recomputed too.
-        all_buckets = list(range(self.buckets))
-        pay_log = self.payments.read(all_buckets, batch_id)
-        moved = pay_log.join(pays.select("payment_id"), "payment_id", "left_semi").select("bucket")
+        # those rentals' buckets are recomputed too.  The payment-id log is
+        # read only in the buckets of this batch's payment ids.
+        pay_buckets = touched_buckets(pays.select(bucket_of("payment_id", self.buckets).alias("bucket")))
+        by_id = self.payments_by_id.read(pay_buckets, batch_id)
+        moved = (by_id.join(pays.select("payment_id"), "payment_id", "left_semi")
+                 .select(bucket_of("rental_id", self.buckets).alias("bucket"))) if by_id is not None else None
         touched = (rentals.select(bucket_of("rental_id", self.buckets).alias("bucket"))
-                   .unionByName(pays.select(bucket_of("rental_id", self.buckets).alias("bucket")))
-                   .unionByName(moved))
+                   .unionByName(pays.select(bucket_of("rental_id", self.buckets).alias("bucket"))))
+        if moved is not None:
+            touched = touched.unionByName(moved)
         buckets = touched_buckets(touched)
         if not buckets:
             return
-        cur_rentals = latest_per_key(self.rentals.read(buckets, batch_id).drop("bucket"), ["rental_id"])
-        candidates = pay_log.filter(F.col("bucket").isin(buckets)).select("payment_id").distinct()
-        cur_pays = latest_per_key(pay_log.join(candidates, "payment_id", "left_semi").drop("bucket"), ["payment_id"])
-        cur_pays = cur_pays.filter(bucket_of("rental_id", self.buckets).isin(buckets))
+        rental_images = self.rentals.read(buckets, batch_id)
+        if rental_images is None:
+            return  # no rental landed yet in these buckets: no fact rows to change
+        cur_rentals = latest_per_key(rental_images.drop("bucket"), ["rental_id"])
+        # Payments that ever pointed into these buckets; their newest image may
+        # have moved elsewhere, so it is looked up in the payment-id log.
+        cur_pays = pays.limit(0)
+        pay_images = self.payments.read(buckets, batch_id)
+        if pay_images is not None:
+            candidates = pay_images.select("payment_id").distinct()
+            cand_buckets = touched_buckets(candidates.select(bucket_of("payment_id", self.buckets).alias("bucket")))
+            images = self.payments_by_id.read(cand_buckets, batch_id)
+            if images is not None:
+                images = images.join(candidates, "payment_id", "left_semi")
+                cur_pays = latest_per_key(images.drop("bucket"), ["payment_id"]).select(*PAYMENT_COLUMNS)
+                cur_pays = cur_pays.filter(bucket_of("rental_id", self.buckets).isin(buckets))
         rows = facts.rental_fact(cur_rentals, cur_pays, self.copies, self.films)
         out = rows.select(*FACT_COLUMNS).withColumn("bucket", bucket_of("rental_id", self.buckets))
         self.fact.replace(out, buckets, batch_id)

@@ -42,9 +42,15 @@ class ImageLog:
         images.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{_version_name(batch_id)}")
 
     def read(self, buckets: list[int], upto_batch: int) -> DataFrame | None:
-        if not committed_batches(self.spark, self.root):
+        """Images of the given buckets up to a batch, or None if none landed."""
+        if not buckets or not committed_batches(self.spark, self.root):
             return None
-        df = self.spark.read.parquet(self.root)
+        try:
+            df = self.spark.read.parquet(self.root)
+        except Exception as err:  # only empty batches so far: nothing to infer a schema from
+            if "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
         return df.filter(F.col("bucket").isin(buckets) & (F.col("batch_id") <= upto_batch)).drop("batch_id")
 
 

@@ -87,3 +87,25 @@ def test_fact_stream_equals_batch(spark, odd_dir):
     got = sorted(tuple(r) for r in handler.result().select(*FACT_COLUMNS).collect())
     want = sorted(tuple(r) for r in warehouse.run_load_fact_sale(spark, odd_dir).select(*FACT_COLUMNS).collect())
     assert got == want
+
+
+def test_fact_sink_with_payments_first(spark, small_dir):
+    """A first batch of payments only, then the rentals: same fact as batch."""
+    from starloom.streaming.fact import RentalFactSink
+
+    raw = RawLayer(spark, small_dir)
+    sink = RentalFactSink(spark, tempfile.mkdtemp(prefix="starloom-sink-"), raw.current("inv_inventory"),
+                          raw.current("inv_film"), buckets=4)
+
+    def tagged(df, kind):
+        return df.withColumn("_kind", F.lit(kind))
+
+    pays = tagged(raw.images("sales_payment"), "payment")
+    rents = tagged(raw.images("sales_rental"), "rental")
+    sink(pays.unionByName(rents.limit(0), allowMissingColumns=True), 0)
+    sink(rents.unionByName(pays.limit(0), allowMissingColumns=True), 1)
+    got = sorted(tuple(r) for r in sink.result().select(*FACT_COLUMNS).collect())
+    from starloom.plans.star import Star
+
+    want = sorted(tuple(r) for r in Star(raw).fact.select(*FACT_COLUMNS).collect())
+    assert got == want
