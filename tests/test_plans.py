@@ -49,3 +49,24 @@ def test_results_do_not_depend_on_partition_count(spark, small_dir, job):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_current_images_reduce_hot_keys_map_side(spark):
+    """Made-up images where one key holds a third of all rows: the newest
+    image per key is kept inside each task before the shuffle."""
+    from pyspark.sql import functions as F
+
+    from starloom.operators.images import latest_per_key
+
+    n = 30000
+    df = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).alias("k"),
+        F.col("id").alias("extracted_at"), (F.col("id") * 2).alias("v"))
+    out = latest_per_key(df, ["k"])
+    out.collect()
+    plan = _plan(out)
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # Key 1 collects every multiple of 3 and id 1 itself; its newest image is the largest of them.
+    hot = out.filter("k = 1").collect()
+    assert len(hot) == 1 and hot[0].extracted_at == max(i for i in range(n) if i % 3 == 0)
+    assert out.count() == len({1 if i % 3 == 0 else i for i in range(n)})
