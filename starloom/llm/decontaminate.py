@@ -172,10 +172,10 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, drop_share: float = 0.5,
     gaps = F.transform(F.concat(F.array(F.lit(0).cast("long")), ends), lambda at, i: F.decode(F.substring(
         body, (at + 1).cast("int"), (F.coalesce(F.get(F.transform("hit_spans", lambda s: s[2]), i), F.octet_length("text").cast("long")) - at).cast("int")), "UTF-8"))
     cut = F.size("hit_spans") > 0
-    out = {"text": F.when(cut, F.concat_ws("", gaps)).otherwise(F.col("text"))}
+    kept = kept.withColumn("text", F.when(cut, F.concat_ws("", gaps)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        out["n_chars"] = F.when(cut, F.char_length(F.concat_ws("", gaps)).cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return kept.withColumns(out).select(*[f"`{c}`" for c in docs.columns])
+        kept = kept.withColumn("n_chars", F.when(cut, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
+    return kept.select(*[f"`{c}`" for c in docs.columns])
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
