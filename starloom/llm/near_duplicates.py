@@ -256,7 +256,9 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle: int
     sizes = members.groupBy("root").agg(F.ceil(8 * F.sum("n_shingles") / cluster_bytes).alias("blocks"))
     wanted = members.drop("n_shingles").join(sizes, "root")
     field = T.StructType([T.StructField("own_key", T.BinaryType()), T.StructField("shingles", T.BinaryType())])
-    full = map_batches(docs.join(wanted, docs.doc_id.eqNullSafe(wanted.first_id)).drop("doc_id", "first_id"), field, lambda b: _full_sets(b, shingle))
+    # Texts meet their classes by a shuffle at every size; what is wanted grows with the input.
+    texts = docs.hint("merge").join(wanted, docs.doc_id.eqNullSafe(wanted.first_id)).drop("doc_id", "first_id")
+    full = map_batches(texts, field, lambda b: _full_sets(b, shingle))
     full = full.filter("own_key = set_key").select(F.col("root").alias("key"), "class_id", "shingles", "blocks")
     links = connected_components(_dealt(full, "blocks").mapInArrow(lambda b: _exact_links(b, similarity), _LINK))
 
@@ -281,7 +283,7 @@ def _full_sets(batch: pa.RecordBatch, size: int) -> list[pa.Array]:
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns kept."""
     found = settle(near_duplicates(docs, **options).filter("kept").groupBy(F.col("doc_id").alias("kept_id")).count(), "kept")
-    left = docs.join(found, docs.doc_id.eqNullSafe(found.kept_id))
+    left = docs.hint("merge").join(found, docs.doc_id.eqNullSafe(found.kept_id))
     single = left.filter("count = 1").select(docs["*"])
     if found.filter("count > 1").isEmpty():
         return single
