@@ -117,6 +117,38 @@ def word_groups(column: pa.Array, table: np.ndarray, lower: bool) -> Iterator[Wo
         row = last
 
 
+def combined(hashes: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each run of words from ``begins`` to ``ends``; 0 for empty runs."""
+    power, inverse = _powers(len(hashes) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * power[: len(hashes)], dtype=np.uint64)))
+    return np.where(ends > begins, mix((sums[ends] - sums[begins]) * inverse[begins]), np.uint64(0))
+
+
+@dataclass
+class Lines:
+    """The \\n-split lines of a group of rows: lines per row, each one's hash
+    (its words alone; 0 if it has none) and its number of words."""
+
+    counts: np.ndarray
+    hashes: np.ndarray
+    words: np.ndarray
+
+
+def lines_of(group: Words, data: np.ndarray, offsets: np.ndarray) -> Lines:
+    a, b = int(offsets[group.first]), int(offsets[group.last])
+    breaks = np.flatnonzero(data[a:b] == 10) + a
+    counts = np.diff(np.searchsorted(breaks, offsets[group.first: group.last + 1])) + 1
+    row = np.repeat(np.arange(len(group.counts)), group.counts)
+    words = np.bincount(np.searchsorted(breaks, group.begins) + row, minlength=len(breaks) + len(counts))
+    ends = np.cumsum(words)
+    return Lines(counts, combined(group.hashes, ends - words, ends), words)
+
+
+def lists(values: np.ndarray, counts: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """Rows of ``counts`` values each, as a list column."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(counts))), pa.int32()), pa.array(values, kind))
+
+
 def map_batches(df: DataFrame, added: StructType, make: Callable[[pa.RecordBatch], list[pa.Array]]) -> DataFrame:
     """``df`` with the columns that ``make`` derives from each Arrow batch.
 
