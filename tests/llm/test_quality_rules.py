@@ -31,7 +31,7 @@ def test_counts_match_a_plain_reading(spark, odd_rows):
 
 
 def test_boilerplate_goes_and_depleted_documents_with_it(spark):
-    menu = [f"Menu entry {k} of this site" for k in range(10)]
+    menu = [f"Menu{k} entry{k} number{k} of{k} this{k} site{k}" for k in range(10)]
     rows = [(i, body(i) + "\n" + "\n".join(menu), "a") for i in range(30)]        # pages with a menu
     rows += [(100, "\n".join(menu).upper() + "\nfew own words", "a")]               # nothing but the menu
     rows += [(101, "\n".join(menu) + "\n" + body(7, 1), "b")]                       # another host
