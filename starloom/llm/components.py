@@ -10,12 +10,23 @@ from pyspark.sql import functions as F
 from starloom.session import scratch_path
 
 
-def settle(df: DataFrame, name: str) -> DataFrame:
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settle(df: DataFrame, name: str, **options: str) -> DataFrame:
     """``df`` written to the session's shared scratch folder and read back, so
-    that later steps neither repeat its work nor depend on one executor."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    that later steps neither repeat its work nor depend on one executor.
+
+    Its shuffle files go as soon as it is written.
+    """
+    spark = df.sparkSession
+    path, before = scratch_path(spark, name), spark.conf.get(_CLEANUP, "false")
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
