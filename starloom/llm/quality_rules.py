@@ -38,40 +38,40 @@ BLOCK_KEYS = 2_000_000
 _LINES = T.StructType([
     T.StructField("line_keys", T.ArrayType(T.LongType())), T.StructField("line_words", T.ArrayType(T.LongType())),
     T.StructField("line_marks", T.ArrayType(T.BooleanType()))])
+_COUNTS = T.StructType([T.StructField(n, T.LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")])
+
 
+def _among(own: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Which values are in the sorted array ``known``."""
+    return known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own if len(known) else np.zeros(len(own), bool)
 
-def _with_lines(docs: DataFrame, host: str) -> DataFrame:
-    """Adds each line's key (0: no words) and number of words, in order."""
 
-    def make(batch: pa.RecordBatch) -> list[pa.Array]:
+def _with_lines(docs: DataFrame, host: str, marked: DataFrame | None = None, counts: bool = False, block_keys: int = BLOCK_KEYS) -> DataFrame:
+    """Adds each line's key (0: no words), its number of words, and whether its
+    key is in ``marked`` (one column); with ``counts``, also the text's counts."""
+    spark = docs.sparkSession
+    blocks = max(1, -(-marked.count() // block_keys)) if marked else 1
+    shared = [spark.sparkContext.broadcast(np.sort(marked.filter(F.pmod("key", F.lit(blocks)) == i).toArrow().column(0).to_numpy()) if marked else np.zeros(0, np.int64))
+              for i in range(blocks)]
+
+    def make(batch: pa.RecordBatch, known=shared[0]) -> list[pa.Array]:
         data, offsets = string_bytes(batch.column("text"))
         hosts = batch.column("_host").to_numpy().view(np.uint64)
-        found = [(g, lines_of(g, data, offsets)) for g in word_groups(batch.column("text"), SPACED, lower=True)]
-        counts = np.concatenate([x.counts for _, x in found])
-        keys, words = np.concatenate([x.hashes for _, x in found]), np.concatenate([x.words for _, x in found])
-        keys = np.where(keys, mix(keys ^ np.repeat(hosts, counts)), np.uint64(0)).view(np.int64)
-        return [lists(keys, counts, pa.int64()), lists(words, counts, pa.int64()), lists(np.zeros(len(keys), bool), counts, pa.bool_())]
-
-    return map_batches(docs.withColumn("_host", F.xxhash64(host)), _LINES, make).drop("_host")
-
-
-def _marked(lined: DataFrame, keys: DataFrame, block_keys: int) -> DataFrame:
-    """Marks the lines whose key is in ``keys`` (one column)."""
-    blocks = max(1, -(-keys.count() // block_keys))
-    marks = T.StructType([_LINES["line_marks"]])
-    for block in range(blocks):
-        part = keys.filter(F.pmod("key", F.lit(blocks)) == block)
-        shared = lined.sparkSession.sparkContext.broadcast(np.sort(part.toArrow().column(0).to_numpy()))
-
-        def make(batch: pa.RecordBatch, shared=shared) -> list[pa.Array]:
-            column, known = batch.column("line_keys"), shared.value
-            own = column.flatten().to_numpy()
-            there = batch.column("_before").flatten().to_numpy(zero_copy_only=False)
-            if len(known):
-                there = there | (known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own)
-            return [lists(there, column.value_lengths().to_numpy(), pa.bool_())]
-
-        lined = map_batches(lined.withColumnRenamed("line_marks", "_before"), marks, make).drop("_before")
+        found = [lines_of(g, data, offsets) for g in word_groups(batch.column("text"), SPACED, lower=True)]
+        n, keys, words = (np.concatenate([getattr(x, name) for x in found]) for name in ("counts", "hashes", "words"))
+        keys = np.where(keys, mix(keys ^ np.repeat(hosts, n)), np.uint64(0)).view(np.int64)
+        lines = [lists(keys, n, pa.int64()), lists(words, n, pa.int64()), lists(_among(keys, known.value), n, pa.bool_())]
+        return lines + (_counts(batch) if counts else [])
+
+    def more(batch: pa.RecordBatch, known) -> list[pa.Array]:
+        column = batch.column("line_keys")
+        there = batch.column("_before").flatten().to_numpy(zero_copy_only=False) | _among(column.flatten().to_numpy(), known.value)
+        return [lists(there, column.value_lengths().to_numpy(), pa.bool_())]
+
+    added = T.StructType(_LINES.fields + (_COUNTS.fields if counts else []))
+    lined = map_batches(docs.withColumn("_host", F.xxhash64(host)), added, make).drop("_host")
+    for known in shared[1:]:
+        lined = map_batches(lined.withColumnRenamed("line_marks", "_before"), T.StructType([_LINES["line_marks"]]), lambda b, known=known: more(b, known)).drop("_before")
     return lined
 
 
@@ -82,17 +82,16 @@ def _marked_words() -> Column:
 def boilerplate_lines(docs: DataFrame, host: str = "source", most_docs: int = MOST_DOCS, own_share: float = OWN_SHARE,
                       block_keys: int = BLOCK_KEYS) -> DataFrame:
     """Keys of lines that many otherwise different documents of a host share."""
-    lined = _with_lines(docs.select("text", host), host).select("line_keys", "line_words", "line_marks")
-    each = lined.select(F.explode(F.array_distinct("line_keys")).alias("key")).filter("key != 0")
+    docs = docs.select("text", host)
+    each = _with_lines(docs, host).select(F.explode(F.array_distinct("line_keys")).alias("key")).filter("key != 0")
     frequent = settle(each.groupBy("key").count().filter(F.col("count") > most_docs).select("key"), "frequent-lines")
-    marked = _marked(lined, frequent, block_keys).filter(F.exists("line_marks", lambda m: m))
+    marked = _with_lines(docs, host, frequent, block_keys=block_keys).filter(F.exists("line_marks", lambda m: m))
     total = F.aggregate("line_words", F.lit(0).cast("long"), lambda a, n: a + n)
     keys = F.array_distinct(F.transform(F.filter(F.arrays_zip("line_keys", "line_marks"), lambda x: x.line_marks), lambda x: x.line_keys))
     company = marked.select((1 - _marked_words() / total).alias("own"), F.explode(keys).alias("key"))
     return settle(company.groupBy("key").agg(F.avg("own").alias("own")).filter(F.col("own") >= own_share).select("key"), "boilerplate")
 
 
-_COUNTS = T.StructType([T.StructField(n, T.LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")])
 _CODES = np.arange(256)
 _SYMBOL = np.isin(_CODES, list(b"#*$%&|<>"))
 _FIRST_BYTE = (_CODES < 0x80) | (_CODES >= 0xC0)
@@ -132,7 +131,7 @@ def _counts(batch: pa.RecordBatch) -> list[pa.Array]:
 def judged(docs: DataFrame, host: str = "source", most_lost: float = MOST_LOST, block_keys: int = BLOCK_KEYS, **limits) -> DataFrame:
     """``docs`` with word counts, ``line_marks`` (boilerplate lines), ``base_failed`` and ``kept``."""
     lines = boilerplate_lines(docs, host, block_keys=block_keys, **limits)
-    marked = map_batches(_marked(_with_lines(docs, host), lines, block_keys), _COUNTS, _counts)
+    marked = _with_lines(docs, host, lines, counts=True, block_keys=block_keys)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return marked.withColumn("base_failed", failed).withColumn("kept", ~failed & (_marked_words() <= most_lost * F.col("n_words")))
 
