@@ -103,7 +103,8 @@ def planned_mix(rows: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS,
     last = F.floor((F.col("begin") + F.col("size") - 1) / block_words)
     pieces = placed.filter("size > 0").select("source_no", "begin", "size", F.explode(F.sequence(first, last)).alias("block"))
     words = F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest("begin", F.col("block") * block_words)
-    met = pieces.withColumn("words", words).join(times, ["source_no", "block"], "left")
+    # Slots come from a tiny table, so their size is easily taken for tiny too; they must not be broadcast.
+    met = pieces.withColumn("words", words).hint("merge").join(times, ["source_no", "block"], "left")
     runs = met.groupBy("source_no", "begin").agg(F.sort_array(F.collect_list(F.struct("block", "words", F.coalesce("times", F.lit(0)).alias("times")))).alias("runs"))
     full = placed.filter("size > 0").join(runs, ["source_no", "begin"])
     columns = ["doc_id", "source", "size", "tie", "source_size", "target"]
