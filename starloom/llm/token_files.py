@@ -164,7 +164,7 @@ def read_corpus(manifest: DataFrame) -> DataFrame:
     has one row per file.
     """
     before = F.sum("n_tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    files = manifest.select("path", F.coalesce(before, F.lit(0)).alias("start")).repartition("path")
+    files = manifest.select("path", F.coalesce(before, F.lit(0)).alias("start")).repartition(max(1, manifest.count()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
