@@ -1,10 +1,10 @@
 """Groups of near-duplicate documents by MinHash bands, odd sketches and a full check.
 
-1. Each text becomes its set of distinct three-word shingles.  Documents with
+1. Each text becomes its set of distinct word shingles.  Documents with
    equal sets form one class, so exact copies cost no comparisons.
-2. A class's 128 MinHash samples give 20 bands of four; classes that share a
-   band are candidates.  A pair at similarity 0.85 shares no band once in
-   2.6 million.
+2. A class's MinHash samples give bands of four; classes that share a band are
+   candidates.  There are enough bands that a pair right at the threshold
+   shares none at most once in a million.
 3. All samples are folded into a 512-bit parity bitmap.  The population count
    of two bitmaps' XOR estimates their similarity; candidates clearly below the
    threshold (five standard errors) are dropped without touching their texts.
@@ -19,6 +19,7 @@ large for one task are cut into blocks and every two blocks meet in a task.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -29,9 +30,9 @@ from pyspark.sql import types as T
 from starloom.llm.components import connected_components, settle
 from starloom.llm.text import SPACED, map_batches, mix, read_table, word_groups
 
-SIMILARITY = 85  # per cent
-SHINGLE = 3
-SAMPLES, BANDS, BAND_ROWS = 128, 20, 4
+SIMILARITY = 80  # per cent
+SHINGLE = 5
+SAMPLES, BAND_ROWS = 128, 4
 SKETCH_BITS = 512
 #: Members of a bucket, and bytes of shingles, that one task compares.
 BUCKET_ROWS, CLUSTER_BYTES = 4096, 16 << 20
@@ -39,6 +40,11 @@ BUCKET_ROWS, CLUSTER_BYTES = 4096, 16 << 20
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def bands_for(similarity: int) -> int:
+    """Bands that a pair of ``similarity`` misses at most once in a million."""
+    return min(SAMPLES // BAND_ROWS, ceil(log(1e-6) / log(1 - min(0.99, similarity / 100) ** BAND_ROWS)))
+
+
 def most_odd_bits(similarity: int) -> int:
     """Most odd bits of two sketches' XOR that a pair of ``similarity`` may show."""
     s = similarity / 100
@@ -81,7 +87,7 @@ _SIGNATURE = T.StructType([
     T.StructField("bands", T.ArrayType(T.LongType())), T.StructField("sketch", T.BinaryType())])
 
 
-def _signatures(batch: pa.RecordBatch, size: int) -> list[pa.Array]:
+def _signatures(batch: pa.RecordBatch, size: int, n_bands: int) -> list[pa.Array]:
     counts, keys, bands, sketches = [], [], [], []
     for _, sets in _sets(batch.column("text"), size):
         n = np.array([len(s) for s in sets])
@@ -94,9 +100,9 @@ def _signatures(batch: pa.RecordBatch, size: int) -> list[pa.Array]:
         least = np.empty((SAMPLES, len(full)), np.uint64)
         for i, factor in enumerate(_FACTORS):
             np.minimum.reduceat(joined * factor, starts, out=least[i])
-        band = np.zeros((BANDS, len(full)), np.uint64) + np.arange(BANDS, dtype=np.uint64)[:, None]
+        band = np.zeros((n_bands, len(full)), np.uint64) + np.arange(n_bands, dtype=np.uint64)[:, None]
         for k in range(BAND_ROWS):
-            band = mix(band * np.uint64(31) + least[k * BANDS: (k + 1) * BANDS])
+            band = mix(band * np.uint64(31) + least[k * n_bands: (k + 1) * n_bands])
         bands.append(band.T.view(np.int64))
         bit = mix(least + np.arange(SAMPLES, dtype=np.uint64)[:, None]) >> np.uint64(64 - SKETCH_BITS.bit_length() + 1)
         flips = np.bincount((np.arange(len(full)) * SKETCH_BITS + bit.astype(np.int64)).ravel(), minlength=len(full) * SKETCH_BITS)
@@ -240,7 +246,7 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle: int
     group but never name it, unless no row of the group has an id.
     """
     docs = docs.select("doc_id", "text")
-    signed = settle(map_batches(docs, _SIGNATURE, lambda b: _signatures(b, shingle)).drop("text"), "signatures")
+    signed = settle(map_batches(docs, _SIGNATURE, lambda b: _signatures(b, shingle, bands_for(similarity))).drop("text"), "signatures")
     classes = signed.filter("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first(F.struct("bands", "sketch")).alias("s"))
     classes = settle(classes.select(F.monotonically_increasing_id().alias("class_id"), "set_key", "first_id", "n_shingles", "s.*"), "classes")
@@ -292,5 +298,5 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents are near copies of each other, and which one of each group stays."""
-    return near_duplicates(read_table(spark, folder, "documents"))
+    """Which documents are near copies of each other (three words, 85 per cent), and which one of each group stays."""
+    return near_duplicates(read_table(spark, folder, "documents"), similarity=85, shingle=3)

@@ -7,17 +7,17 @@ from starloom.llm.components import connected_components
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def shingles(text):
+def shingles(text, size):
     w = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return {tuple(w[i:i + 3]) for i in range(max(1, len(w) - 2))} if w else set()
+    return {tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
 
 
-def brute(rows):
-    sets = [shingles(t) for _, t in rows]
+def brute(rows, similarity, size):
+    sets = [shingles(t, size) for _, t in rows]
     own = list(range(len(rows)))
     for i in range(len(rows)):
         for j in range(i):
-            if sets[i] and sets[j] and own[i] != own[j] and 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]):
+            if sets[i] and sets[j] and own[i] != own[j] and 100 * len(sets[i] & sets[j]) >= similarity * len(sets[i] | sets[j]):
                 own = [own[j] if x == own[i] else x for x in own]
     out = []
     for i, (doc, _) in enumerate(rows):
@@ -48,9 +48,10 @@ def found(spark, rows, **options):
 
 def test_matches_brute_force(spark, odd_rows):
     rows = made_up() + odd_rows
-    want = brute(rows)
-    assert found(spark, rows) == want
-    assert found(spark, rows, bucket_rows=2, cluster_bytes=2000) == want  # everything cut into blocks
+    assert found(spark, rows) == brute(rows, 80, 5)
+    want, options = brute(rows, 85, 3), {"similarity": 85, "shingle": 3}
+    assert found(spark, rows, **options) == want
+    assert found(spark, rows, bucket_rows=2, cluster_bytes=2000, **options) == want  # everything cut into blocks
 
 
 def test_one_of_each_group_stays(spark):
