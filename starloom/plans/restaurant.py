@@ -70,11 +70,12 @@ def recompute_receipt_totals(receipts: DataFrame, lines: DataFrame, changed: Dat
 
 def apply_table_occupancy(tables: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """A new uncancelled order occupies its table; an order moving to
-    completed or cancelled frees it.  The latest event per table wins."""
+    completed or cancelled frees it, also one that was placed and completed
+    since ``before``.  The latest event per table wins."""
     b = before.select("order_id", F.col("status").alias("_old"))
     j = after.select("order_id", "table_id", "status", "ordered_at").join(b, "order_id", "left")
     occupy = j.filter(F.col("_old").isNull() & (F.col("status") != "cancelled")).select(
-        "table_id", F.col("ordered_at").alias("at"), F.lit("in_use").alias("new_status"))
+        "table_id", F.col("ordered_at").alias("at"), F.when(F.col("status") == "completed", "free").otherwise("in_use").alias("new_status"))
     free = j.filter(F.col("_old").isNotNull() & ~F.col("_old").isin("completed", "cancelled")
                     & F.col("status").isin("completed", "cancelled")).select(
         "table_id", F.col("ordered_at").alias("at"), F.lit("free").alias("new_status"))
@@ -86,19 +87,19 @@ def apply_table_occupancy(tables: DataFrame, before: DataFrame, after: DataFrame
 
 
 def guard_paid_invoices(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per changed invoice: deleting a paid invoice, or updating it to
-    anything but refunded, is rejected; other changes pass."""
-    b = before.select("invoice_id", F.col("status").alias("old_status"))
-    a = after.select("invoice_id", F.col("status").alias("new_status"))
-    j = b.join(a, "invoice_id", "full")
-    action = F.when(F.col("old_status").isNull(), "insert").when(F.col("new_status").isNull(), "delete").otherwise(
-        "update")
-    reason = (F.when((F.col("old_status") == "paid") & F.col("new_status").isNull(), "paid invoice cannot be deleted")
-              .when((F.col("old_status") == "paid") & (F.col("new_status") != "paid")
-                    & (F.col("new_status") != "refunded"), "paid invoice may only become refunded"))
-    changed = ~F.col("old_status").eqNullSafe(F.col("new_status"))
-    return j.filter(changed).select("invoice_id", action.alias("action"), "old_status", "new_status",
-                                    reason.isNull().alias("accepted"), reason.alias("reason"))
+    """Per changed invoice: deleting a paid invoice, or updating anything of it
+    while it doesn't become refunded, is rejected; other changes pass."""
+    columns = [c for c in before.columns if c in after.columns and c != "invoice_id"]
+    b = before.select("invoice_id", F.struct(*columns).alias("_old"))
+    a = after.select("invoice_id", F.struct(*columns).alias("_new"))
+    j = b.join(a, "invoice_id", "full").filter(~F.col("_old").eqNullSafe(F.col("_new")))
+    j = j.withColumns({"old_status": F.col("_old.status"), "new_status": F.col("_new.status")})
+    action = F.when(F.col("_old").isNull(), "insert").when(F.col("_new").isNull(), "delete").otherwise("update")
+    paid = F.col("old_status").eqNullSafe(F.lit("paid"))
+    reason = (F.when(paid & F.col("_new").isNull(), "paid invoice cannot be deleted")
+              .when(paid & ~F.col("new_status").eqNullSafe(F.lit("refunded")), "paid invoice may only become refunded"))
+    return j.select("invoice_id", action.alias("action"), "old_status", "new_status",
+                    reason.isNull().alias("accepted"), reason.alias("reason"))
 
 
 def accrue_loyalty_points(guests: DataFrame, orders: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
@@ -172,11 +173,14 @@ def merge_order_lines(lines: DataFrame, requests: DataFrame, orders: DataFrame,
 def settle_orders(requests: DataFrame, orders: DataFrame, invoices: DataFrame, lines: DataFrame,
                   run_ts) -> DataFrame:
     """Issue a paid invoice for each requested order that is processing,
-    cooking or served and has no live invoice; those orders complete.
+    cooking or served and has no live invoice; those orders complete.  Of
+    several requests for an order, the one with the smallest clerk id, discount
+    and method counts.
     Returns the issued invoices (with the order's new status)."""
     live = invoices.filter(F.col("status").isin(*LIVE_INVOICE)).select("order_id")
     req = requests.select("order_id", "employee_id", F.coalesce(F.col("discount_pct"), F.lit(0).cast(MONEY))
                           .alias("discount_pct"), "method")
+    req = req.groupBy("order_id").agg(F.min(F.struct("employee_id", "discount_pct", "method")).alias("r")).select("order_id", "r.*")
     ok = (req.join(orders.filter(F.col("status").isin("processing", "cooking", "served")).select("order_id"),
                    "order_id", "left_semi").join(live, "order_id", "left_anti"))
     totals = line_totals(lines.join(ok.select("order_id"), "order_id", "left_semi"))

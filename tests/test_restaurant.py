@@ -46,6 +46,40 @@ def test_guard_paid_invoices(spark):
                    5: ("insert", True)}
 
 
+def test_edits_of_a_paid_invoice_are_rejected(spark):
+    kind = "invoice_id long, status string, total int"
+    before = spark.createDataFrame([(1, "paid", 10), (2, "paid", 10), (3, "unpaid", 10), (4, "paid", 10), (5, "paid", None)], kind)
+    after = spark.createDataFrame([(1, "paid", 99), (2, "refunded", 10), (3, "unpaid", 99), (4, "paid", 10), (5, None, None)], kind)
+    got = {r.invoice_id: r.accepted for r in R.guard_paid_invoices(before, after).collect()}
+    assert got == {1: False, 2: True, 3: True, 5: False}
+
+
+def test_table_occupancy(spark):
+    tables = spark.createDataFrame([(i, "free" if i != 3 else "in_use") for i in range(1, 6)], "table_id long, status string")
+    before = spark.createDataFrame([(12, 3, None, 1, T, "served")], ORDER)
+    after = spark.createDataFrame([(10, 1, None, 1, T, "cooking"), (11, 2, None, 1, T, "completed"), (12, 3, None, 1, T, "completed"),
+                                   (13, 4, None, 1, T, "cancelled")], ORDER)
+    got = {r.table_id: r.status for r in R.apply_table_occupancy(tables, before, after).collect()}
+    assert got == {1: "in_use", 2: "free", 3: "free", 4: "free", 5: "free"}
+
+
+def test_order_requested_twice_gets_one_invoice(spark):
+    orders = spark.createDataFrame([(10, 1, None, 1, T, "served")], ORDER)
+    lines = spark.createDataFrame([(1, 10, 5, 1, _d(100), None, "done")], LINE)
+    twice = spark.createDataFrame([(10, 4, _d(10), "cash"), (10, 2, _d(0), "card")],
+                                  "order_id long, employee_id long, discount_pct decimal(18,2), method string")
+    got = R.settle_orders(twice, orders, spark.createDataFrame([], INVOICE), lines, "2024-05-02 00:00:00").collect()
+    assert [(r.order_id, r.employee_id, r.net) for r in got] == [(10, 2, _d(100))]
+
+
+def test_receipt_totals(spark):
+    receipts = spark.createDataFrame([(1, _d(5)), (2, _d(7)), (3, _d(9))], "receipt_id long, total decimal(18,2)")
+    lines = spark.createDataFrame([(1, 3, _d(2)), (1, 1, _d(4)), (3, 1, _d(1))], "receipt_id long, quantity int, price decimal(18,2)")
+    changed = spark.createDataFrame([(1,), (2,)], "receipt_id long")
+    got = {r.receipt_id: r.total for r in R.recompute_receipt_totals(receipts, lines, changed).collect()}
+    assert got == {1: _d(10), 2: _d(0), 3: _d(9)}
+
+
 def test_admit_orders(spark):
     tables = spark.createDataFrame([(1, "free"), (2, "in_use")], "table_id long, status string")
     staff = spark.createDataFrame([(9,)], "employee_id long")
