@@ -170,8 +170,7 @@ def extract_tables(source_read, tables: Sequence[str], log: DataFrame, run_ts, r
 def advance_after_load(spark: SparkSession, log_dir: str, tables: Sequence[str], run_ts, load) -> DataFrame:
     """Read and seed the log, run ``load(log)``; only if it succeeds, write
     the advanced log.  Returns the log in force afterwards."""
-    log = wm.seed_missing(wm.read_log(spark, log_dir), tables)
-    log = spark.createDataFrame(log.collect(), wm.LOG_SCHEMA)
+    log = wm.open_log(spark, log_dir, tables, run_ts)
     load(log)
     wm.write_log(wm.advance(log, tables, run_ts), log_dir, run_ts)
     return wm.read_log(spark, log_dir)
@@ -192,7 +191,7 @@ def run_advance_watermarks(spark: SparkSession, data_dir: str, run_ts="2026-04-0
     out = advance_after_load(spark, f"{root}/log", LOGGED_TABLES, run_ts,
                              lambda log: extract_tables(_current_state_reader(raw), LOGGED_TABLES, log, run_ts,
                                                         f"{root}/raw"))
-    return out.select("table_name", "last_run")
+    return out.filter(F.col("table_name").isin(LOGGED_TABLES)).select("table_name", "last_run")
 
 
 def run_extract_from_database(spark: SparkSession, data_dir: str, run_ts="2026-04-01 00:00:00") -> DataFrame:

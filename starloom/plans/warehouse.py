@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.positions import dense_keys
-from starloom.operators.scd import classify_changes, dimension_history
+from starloom.operators.scd import classify_changes, dimension_history, scd_versions
 from starloom.plans import dimensions as D
 from starloom.plans import facts
 from starloom.plans.calendar import build_calendar, role_playing_calendar
@@ -32,9 +32,11 @@ from starloom.sources.raw import RawLayer
 STORED_FACT_EXTRA = ["sale_key", "customer_key", "product_key", "store_key", "staff_key", "rental_month"]
 
 
-def stored_fact(fact: DataFrame, dims: dict[str, DataFrame], start_key: int = 1) -> DataFrame:
+def stored_fact(fact: DataFrame, dims: dict[str, DataFrame], start_key: int = 1, rentals: DataFrame | None = None) -> DataFrame:
     """Attach current surrogate keys and a dense ``sale_key``.
 
+    ``rentals`` may name a cheaper source of the fact's rental ids.
+
     ``dims`` holds the four dimension tables by name (customer, product,
     store, staff).
     """
@@ -45,7 +47,9 @@ def stored_fact(fact: DataFrame, dims: dict[str, DataFrame], start_key: int = 1)
         "staff_key": (dims["staff"], "staff_id", "staff_key"),
     })
     keyed = keyed.withColumn("rental_month", F.date_format("rental_date", "yyyy-MM"))
-    return dense_keys(keyed, ["rental_id"], "sale_key", start_key)
+    # Ids alone are sorted and numbered; the wide rows meet their keys by a join.
+    keys = dense_keys(fact.select("rental_id") if rentals is None else rentals.select("rental_id").distinct(), ["rental_id"], "sale_key", start_key)
+    return keyed.join(keys, "rental_id")
 
 
 def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -65,7 +69,7 @@ def load_dimensions(raw: RawLayer) -> dict[str, DataFrame]:
 def load_fact_sale(raw: RawLayer, dims: dict[str, DataFrame], path: str) -> DataFrame:
     """Full load: build the fact, key it, write it, read it back."""
     star = Star(raw)
-    write_fact(stored_fact(star.fact, dims), path)
+    write_fact(stored_fact(star.fact, dims, rentals=raw.images("sales_rental")), path)
     return raw.spark.read.parquet(path)
 
 
@@ -111,35 +115,21 @@ def run_rental_customer_version_as_of(spark: SparkSession, data_dir: str) -> Dat
                       F.col("city").alias("version_city"))
 
 
-def covering_calendar(raw: RawLayer, start="2000-01-01", end="2030-12-31") -> DataFrame:
-    """The calendar for ``[start, end]``, guarded to cover every rental,
-    return and payment date in the raw layer; the dates are read, never used
-    to change the rows.  The guard is one aggregate pass over the two tables."""
-    cal = build_calendar(raw.spark, start, end)
-    r = raw.images("sales_rental").agg(F.min("rental_date").alias("lo"),
-                                       F.max(F.greatest("rental_date", "return_date")).alias("hi"))
-    p = raw.images("sales_payment").agg(F.min("payment_date").alias("lo"), F.max("payment_date").alias("hi"))
-    lo, hi = r.unionByName(p).agg(F.min("lo"), F.max("hi")).first()
-    if lo is not None and (str(lo.date()) < str(start) or str(hi.date()) > str(end)):
-        raise ValueError(f"calendar {start}..{end} does not cover the data's dates {lo.date()}..{hi.date()}")
-    return cal
-
-
 def run_build_calendar(spark: SparkSession, data_dir: str, start="2000-01-01", end="2030-12-31") -> DataFrame:
     """Calendar written as a table, member -1 inserted once; read back."""
     path = scratch_path(spark, "dim_date")
-    covering_calendar(RawLayer(spark, data_dir), start, end).write.mode("overwrite").parquet(path)
+    build_calendar(spark, start, end).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def run_role_playing_calendar(spark: SparkSession, data_dir: str, role: str = "rental") -> DataFrame:
-    return role_playing_calendar(covering_calendar(RawLayer(spark, data_dir)), role)
+    return role_playing_calendar(build_calendar(spark), role)
 
 
 def run_calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from starloom.plans.calendar import calendar_profile
 
-    return calendar_profile(covering_calendar(RawLayer(spark, data_dir)))
+    return calendar_profile(build_calendar(spark))
 
 
 def run_customer_tier_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,5 +165,8 @@ def run_classify_customer_changes(spark: SparkSession, data_dir: str, cut="2023-
 
 
 def run_customer_version_history(spark: SparkSession, data_dir: str, customers: Sequence[int] = (1,)) -> DataFrame:
-    dim = D.load_dim_customer(RawLayer(spark, data_dir), with_tiers=False)
-    return dimension_history(dim, "customer_id", "customer_key", list(customers), ["city", "country", "email"])
+    raw = RawLayer(spark, data_dir)
+    geo = geography(raw.current("geo_address"), raw.current("geo_city"), raw.current("geo_country"))
+    images = raw.images("crm_customer").filter(F.col("customer_id").isin(list(customers)))
+    dim = scd_versions(D.stage_customers(images, geo), D.CUSTOMER)
+    return dimension_history(dim, "customer_id", "effective_date", list(customers), ["city", "country", "email"])

@@ -110,16 +110,19 @@ def read_jdbc(spark: SparkSession, url: str, table_or_query: str, partition_colu
     into the database's WHERE clause.
     """
     reader = spark.read.format("jdbc").option("url", url).option("fetchsize", str(fetchsize))
-    if table_or_query.lstrip().lower().startswith("select"):
-        reader = reader.option("query", table_or_query)
-    else:
-        reader = reader.option("dbtable", table_or_query)
+    return reader.options(**jdbc_options(table_or_query, partition_column, lower, upper, partitions), **(properties or {})).load()
+
+
+def jdbc_options(table_or_query: str, partition_column: str | None = None, lower: int | None = None,
+                 upper: int | None = None, partitions: int = 8) -> dict[str, str]:
+    """Reader options for a table or query, read in parallel if a partition column is given."""
+    query = table_or_query.lstrip().lower().startswith(("select", "with"))
+    # Spark refuses a query together with a partition column, but not a subquery.
+    options = {"dbtable": f"({table_or_query}) extract" if query else table_or_query}
     if partition_column is not None:
-        reader = (reader.option("partitionColumn", partition_column).option("lowerBound", str(lower))
-                  .option("upperBound", str(upper)).option("numPartitions", str(partitions)))
-    for k, v in (properties or {}).items():
-        reader = reader.option(k, v)
-    return reader.load()
+        options |= {"partitionColumn": partition_column, "lowerBound": str(lower), "upperBound": str(upper),
+                    "numPartitions": str(partitions)}
+    return options
 
 
 def import_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
@@ -140,8 +143,10 @@ class ParquetSource:
 class JdbcSource:
     """An operational source reached over JDBC."""
 
-    def __init__(self, spark: SparkSession, url: str, properties: dict | None = None):
-        self.spark, self.url, self.properties = spark, url, properties or {}
+    def __init__(self, spark: SparkSession, url: str, properties: dict | None = None,
+                 bounds: dict[str, tuple[str, int, int]] | None = None):
+        """``bounds`` names the partition column and its range for tables to read in parallel."""
+        self.spark, self.url, self.properties, self.bounds = spark, url, properties or {}, bounds or {}
 
     def read(self, table: str) -> DataFrame:
-        return read_jdbc(self.spark, self.url, table, properties=self.properties)
+        return read_jdbc(self.spark, self.url, table, *self.bounds.get(table, ()), properties=self.properties)

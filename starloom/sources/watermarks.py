@@ -37,6 +37,15 @@ def seed_missing(log: DataFrame, tables: Sequence[str], seed: dt.datetime = SEED
     return log.unionByName(missing)
 
 
+def open_log(spark: SparkSession, log_dir: str, tables: Sequence[str], run_ts) -> DataFrame:
+    """The log a run starts from, with missing tables seeded and stored: a
+    failed run leaves the seeded rows behind, and nothing else."""
+    log = seed_missing(read_log(spark, log_dir), tables)
+    rows = log.collect()
+    write_log(log, log_dir, run_ts)
+    return spark.createDataFrame(rows, LOG_SCHEMA)
+
+
 def advance(log: DataFrame, tables: Sequence[str], run_ts) -> DataFrame:
     """Set ``last_run = run_ts`` for the loaded tables; keep the others."""
     ts = F.to_timestamp_ntz(F.lit(str(run_ts)))

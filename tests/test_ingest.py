@@ -85,7 +85,7 @@ def test_watermarks_advance_only_after_success(spark):
 
     with pytest.raises(RuntimeError):
         ingest.advance_after_load(spark, log_dir, tables, "2024-01-02 00:00:00", failing)
-    assert wm.read_log(spark, log_dir).count() == 0
+    assert {r.table_name: r.last_run for r in wm.read_log(spark, log_dir).collect()} == dict.fromkeys(tables, wm.SEED)
     out = ingest.advance_after_load(spark, log_dir, tables, "2024-01-02 00:00:00", lambda log: None)
     assert {r.table_name: r.last_run for r in out.collect()} == {t: dt.datetime(2024, 1, 2) for t in tables}
     seeded = wm.seed_missing(spark.createDataFrame([("a", dt.datetime(2023, 5, 1))], wm.LOG_SCHEMA), tables)
@@ -93,6 +93,20 @@ def test_watermarks_advance_only_after_success(spark):
                                                                     "b": dt.datetime(2000, 1, 1)}
 
 
+def test_jdbc_options_take_a_partitioned_query():
+    from starloom.sources.landing import jdbc_options
+
+    assert jdbc_options("rental") == {"dbtable": "rental"}
+    got = jdbc_options("SELECT * FROM rental WHERE id > 5", "id", 1, 100, 4)
+    assert got == {"dbtable": "(SELECT * FROM rental WHERE id > 5) extract", "partitionColumn": "id", "lowerBound": "1",
+                   "upperBound": "100", "numPartitions": "4"}
+
+
+def test_log_lists_the_asked_tables_only(spark, small_dir):
+    rows = ingest.run_advance_watermarks(spark, small_dir, prior=[("other", dt.datetime(2024, 1, 1))]).collect()
+    assert sorted(r.table_name for r in rows) == sorted(ingest.LOGGED_TABLES)
+
+
 def test_advance_watermarks_job(spark, small_dir):
     rows = ingest.run_advance_watermarks(spark, small_dir).collect()
     assert sorted(r.table_name for r in rows) == sorted(ingest.LOGGED_TABLES)

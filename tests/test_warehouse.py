@@ -117,9 +117,19 @@ def test_calendar_counts(spark, sf_dir):
     assert add_unknown_member(cal).count() == cal.count()
 
 
-def test_calendar_guard_refuses_a_short_range(spark, small_dir):
-    with pytest.raises(ValueError):
-        warehouse.run_build_calendar(spark, small_dir, "2021-01-01", "2030-12-31")
+def test_calendar_has_the_range_asked_for(spark, small_dir):
+    got = warehouse.run_build_calendar(spark, small_dir, "2024-01-01", "2024-12-31")
+    assert got.count() == 367  # a leap year and the unknown member
+
+
+def test_version_history_of_one_customer(spark, small_dir):
+    from starloom.plans import dimensions as D
+    from starloom.sources.raw import RawLayer
+
+    whole = D.load_dim_customer(RawLayer(spark, small_dir), with_tiers=False).filter("customer_id = 1").orderBy("effective_date").collect()
+    got = warehouse.run_customer_version_history(spark, small_dir).orderBy("version_no").collect()
+    assert [(r.city, r.email, r.effective_date, r.expiry_date) for r in got] == [(r.city, r.email, r.effective_date, r.expiry_date) for r in whole]
+    assert [r.status for r in got] == ["historical"] * (len(whole) - 1) + ["current"]
 
 
 def test_sized_conf():
