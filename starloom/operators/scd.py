@@ -138,6 +138,25 @@ def scd_merge(dim: DataFrame | None, staged: DataFrame, spec: ScdSpec) -> DataFr
     return out
 
 
+def scd_rebuild(dim: DataFrame | None, staged: DataFrame, spec: ScdSpec) -> DataFrame:
+    """Replace the versions of every staged key by those its history gives.
+
+    ``staged`` holds the whole history of each key it names.  A version that
+    the dimension already has (same key and effective date) keeps its
+    surrogate key, so loading the same history again, or after a stopped run,
+    changes nothing; keys absent from ``staged`` keep their rows.
+    """
+    if dim is None:
+        return scd_merge(None, staged, spec)
+    k, sk = spec.natural_key, spec.surrogate_key
+    versions = scd_versions(staged, spec).join(dim.select(k, "effective_date", sk), [k, "effective_date"], "left")
+    start = F.coalesce(dim.agg(F.max(sk)).scalar() + 1, F.lit(spec.first_key).cast("long"))
+    fresh = dense_keys(versions.filter(F.col(sk).isNull()).drop(sk), [k, "effective_date"], sk, start)
+    cols = [sk, k, *spec.attributes, "effective_date", "expiry_date", "is_current"]
+    untouched = dim.join(staged.select(k).distinct(), k, "left_anti")
+    return untouched.select(*cols).unionByName(versions.filter(F.col(sk).isNotNull()).select(*cols)).unionByName(fresh.select(*cols))
+
+
 def classify_changes(current: DataFrame, staged: DataFrame, key: str, type2: Sequence[str],
                      type1: Sequence[str]) -> DataFrame:
     """Label each staged row ``new``, ``type2``, ``type1`` or ``unchanged``

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import full_name
-from starloom.operators.scd import LOAD_DATE, ScdSpec, scd_merge, stage_daily
+from starloom.operators.scd import LOAD_DATE, ScdSpec, scd_merge, scd_rebuild, stage_daily
 from starloom.plans.star import geography
 from starloom.plans.tiers import tier_by_percentile
 from starloom.sources.raw import RawLayer
@@ -134,13 +134,35 @@ def finish_product(versions: DataFrame, categories: DataFrame) -> DataFrame:
 
 # --- whole loads over a raw layer -----------------------------------------------
 
-def _images(raw: RawLayer, name: str, low=None, high=None) -> DataFrame:
-    df = raw.images(name)
-    if low is not None:
-        df = df.filter(F.col("extracted_at") > F.lit(low))
-    if high is not None:
-        df = df.filter(F.col("extracted_at") <= F.lit(high))
-    return df
+def landed_since(raw: RawLayer, name: str, since: dict) -> DataFrame:
+    """Images of a table landed after its own watermark in ``since``."""
+    return raw.images(name).filter(F.col("extracted_at") > F.to_timestamp_ntz(F.lit(str(since[name]))))
+
+
+def changed_at_address(raw: RawLayer, name: str, key: str, since: dict) -> DataFrame:
+    """Keys of people or stores with a new image of their own, or of an
+    address, city or country that any of their images leads to."""
+    countries = landed_since(raw, "geo_country", since).select("country_id")
+    cities = raw.images("geo_city").join(countries, "country_id", "left_semi").unionByName(
+        landed_since(raw, "geo_city", since)).select("city_id")
+    addresses = raw.images("geo_address").join(cities, "city_id", "left_semi").unionByName(
+        landed_since(raw, "geo_address", since)).select("address_id")
+    moved = raw.images(name).join(addresses, "address_id", "left_semi").select(key)
+    return moved.unionByName(landed_since(raw, name, since).select(key)).distinct()
+
+
+def changed_films(raw: RawLayer, since: dict) -> DataFrame:
+    """Films with a new image of their own, of a category link or of a copy
+    (also of a copy that left them)."""
+    copies = landed_since(raw, "inv_inventory", since).select("inventory_id")
+    by_copy = raw.images("inv_inventory").join(copies, "inventory_id", "left_semi").select("film_id")
+    return (landed_since(raw, "inv_film", since).select("film_id")
+            .unionByName(landed_since(raw, "inv_film_category", since).select("film_id")).unionByName(by_copy).distinct())
+
+
+def _history(raw: RawLayer, name: str, key: str, changed: DataFrame | None) -> DataFrame:
+    """All images of the changed keys; of every key on a full load."""
+    return raw.images(name) if changed is None else raw.images(name).join(changed, key, "left_semi")
 
 
 def _geo(raw: RawLayer) -> DataFrame:
@@ -154,33 +176,41 @@ def _strip(dim: DataFrame | None, spec: ScdSpec) -> DataFrame | None:
                       "is_current")
 
 
-def load_dim_customer(raw: RawLayer, dim: DataFrame | None = None, low=None, high=None,
+# A load takes the dimension so far and ``since``, the watermark of each raw
+# table.  Keys that anything landed for since then are derived anew from their
+# whole history, so later loads and restarts end in the rows of a full load.
+
+def load_dim_customer(raw: RawLayer, dim: DataFrame | None = None, since: dict | None = None,
                       spec: ScdSpec = CUSTOMER, with_tiers: bool = True) -> DataFrame:
-    staged = stage_customers(_images(raw, "crm_customer", low, high), _geo(raw))
-    versions = scd_merge(_strip(dim, spec), staged, spec)
+    changed = changed_at_address(raw, "crm_customer", "customer_id", since) if dim is not None and since else None
+    staged = stage_customers(_history(raw, "crm_customer", "customer_id", changed), _geo(raw))
+    versions = scd_rebuild(_strip(dim, spec), staged, spec)
     tiers = tier_by_percentile(raw.current("crm_customer"), raw.current("sales_payment")) if with_tiers else None
     return finish_customer(versions, tiers)
 
 
-def load_dim_customer_elt(raw: RawLayer, dim: DataFrame | None = None, low=None, high=None) -> DataFrame:
-    staged = stage_customers(_images(raw, "crm_customer", low, high), _geo(raw))
-    return scd_merge(_strip(dim, CUSTOMER_ELT), staged, CUSTOMER_ELT).select(*CUSTOMER_ELT_COLUMNS)
+def load_dim_customer_elt(raw: RawLayer) -> DataFrame:
+    staged = stage_customers(raw.images("crm_customer"), _geo(raw))
+    return scd_merge(None, staged, CUSTOMER_ELT).select(*CUSTOMER_ELT_COLUMNS)
 
 
-def load_dim_staff(raw: RawLayer, dim: DataFrame | None = None, low=None, high=None) -> DataFrame:
-    staged = stage_staff(_images(raw, "hrm_staff", low, high), _geo(raw))
-    return finish_staff(scd_merge(_strip(dim, STAFF), staged, STAFF))
+def load_dim_staff(raw: RawLayer, dim: DataFrame | None = None, since: dict | None = None) -> DataFrame:
+    changed = changed_at_address(raw, "hrm_staff", "staff_id", since) if dim is not None and since else None
+    staged = stage_staff(_history(raw, "hrm_staff", "staff_id", changed), _geo(raw))
+    return finish_staff(scd_rebuild(_strip(dim, STAFF), staged, STAFF))
 
 
-def load_dim_store(raw: RawLayer, dim: DataFrame | None = None, low=None, high=None) -> DataFrame:
-    staged = stage_stores(_images(raw, "hrm_store", low, high), _geo(raw))
-    return finish_store(scd_merge(_strip(dim, STORE), staged, STORE), raw.current("hrm_staff"))
+def load_dim_store(raw: RawLayer, dim: DataFrame | None = None, since: dict | None = None) -> DataFrame:
+    changed = changed_at_address(raw, "hrm_store", "store_id", since) if dim is not None and since else None
+    staged = stage_stores(_history(raw, "hrm_store", "store_id", changed), _geo(raw))
+    return finish_store(scd_rebuild(_strip(dim, STORE), staged, STORE), raw.current("hrm_staff"))
 
 
-def load_dim_product(raw: RawLayer, dim: DataFrame | None = None, low=None, high=None) -> DataFrame:
+def load_dim_product(raw: RawLayer, dim: DataFrame | None = None, since: dict | None = None) -> DataFrame:
     attrs = film_attributes(raw.images("inv_film_category"), raw.current("inv_inventory"))
-    staged = stage_products(_images(raw, "inv_film", low, high), attrs)
-    return finish_product(scd_merge(_strip(dim, PRODUCT), staged, PRODUCT), raw.current("inv_category"))
+    changed = changed_films(raw, since) if dim is not None and since else None
+    staged = stage_products(_history(raw, "inv_film", "film_id", changed), attrs)
+    return finish_product(scd_rebuild(_strip(dim, PRODUCT), staged, PRODUCT), raw.current("inv_category"))
 
 
 # --- jobs ------------------------------------------------------------------------

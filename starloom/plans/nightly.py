@@ -31,7 +31,6 @@ from starloom.plans.quality import (
 )
 from starloom.plans.star import film_categories, geography
 from starloom.plans.tiers import tier_by_percentile
-from starloom.plans.warehouse import stored_fact
 from starloom.session import scratch_path
 from starloom.sources import watermarks as wm
 from starloom.sources.landing import committed_batches
@@ -110,66 +109,68 @@ class RawAsOf(RawLayer):
         return df
 
 
-def touched_months(prior: DataFrame | None, fact: DataFrame, raw: RawLayer, low) -> list[str]:
-    """Rental months whose fact rows a load may have changed: months of the
-    rentals reselected by the window, before and after the load.  Bounded by
-    the number of months, so it is collected."""
-    touched = reselected_rentals(raw, low)
-    months = fact.join(touched, "rental_id", "left_semi").select("rental_month")
-    if prior is not None:
-        months = months.unionByName(prior.join(touched, "rental_id", "left_semi").select("rental_month"))
+def touched_months(raw: RawLayer, since: dict) -> list[str]:
+    """Rental months whose fact rows a load may have changed: every month that
+    any image of a reselected rental names, so that a restart after the fact
+    was written still finds them.  Bounded by the number of months, so it is
+    collected."""
+    touched = reselected_rentals(raw, since)
+    months = raw.images("sales_rental").join(touched, "rental_id", "left_semi").select(
+        F.date_format("rental_date", "yyyy-MM").alias("rental_month"))
     return sorted(r.rental_month for r in months.distinct().collect() if r.rental_month is not None)
 
 
-def reselected_rentals(raw: RawLayer, low) -> DataFrame:
+def reselected_rentals(raw: RawLayer, since: dict) -> DataFrame:
     """Rental ids whose own image, a payment, their copy's image or their
-    film's image landed after ``low``."""
-    in_window = F.col("extracted_at") > F.to_timestamp_ntz(F.lit(str(low)))
+    film's image landed after the table's watermark.  A payment reselects every
+    rental that any of its images names, as a correction may move it."""
     rentals_all, pays_all = raw.images("sales_rental"), raw.images("sales_payment")
-    changed_films = raw.images("inv_film").filter(in_window).select("film_id")
-    changed_copies = (raw.images("inv_inventory").filter(in_window).select("inventory_id")
+    pays = D.landed_since(raw, "sales_payment", since).select("payment_id")
+    changed_films = D.landed_since(raw, "inv_film", since).select("film_id")
+    changed_copies = (D.landed_since(raw, "inv_inventory", since).select("inventory_id")
                       .unionByName(raw.current("inv_inventory").join(changed_films, "film_id", "left_semi")
                                    .select("inventory_id")))
     by_copy = rentals_all.select("rental_id", "inventory_id").join(changed_copies, "inventory_id", "left_semi")
-    return (rentals_all.filter(in_window).select("rental_id")
-            .unionByName(pays_all.filter(in_window & F.col("rental_id").isNotNull()).select("rental_id"))
+    return (D.landed_since(raw, "sales_rental", since).select("rental_id")
+            .unionByName(pays_all.join(pays, "payment_id", "left_semi").filter("rental_id is not null").select("rental_id"))
             .unionByName(by_copy.select("rental_id"))
             .distinct())
 
 
-def incremental_fact(prior: DataFrame | None, raw: RawLayer, low, high, dims: dict[str, DataFrame]) -> DataFrame:
-    """Upsert the rentals touched by images landed in ``(low, high]``.
+def incremental_fact(prior: DataFrame | None, raw: RawLayer, since: dict, dims: dict[str, DataFrame]) -> DataFrame:
+    """Upsert the rentals touched by images landed since the watermarks.
 
-    A rental is reselected when its own image, any of its payments, its
-    copy's image or its film's image landed in the window; its row is
-    recomputed from the current images up to ``high``.  Known rental ids keep their ``sale_key`` and dimension keys;
-    new ones get keys after the current maximum.
+    Each reselected rental's row is recomputed from the current images.  Known
+    rental ids keep their ``sale_key`` and dimension keys; new ones get keys
+    after the current maximum, in order of the day their first image landed:
+    one load over many landing days gives the keys of a load per day.
     """
-    rentals_all, pays_all = raw.images("sales_rental"), raw.images("sales_payment")
-    # Rentals of copies or films whose image changed are recomputed too, so
-    # film-derived columns never go stale.
-    touched = reselected_rentals(raw, low)
-    rentals = latest_per_key(rentals_all.join(touched, "rental_id", "left_semi"), ["rental_id"])
-    pays = latest_per_key(pays_all, ["payment_id"]).join(touched, "rental_id", "left_semi")
-    rows = facts.rental_fact(rentals, pays, raw.current("inv_inventory"), raw.current("inv_film"))
-    if prior is None:
-        return stored_fact(rows, dims)
-    key_cols = ["sale_key", "customer_key", "product_key", "store_key", "staff_key"]
-    existing = prior.select("rental_id", *key_cols)
-    updated = rows.join(existing, "rental_id", "inner").withColumn(
+    touched = reselected_rentals(raw, since)
+    landed = raw.images("sales_rental").join(touched, "rental_id", "left_semi")
+    rentals = latest_per_key(landed, ["rental_id"])
+    # Payments whose images lead to a touched rental, then their newest image.
+    near = raw.images("sales_payment").join(touched, "rental_id", "left_semi").select("payment_id").distinct()
+    pays = latest_per_key(raw.images("sales_payment").join(near, "payment_id", "left_semi"), ["payment_id"]).join(
+        touched, "rental_id", "left_semi")
+    rows = facts.rental_fact(rentals, pays, raw.current("inv_inventory"), raw.current("inv_film")).withColumn(
         "rental_month", F.date_format("rental_date", "yyyy-MM"))
-    start = F.coalesce(prior.agg(F.max("sale_key")).scalar() + 1, F.lit(1).cast("long"))
-    fresh = rows.join(existing.select("rental_id"), "rental_id", "left_anti")
-    keyed = facts.lookup_current_keys(fresh, {
+    first = landed.groupBy("rental_id").agg(F.min(F.to_date("extracted_at")).alias("first_day"))
+    start, fresh, kept = F.lit(1).cast("long"), rows, None
+    if prior is not None:
+        existing = prior.select("rental_id", "sale_key", "customer_key", "product_key", "store_key", "staff_key")
+        kept = prior.join(touched, "rental_id", "left_anti").unionByName(
+            rows.join(existing, "rental_id").select(*prior.columns))
+        start = F.coalesce(prior.agg(F.max("sale_key")).scalar() + 1, start)
+        fresh = rows.join(existing.select("rental_id"), "rental_id", "left_anti")
+        first = first.join(existing.select("rental_id"), "rental_id", "left_anti")
+    keys = dense_keys(first, ["first_day", "rental_id"], "sale_key", start).drop("first_day")
+    fresh = facts.lookup_current_keys(fresh, {
         "customer_key": (dims["customer"], "customer_id", "customer_key"),
         "product_key": (dims["product"], "film_id", "product_key"),
         "store_key": (dims["store"], "store_id", "store_key"),
         "staff_key": (dims["staff"], "staff_id", "staff_key"),
-    }).withColumn("rental_month", F.date_format("rental_date", "yyyy-MM"))
-    fresh = dense_keys(keyed, ["rental_id"], "sale_key", start)
-    kept = prior.join(touched, "rental_id", "left_anti")
-    cols = prior.columns
-    return kept.select(*cols).unionByName(updated.select(*cols)).unionByName(fresh.select(*cols))
+    }).join(keys, "rental_id")
+    return fresh if kept is None else kept.unionByName(fresh.select(*prior.columns))
 
 
 def refresh_mart(prior: DataFrame | None, fact: DataFrame, ctx: dict, builder: Callable, name: str,
@@ -200,8 +201,8 @@ def nightly_load(spark: SparkSession, data_dir: str, root: str, run_ts, fail_aft
     """
     wh = Warehouse(spark, root)
     raw = RawAsOf(spark, data_dir, run_ts)
-    log = wm.seed_missing(wm.read_log(spark, wh.path("load_log")), list(RAW_KEYS))
-    low = log.agg(F.min("last_run")).first()[0]
+    log = wm.open_log(spark, wh.path("load_log"), list(RAW_KEYS), run_ts)
+    since = {r.table_name: r.last_run for r in log.collect()}
 
     def stop(step: str):
         if fail_after == step:
@@ -212,10 +213,10 @@ def nightly_load(spark: SparkSession, data_dir: str, root: str, run_ts, fail_aft
     stop("dim_date")
     prior = {t: wh.read(t) for t in DIMENSIONS}
     loaders = {
-        "dim_store": lambda d: D.load_dim_store(raw, d, low, run_ts),
-        "dim_staff": lambda d: D.load_dim_staff(raw, d, low, run_ts),
-        "dim_customer": lambda d: D.load_dim_customer(raw, d, low, run_ts),
-        "dim_product": lambda d: D.load_dim_product(raw, d, low, run_ts),
+        "dim_store": lambda d: D.load_dim_store(raw, d, since),
+        "dim_staff": lambda d: D.load_dim_staff(raw, d, since),
+        "dim_customer": lambda d: D.load_dim_customer(raw, d, since),
+        "dim_product": lambda d: D.load_dim_product(raw, d, since),
     }
     dims = {}
     for t in DIMENSIONS:
@@ -224,7 +225,7 @@ def nightly_load(spark: SparkSession, data_dir: str, root: str, run_ts, fail_aft
     by_name = {"store": dims["dim_store"], "staff": dims["dim_staff"], "customer": dims["dim_customer"],
                "product": dims["dim_product"]}
     prior_fact = wh.read("fact_sale") if not wh.has_version("fact_sale", run_ts) else None
-    fact = wh.step("fact_sale", run_ts, lambda: incremental_fact(prior_fact, raw, low, run_ts, by_name), "rental_month")
+    fact = wh.step("fact_sale", run_ts, lambda: incremental_fact(prior_fact, raw, since, by_name), "rental_month")
     stop("fact_sale")
     ctx = {
         "tiers": tier_by_percentile(raw.current("crm_customer"), raw.current("sales_payment")),
@@ -233,7 +234,7 @@ def nightly_load(spark: SparkSession, data_dir: str, root: str, run_ts, fail_aft
             geography(raw.current("geo_address"), raw.current("geo_city"), raw.current("geo_country"))
             .drop("address2"), "address_id", "left"),
     }
-    months = touched_months(prior_fact, fact, raw, low) if prior_fact is not None else None
+    months = touched_months(raw, since)
     for name, builder in MART_BUILDERS.items():
         wh.step(name, run_ts, lambda n=name, b=builder: refresh_mart(wh.read(n), fact, ctx, b, n, months))
     stop("marts")
@@ -325,29 +326,29 @@ def run_warehouse_reset_reload(spark: SparkSession, data_dir: str, run_ts=None)
     return reload_summary(wh)
 
 
+def load_fact_since(wh: Warehouse, data_dir: str, dims: dict[str, DataFrame], run_ts) -> DataFrame:
+    """Bring the fact up to ``run_ts`` from where the load log stands, then advance the log."""
+    tables = ["sales_rental", "sales_payment", "inv_inventory", "inv_film"]
+    log = wm.open_log(wh.spark, wh.path("load_log"), tables, run_ts)
+    since = {r.table_name: r.last_run for r in log.collect()}
+    prior = wh.read("fact_sale") if not wh.has_version("fact_sale", run_ts) else None
+    fact = wh.step("fact_sale", run_ts, lambda: incremental_fact(prior, RawAsOf(wh.spark, data_dir, run_ts), since, dims), "rental_month")
+    wm.write_log(wm.advance(log, tables, run_ts), wh.path("load_log"), run_ts)
+    return fact
+
+
 def run_fact_sale_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact loaded by a sequence of watermark runs (one per landing year,
-    then one at the last landing), each upserting what landed since the
-    previous run; the result is the fact after the last run."""
-    raw_all = RawLayer(spark, data_dir)
-    last = _last_landing(spark, data_dir)
-    first = min(raw_all.images(t).agg(F.min("extracted_at")).first()[0] for t in ("sales_rental", "sales_payment"))
-    runs = [dt.datetime(y, 1, 1) for y in range(first.year + 1, last.year + 1)] + [last]
-    dims = {"store": D.load_dim_store(raw_all), "staff": D.load_dim_staff(raw_all),
-            "customer": D.load_dim_customer(raw_all, with_tiers=False), "product": D.load_dim_product(raw_all)}
+    """The fact after a load for every landing day.
+
+    All days since the watermark are taken in one pass, which ends in the same
+    rows and keys as a run per day.
+    """
+    raw, last = RawLayer(spark, data_dir), _last_landing(spark, data_dir)
     wh = Warehouse(spark, scratch_path(spark, "incremental"))
-    for name, df in dims.items():
-        dims[name] = wh.write(f"dim_{name}", df, last)
-    low = wm.SEED
-    for run in runs:
-        raw = RawAsOf(spark, data_dir, run)
-        prior = wh.read("fact_sale")
-        if not wh.has_version("fact_sale", run):
-            wh.write("fact_sale", incremental_fact(prior, raw, low, run, dims), run, "rental_month")
-        wm.write_log(wm.advance(wm.seed_missing(wm.read_log(spark, wh.path("load_log")), ["sales_rental"]),
-                                ["sales_rental", "sales_payment"], run), wh.path("load_log"), run)
-        low = run
-    return wh.read("fact_sale").select(*FACT_COLUMNS)
+    dims = {"store": D.load_dim_store(raw), "staff": D.load_dim_staff(raw),
+            "customer": D.load_dim_customer(raw, with_tiers=False), "product": D.load_dim_product(raw)}
+    dims = {name: wh.write(f"dim_{name}", df, last) for name, df in dims.items()}
+    return load_fact_since(wh, data_dir, dims, last).select(*FACT_COLUMNS)
 
 
 # --- ELT model run ------------------------------------------------------------

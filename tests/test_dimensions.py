@@ -12,7 +12,8 @@ import pytest
 
 from starloom.operators.scd import ScdSpec
 from starloom.plans import dimensions as D
-from starloom.sources.raw import RawLayer
+from starloom.plans.nightly import RawAsOf
+from starloom.sources.raw import RAW_KEYS, RawLayer
 
 
 def _current(df: pd.DataFrame, key: str) -> pd.DataFrame:
@@ -124,10 +125,10 @@ def test_product_dimension_equals_replay(spark, odd_dir):
 
 def test_incremental_merge_equals_full_load(spark, odd_dir):
     raw = RawLayer(spark, odd_dir)
-    cut = "2023-01-01"
-    first = D.load_dim_customer(raw, high=cut, with_tiers=False)
+    cut = "2023-01-01 00:00:00"
+    first = D.load_dim_customer(RawAsOf(spark, odd_dir, cut), with_tiers=False)
     first = spark.createDataFrame(first.collect(), first.schema)
-    second = D.load_dim_customer(raw, dim=first, low=cut, with_tiers=False).collect()
+    second = D.load_dim_customer(raw, dim=first, since=dict.fromkeys(RAW_KEYS, cut), with_tiers=False).collect()
     full = D.load_dim_customer(raw, with_tiers=False).collect()
     cols = ["customer_id", "effective_date", "expiry_date", "is_current", "email", "city", "country", "address"]
     assert sorted(tuple(r[c] for c in cols) for r in second) == sorted(tuple(r[c] for c in cols) for r in full)

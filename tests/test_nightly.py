@@ -8,10 +8,98 @@ import tempfile
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from starloom.plans import dimensions as D
 from starloom.plans import nightly, warehouse
 from starloom.plans.facts import FACT_COLUMNS
+from starloom.sources.raw import RAW_KEYS, RawLayer
+from starloom.sources.watermarks import SEED
 
 FINAL = dt.datetime(2026, 12, 31)
+DIMS = {"dim_store": "store_id", "dim_staff": "staff_id", "dim_customer": "customer_id", "dim_product": "film_id"}
+
+
+def _until_dimensions(spark, folder, root, run_ts, step="dim_product"):
+    with pytest.raises(RuntimeError):
+        nightly.nightly_load(spark, folder, root, run_ts, fail_after=step)
+    return nightly.Warehouse(spark, root)
+
+
+def _dims(wh):
+    """All rows of the dimensions but for the numbering of versions."""
+    return {t: _rows_any(wh.read(t).drop(t[4:] + "_key")) for t in DIMS}
+
+
+def _rows_any(df):
+    return sorted(map(tuple, df.collect()), key=repr)
+
+
+def test_stopped_runs_and_later_ones_equal_one_load(spark, small_dir, tmp_path):
+    want = _dims(_until_dimensions(spark, small_dir, f"{tmp_path}/one", FINAL))
+    nights = [dt.datetime(2022, 6, 1, 10), dt.datetime(2022, 6, 1, 20), dt.datetime(2024, 3, 1), dt.datetime(2025, 3, 1), FINAL]
+    for night, step in zip(nights, [*DIMS, "dim_product"]):
+        wh = _until_dimensions(spark, small_dir, f"{tmp_path}/many", night, step)
+    assert _dims(wh) == want
+    for t in DIMS:
+        keys = [r[0] for r in wh.read(t).select(t[4:] + "_key").collect()]
+        assert len(keys) == len(set(keys))
+
+
+def _changed(spark, small_dir, folder, changes):
+    """The raw tables with one more image per change: a made-up later state of some row."""
+    raw = RawLayer(spark, small_dir)
+    for t in RAW_KEYS:
+        df = raw.images(t)
+        if t in changes:
+            pick, values = changes[t]
+            late = raw.current(t).filter(pick).limit(1).withColumns({"extracted_at": F.lit(LATE).cast("timestamp_ntz"), **values})
+            df = df.unionByName(late.select(*[F.col(c).cast(df.schema[c].dataType) for c in df.columns]))
+        df.write.parquet(f"{folder}/{t}.parquet")
+    return str(folder)
+
+
+LATE = dt.datetime(2026, 10, 1)
+
+
+def test_changes_that_land_later_in_related_tables(spark, small_dir, tmp_path):
+    raw = RawLayer(spark, small_dir)
+    address = raw.current("crm_customer").filter("customer_id = 1").first().address_id
+    city = raw.current("hrm_store").join(raw.current("geo_address").drop("last_update", "extracted_at"), "address_id").first().city_id
+    films = [r.film_id for r in raw.current("inv_inventory").select("film_id").distinct().orderBy("film_id").limit(3).collect()]
+    payment = raw.current("sales_payment").filter("rental_id is not null").orderBy("payment_id").first()
+    other = raw.current("sales_rental").filter(F.col("rental_id") != payment.rental_id).orderBy("rental_id").first().rental_id
+    folder = _changed(spark, small_dir, tmp_path / "raw", {
+        "inv_inventory": (f"film_id = {films[0]}", {"inventory_id": F.lit(10 ** 9)}),
+        "inv_film_category": (f"film_id = {films[1]}", {"category_id": F.lit(0)}),
+        "geo_address": (f"address_id = {address}", {"city_id": F.lit(city)}),
+        "geo_city": (f"city_id = {city}", {"city": F.lit("Made-up City")}),
+        "geo_country": ("true", {"country": F.lit("Made-up Country")}),
+        "sales_payment": (f"payment_id = {payment.payment_id}", {"rental_id": F.lit(other)}),
+    })
+    wh = nightly.Warehouse(spark, f"{tmp_path}/many")
+    nightly.nightly_load(spark, folder, wh.root, dt.datetime(2026, 9, 1))
+    with pytest.raises(RuntimeError):
+        nightly.nightly_load(spark, folder, wh.root, FINAL, fail_after="fact_sale")
+    one = nightly.Warehouse(spark, f"{tmp_path}/one")
+    with pytest.raises(RuntimeError):
+        nightly.nightly_load(spark, folder, one.root, FINAL, fail_after="fact_sale")
+    assert _dims(wh) == _dims(one)
+    assert _rows(wh.read("fact_sale"), FACT_COLUMNS) == _rows(one.read("fact_sale"), FACT_COLUMNS)
+
+
+def test_one_pass_over_many_landing_days_equals_a_run_per_day(spark, small_dir, tmp_path):
+    raw = RawLayer(spark, small_dir)
+    days = [r[0] for r in raw.images("sales_rental").select(F.to_date("extracted_at")).distinct().orderBy(F.col("to_date(extracted_at)")).limit(4).collect()]
+    ends = [dt.datetime.combine(d, dt.time(23, 59, 59)) for d in days]
+    dims = {k: D.load_dim_staff(raw) if k == "staff" else D.load_dim_store(raw) if k == "store" else D.load_dim_product(raw) if k == "product"
+            else D.load_dim_customer(raw, with_tiers=False) for k in ("staff", "store", "product", "customer")}
+    one, many = (nightly.Warehouse(spark, f"{tmp_path}/{n}") for n in ("one", "many"))
+    got = nightly.load_fact_since(one, small_dir, dims, ends[-1])
+    for end in ends:
+        daily = nightly.load_fact_since(many, small_dir, dims, end)
+    columns = ["sale_key", *FACT_COLUMNS]
+    assert got.count() and _rows_any(got.select(columns)) == _rows_any(daily.select(columns))
 
 
 def _rows(df, cols):
@@ -48,7 +136,7 @@ def test_restart_after_failure_and_rerun(spark, small_dir, step):
     wh = nightly.Warehouse(spark, tempfile.mkdtemp(prefix="starloom-wh-"))
     with pytest.raises(RuntimeError):
         nightly.nightly_load(spark, small_dir, wh.root, FINAL, fail_after=step)
-    assert wh.read("load_log") is None  # watermarks are not advanced by a failed run
+    assert {r.last_run for r in wh.read("load_log").collect()} == {SEED}  # not advanced by a failed run
     got = _rows(nightly.nightly_load(spark, small_dir, wh.root, FINAL), ["table_name", "total_rows", "current_rows"])
     assert got == expected
     again = _rows(nightly.nightly_load(spark, small_dir, wh.root, FINAL), ["table_name", "total_rows",
