@@ -6,6 +6,7 @@ code generation.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from functools import reduce
 
@@ -55,3 +56,15 @@ def differs(cols: Sequence[str], left: str, right: str) -> Column:
 def full_name(first: str = "first_name", last: str = "last_name") -> Column:
     """``first || ' ' || last``; null when either part is null, as SQL does."""
     return F.concat(F.col(first), F.lit(" "), F.col(last))
+
+
+def in_days(column: str, first, last) -> Column:
+    """``column`` falls on the days from ``first`` to ``last`` (both included):
+    a half-open range on the bare column, which scans can prune by."""
+    start, end = (dt.datetime.combine(dt.date.fromisoformat(str(d)), dt.time()) for d in (first, last))
+    return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end + dt.timedelta(days=1)))
+
+
+def in_years(column: str, years) -> Column:
+    """``column`` falls in the years from the smallest to the largest of ``years``."""
+    return in_days(column, f"{min(years)}-01-01", f"{max(years)}-12-31")

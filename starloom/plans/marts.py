@@ -12,12 +12,13 @@ true monthly distinct counts.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import MONEY, money, pct, ratio
+from starloom.functions.columns import in_days, in_years, MONEY, money, pct, ratio
 from starloom.operators.ranking import top_k
 from starloom.plans.facts import coverage_fact
 from starloom.plans.star import Star
@@ -247,12 +248,12 @@ def run_agg_region_active_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_mart_top_films(spark: SparkSession, data_dir: str, years=(2024, 2025), k: int = 10) -> DataFrame:
-    s = Star.open(spark, data_dir)
+    s = Star.open(spark, data_dir, in_years("rental_date", years) if years else None)
     return mart_top_films(agg_product(s.fact), s.raw.current("inv_film"), s.film_category, years, k)
 
 
 def run_mart_top_categories(spark: SparkSession, data_dir: str, years=(2024, 2025), k: int = 5) -> DataFrame:
-    s = Star.open(spark, data_dir)
+    s = Star.open(spark, data_dir, in_years("rental_date", years) if years else None)
     return mart_top_categories(agg_category(s.fact, s.film_category), s.raw.current("inv_category"), years, k)
 
 
@@ -261,7 +262,7 @@ def run_mart_store_yearly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_mart_favourite_categories(spark: SparkSession, data_dir: str, years=(2024, 2025), k: int = 10) -> DataFrame:
-    s = Star.open(spark, data_dir)
+    s = Star.open(spark, data_dir, in_years("rental_date", years) if years else None)
     return mart_favourite_categories(agg_category(s.fact, s.film_category), years, k)
 
 
@@ -273,7 +274,8 @@ def run_fact_coverage_monthly(spark: SparkSession, data_dir: str, start: str = "
 
 def run_stocked_not_rented(spark: SparkSession, data_dir: str, store_id: int = 1, year: int = 2024,
                            month: int = 6) -> DataFrame:
-    s = Star.open(spark, data_dir)
+    last = (dt.date(year, month, 1) + dt.timedelta(days=31)).replace(day=1) - dt.timedelta(days=1)
+    s = Star.open(spark, data_dir, in_days("rental_date", last.replace(day=1), last))
     cov = coverage_fact(s.raw.current("inv_inventory"), s.raw.current("inv_film"), "2020-01-01", "2025-12-01")
     return stocked_not_rented(cov, s.fact, s.raw.current("inv_film"), store_id, year, month)
 

@@ -7,24 +7,14 @@ unlike the fact, where it is the store of the rented copy.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import full_name, money, round_money
+from starloom.functions.columns import full_name, in_days, money, round_money
 from starloom.operators.ranking import top_k
 from starloom.sources.raw import RawLayer
 
 
-def _on_day(c: str, day) -> F.Column:
-    """``c`` falls on ``day``: a half-open range on the bare column, which
-    Parquet row-group statistics can prune."""
-    d = dt.date.fromisoformat(str(day))
-    start = dt.datetime.combine(d, dt.time())
-    return (F.col(c) >= F.lit(start)) & (F.col(c) < F.lit(start + dt.timedelta(days=1)))
-
-
 def _clerks(staff: DataFrame) -> DataFrame:
     return staff.select("staff_id", full_name().alias("full_name"), "store_id")
 
@@ -32,7 +22,7 @@ def _clerks(staff: DataFrame) -> DataFrame:
 def daily_category_revenue(payments, rentals, copies, film_category, categories, day="2024-06-15") -> DataFrame:
     """Revenue and distinct paid rentals per category for one payment day; a
     film in two categories counts in both."""
-    p = payments.filter(_on_day("payment_date", day)).select("rental_id", "amount")
+    p = payments.filter(in_days("payment_date", day, day)).select("rental_id", "amount")
     j = (p.join(rentals.select("rental_id", "inventory_id"), "rental_id")
          .join(copies.select("inventory_id", "film_id"), "inventory_id")
          .join(film_category.select("film_id", "category_id"), "film_id")
@@ -50,7 +40,7 @@ def store_weekday_traffic(rentals: DataFrame, staff: DataFrame) -> DataFrame:
 
 
 def daily_store_revenue(payments: DataFrame, staff: DataFrame, day="2024-06-15") -> DataFrame:
-    p = payments.filter(_on_day("payment_date", day)).select("staff_id", "amount")
+    p = payments.filter(in_days("payment_date", day, day)).select("staff_id", "amount")
     j = p.join(staff.select("staff_id", "store_id"), "staff_id")
     return j.groupBy("store_id").agg(money(F.sum("amount")).alias("revenue"), F.count(F.lit(1)).alias("payments"))
 
@@ -73,10 +63,7 @@ def open_rentals(rentals, customers, copies, films, staff, as_of=None) -> DataFr
 def late_returns(rentals, copies, films, customers, start="2024-01-01", end="2024-12-31") -> DataFrame:
     """Rentals begun in ``[start, end]`` (whole end day) and returned after
     their contracted duration."""
-    lo = dt.datetime.combine(dt.date.fromisoformat(str(start)), dt.time())
-    hi = dt.datetime.combine(dt.date.fromisoformat(str(end)) + dt.timedelta(days=1), dt.time())
-    r = rentals.filter((F.col("rental_date") >= F.lit(lo)) & (F.col("rental_date") < F.lit(hi))
-                       & F.col("return_date").isNotNull())
+    r = rentals.filter(in_days("rental_date", start, end) & F.col("return_date").isNotNull())
     j = (r.select("rental_id", "customer_id", "inventory_id", "rental_date", "return_date")
          .join(copies.select("inventory_id", "film_id"), "inventory_id")
          .join(films.select("film_id", "title", "rental_duration"), "film_id"))
@@ -129,7 +116,7 @@ def low_stock_films(films, copies, rentals, threshold: int = 2) -> DataFrame:
 
 
 def staff_daily_revenue(payments, rentals, staff, day="2024-06-15") -> DataFrame:
-    p = payments.filter(_on_day("payment_date", day)).select("rental_id", "amount")
+    p = payments.filter(in_days("payment_date", day, day)).select("rental_id", "amount")
     j = p.join(rentals.select("rental_id", "staff_id"), "rental_id").join(_clerks(staff), "staff_id")
     return j.groupBy("staff_id", "full_name", "store_id").agg(
         F.count(F.lit(1)).alias("payments"), money(F.sum("amount")).alias("revenue"))
@@ -155,7 +142,8 @@ def staff_customers_served(rentals, staff) -> DataFrame:
 
 def run_daily_category_revenue(spark: SparkSession, data_dir: str, day="2024-06-15") -> DataFrame:
     r = RawLayer(spark, data_dir)
-    return daily_category_revenue(r.current("sales_payment"), r.current("sales_rental"), r.current("inv_inventory"),
+    paid = r.current_where("sales_payment", in_days("payment_date", day, day))
+    return daily_category_revenue(paid, r.current_of("sales_rental", paid), r.current("inv_inventory"),
                                   r.current("inv_film_category"), r.current("inv_category"), day)
 
 
@@ -166,7 +154,7 @@ def run_store_weekday_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_daily_store_revenue(spark: SparkSession, data_dir: str, day="2024-06-15") -> DataFrame:
     r = RawLayer(spark, data_dir)
-    return daily_store_revenue(r.current("sales_payment"), r.current("hrm_staff"), day)
+    return daily_store_revenue(r.current_where("sales_payment", in_days("payment_date", day, day)), r.current("hrm_staff"), day)
 
 
 def run_open_rentals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -177,7 +165,7 @@ def run_open_rentals(spark: SparkSession, data_dir: str, as_of=None) -> DataFram
 
 def run_late_returns(spark: SparkSession, data_dir: str, start="2024-01-01", end="2024-12-31") -> DataFrame:
     r = RawLayer(spark, data_dir)
-    return late_returns(r.current("sales_rental"), r.current("inv_inventory"), r.current("inv_film"),
+    return late_returns(r.current_where("sales_rental", in_days("rental_date", start, end)), r.current("inv_inventory"), r.current("inv_film"),
                         r.current("crm_customer"), start, end)
 
 
@@ -199,7 +187,8 @@ def run_low_stock_films(spark: SparkSession, data_dir: str, threshold: int = 2)
 
 def run_staff_daily_revenue(spark: SparkSession, data_dir: str, day="2024-06-15") -> DataFrame:
     r = RawLayer(spark, data_dir)
-    return staff_daily_revenue(r.current("sales_payment"), r.current("sales_rental"), r.current("hrm_staff"), day)
+    paid = r.current_where("sales_payment", in_days("payment_date", day, day))
+    return staff_daily_revenue(paid, r.current_of("sales_rental", paid), r.current("hrm_staff"), day)
 
 
 def run_staff_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

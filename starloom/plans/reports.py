@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import MONEY, full_name, money, pct, ratio, round_money
+from starloom.functions.columns import in_years, MONEY, full_name, money, pct, ratio, round_money
 from starloom.operators.ranking import rank_desc, top_k
 from starloom.plans.star import Star
 
@@ -278,7 +278,7 @@ def run_film_popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_top_categories_share(spark: SparkSession, data_dir: str, years=(2024, 2025), k: int = 5) -> DataFrame:
-    s = _star(spark, data_dir)
+    s = Star.open(spark, data_dir, in_years("rental_date", years) if years else None)
     return top_categories_share(s.fact_with_time(), s.film_category, years, k)
 
 
@@ -362,5 +362,5 @@ def run_monthly_overview(spark: SparkSession, data_dir: str, years=(2020, 2025))
 
 
 def run_rental_status(spark: SparkSession, data_dir: str, customers: Sequence[int] = (1,)) -> DataFrame:
-    s = _star(spark, data_dir)
+    s = Star.open(spark, data_dir, F.col("customer_id").isin(list(customers)))
     return rental_status(s.fact, s.raw.current("inv_film"), customers)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans import facts
@@ -39,12 +39,13 @@ def geography(address: DataFrame, city: DataFrame, country: DataFrame) -> DataFr
 class Star:
     """Lazily derived warehouse views over one raw layer."""
 
-    def __init__(self, raw: RawLayer):
-        self.raw = raw
+    def __init__(self, raw: RawLayer, rented: Column | None = None):
+        """``rented`` limits the fact to rentals that meet it (see ``RawLayer.current_where``)."""
+        self.raw, self.rented = raw, rented
 
     @classmethod
-    def open(cls, spark: SparkSession, data_dir: str) -> Star:
-        return cls(RawLayer(spark, data_dir))
+    def open(cls, spark: SparkSession, data_dir: str, rented: Column | None = None) -> Star:
+        return cls(RawLayer(spark, data_dir), rented)
 
     @property
     def spark(self) -> SparkSession:
@@ -54,7 +55,8 @@ class Star:
     def fact(self) -> DataFrame:
         """The rental fact with natural ids (one row per rental)."""
         r = self.raw
-        return facts.rental_fact(r.current("sales_rental"), r.current("sales_payment"),
+        rentals = r.current("sales_rental") if self.rented is None else r.current_where("sales_rental", self.rented)
+        return facts.rental_fact(rentals, r.current("sales_payment"),
                                  r.current("inv_inventory"), r.current("inv_film"))
 
     @cached_property

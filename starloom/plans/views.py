@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import MONEY, full_name, money
+from starloom.functions.columns import in_days, MONEY, full_name, money
 from starloom.plans.operational import open_copies
 from starloom.plans.star import geography
 from starloom.sources.raw import RawLayer
@@ -206,7 +206,10 @@ def run_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_rewards_report(spark: SparkSession, data_dir: str, min_count: int = 7, min_amount=20.00,
                        as_of="2025-07-15") -> DataFrame:
     r = RawLayer(spark, data_dir)
-    return rewards_report(r.current("crm_customer"), r.current("sales_payment"), min_count, min_amount, as_of)
+    this_month = dt.date.fromisoformat(str(as_of)[:10]).replace(day=1)
+    before = this_month - dt.timedelta(days=1)
+    paid = r.current_where("sales_payment", in_days("payment_date", before.replace(day=1), before))
+    return rewards_report(r.current("crm_customer"), paid, min_count, min_amount, as_of)
 
 
 def run_customer_balances(spark: SparkSession, data_dir: str, as_of="2025-12-31 23:59:59") -> DataFrame:

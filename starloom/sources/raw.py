@@ -7,7 +7,7 @@ repeat (one row per image); the newest image per key is the current state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starloom.operators.images import latest_per_key
 
@@ -54,6 +54,21 @@ class RawLayer:
             self._current[name] = latest_per_key(self.images(name), RAW_KEYS[name])
         return self._current[name]
 
+    def current_where(self, name: str, condition: Column) -> DataFrame:
+        """Newest images that meet ``condition``, a filter the scan can apply.
+
+        Only keys with some image that meets it are reduced, so a report on a
+        day reads that day's rows and their keys' images, not all history.
+        """
+        keys = list(RAW_KEYS[name])
+        ids = self.images(name).filter(condition).select(*keys).distinct()
+        return latest_per_key(self.images(name).join(ids, keys, "left_semi"), keys).filter(condition)
+
+    def current_of(self, name: str, ids: DataFrame) -> DataFrame:
+        """Newest images of the keys in ``ids`` alone."""
+        keys = list(RAW_KEYS[name])
+        return latest_per_key(self.images(name).join(ids.select(*keys).distinct(), keys, "left_semi"), keys)
+
     def table(self, name: str) -> DataFrame:
         """A non-raw table in the same folder, read as is."""
         return read_raw(self.spark, self.data_dir, name)

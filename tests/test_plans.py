@@ -70,3 +70,17 @@ def test_current_images_reduce_hot_keys_map_side(spark):
     hot = out.filter("k = 1").collect()
     assert len(hot) == 1 and hot[0].extracted_at == max(i for i in range(n) if i % 3 == 0)
     assert out.count() == len({1 if i % 3 == 0 else i for i in range(n)})
+
+
+def test_period_filters_reach_the_scan_and_hold_for_newest_images(spark, tmp_path):
+    from starloom.functions.columns import in_days
+    from starloom.sources.raw import RawLayer
+
+    # Made-up payments: the first was moved out of the day by a later image, the second into it.
+    rows = [(1, "2024-06-15 10:00:00", "2024-06-16"), (1, "2024-06-20 10:00:00", "2024-06-21"),
+            (2, "2024-06-01 10:00:00", "2024-06-02"), (2, "2024-06-15 23:59:59", "2024-06-17"), (3, "2024-06-16 00:00:00", "2024-06-17")]
+    df = spark.createDataFrame(rows, "payment_id long, payment_date string, extracted_at string")
+    df.selectExpr("payment_id", "payment_date::timestamp_ntz", "extracted_at::timestamp_ntz").write.parquet(f"{tmp_path}/sales_payment.parquet")
+    got = RawLayer(spark, str(tmp_path)).current_where("sales_payment", in_days("payment_date", "2024-06-15", "2024-06-15"))
+    assert [r.payment_id for r in got.collect()] == [2]
+    assert "GreaterThanOrEqual(payment_date" in got._jdf.queryExecution().toString()
