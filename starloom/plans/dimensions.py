@@ -181,11 +181,13 @@ def _strip(dim: DataFrame | None, spec: ScdSpec) -> DataFrame | None:
 # whole history, so later loads and restarts end in the rows of a full load.
 
 def load_dim_customer(raw: RawLayer, dim: DataFrame | None = None, since: dict | None = None,
-                      spec: ScdSpec = CUSTOMER, with_tiers: bool = True) -> DataFrame:
+                      spec: ScdSpec = CUSTOMER, with_tiers: bool = True, tiers: DataFrame | None = None) -> DataFrame:
+    """``tiers`` may hold the customers' tiers, else they are computed unless ``with_tiers`` is off."""
     changed = changed_at_address(raw, "crm_customer", "customer_id", since) if dim is not None and since else None
     staged = stage_customers(_history(raw, "crm_customer", "customer_id", changed), _geo(raw))
     versions = scd_rebuild(_strip(dim, spec), staged, spec)
-    tiers = tier_by_percentile(raw.current("crm_customer"), raw.current("sales_payment")) if with_tiers else None
+    if tiers is None and with_tiers:
+        tiers = tier_by_percentile(raw.current("crm_customer"), raw.current("sales_payment"))
     return finish_customer(versions, tiers)
 
 

@@ -211,11 +211,12 @@ def nightly_load(spark: SparkSession, data_dir: str, root: str, run_ts, fail_aft
     if wh.read("dim_date") is None:
         wh.step("dim_date", run_ts, lambda: build_calendar(spark))
     stop("dim_date")
+    tiers = wh.step("customer_tier", run_ts, lambda: tier_by_percentile(raw.current("crm_customer"), raw.current("sales_payment")))
     prior = {t: wh.read(t) for t in DIMENSIONS}
     loaders = {
         "dim_store": lambda d: D.load_dim_store(raw, d, since),
         "dim_staff": lambda d: D.load_dim_staff(raw, d, since),
-        "dim_customer": lambda d: D.load_dim_customer(raw, d, since),
+        "dim_customer": lambda d: D.load_dim_customer(raw, d, since, tiers=tiers),
         "dim_product": lambda d: D.load_dim_product(raw, d, since),
     }
     dims = {}
@@ -228,7 +229,7 @@ def nightly_load(spark: SparkSession, data_dir: str, root: str, run_ts, fail_aft
     fact = wh.step("fact_sale", run_ts, lambda: incremental_fact(prior_fact, raw, since, by_name), "rental_month")
     stop("fact_sale")
     ctx = {
-        "tiers": tier_by_percentile(raw.current("crm_customer"), raw.current("sales_payment")),
+        "tiers": tiers,
         "film_category": film_categories(raw.current("inv_film_category"), raw.current("inv_category")),
         "customer_geo": raw.current("crm_customer").join(
             geography(raw.current("geo_address"), raw.current("geo_city"), raw.current("geo_country"))

@@ -58,10 +58,11 @@ def write_fact(fact: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def load_dimensions(raw: RawLayer) -> dict[str, DataFrame]:
+    """The four dimensions as key lookups need them (customers without their tier)."""
     return {
         "store": D.load_dim_store(raw),
         "staff": D.load_dim_staff(raw),
-        "customer": D.load_dim_customer(raw),
+        "customer": D.load_dim_customer(raw, with_tiers=False),
         "product": D.load_dim_product(raw),
     }
 
