@@ -9,8 +9,8 @@ more than half of its words is rejected.
 
 The texts are read three times (count lines, look at their company, apply the
 rules) and never shuffled: only line hashes are, summed before they move.
-Sets of frequent lines are broadcast in blocks of bounded size; more of them
-mean more blocks, not a larger broadcast.
+A set of frequent lines is broadcast up to a fixed number; a larger one meets
+the documents' line hashes in a salted join instead, with the same result.
 
 Null and empty texts have no words and fail the base rules.  Rows without a
 host count as one host.  Repeated rows are separate documents.
@@ -32,8 +32,10 @@ MOST_REPEATED = 50  # per cent of words in repeated windows
 MOST_DOCS = 10
 OWN_SHARE = 0.5
 MOST_LOST = 0.5
-#: Line hashes in one broadcast.
-BLOCK_KEYS = 2_000_000
+#: Most line hashes to broadcast; more are joined.
+MOST_SHARED = 2_000_000
+#: Tasks among which a joined line's documents are spread.
+SALTS = 64
 
 _LINES = T.StructType([
     T.StructField("line_keys", T.ArrayType(T.LongType())), T.StructField("line_words", T.ArrayType(T.LongType())),
@@ -46,33 +48,50 @@ def _among(own: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own if len(known) else np.zeros(len(own), bool)
 
 
-def _with_lines(docs: DataFrame, host: str, marked: DataFrame | None = None, counts: bool = False, block_keys: int = BLOCK_KEYS) -> DataFrame:
+def _with_lines(docs: DataFrame, host: str, marked: DataFrame | None = None, counts: bool = False, most_shared: int = MOST_SHARED) -> DataFrame:
     """Adds each line's key (0: no words), its number of words, and whether its
     key is in ``marked`` (one column); with ``counts``, also the text's counts."""
-    spark = docs.sparkSession
-    blocks = max(1, -(-marked.count() // block_keys)) if marked else 1
-    shared = [spark.sparkContext.broadcast(np.sort(marked.filter(F.pmod("key", F.lit(blocks)) == i).toArrow().column(0).to_numpy()) if marked else np.zeros(0, np.int64))
-              for i in range(blocks)]
+    joined = marked is not None and marked.count() > most_shared
+    known = np.zeros(0, np.int64) if marked is None or joined else np.sort(marked.toArrow().column(0).to_numpy())
+    shared = docs.sparkSession.sparkContext.broadcast(known)
 
-    def make(batch: pa.RecordBatch, known=shared[0]) -> list[pa.Array]:
+    def make(batch: pa.RecordBatch) -> list[pa.Array]:
         data, offsets = string_bytes(batch.column("text"))
         hosts = batch.column("_host").to_numpy().view(np.uint64)
         found = [lines_of(g, data, offsets) for g in word_groups(batch.column("text"), SPACED, lower=True)]
         n, keys, words = (np.concatenate([getattr(x, name) for x in found]) for name in ("counts", "hashes", "words"))
         keys = np.where(keys, mix(keys ^ np.repeat(hosts, n)), np.uint64(0)).view(np.int64)
-        lines = [lists(keys, n, pa.int64()), lists(words, n, pa.int64()), lists(_among(keys, known.value), n, pa.bool_())]
+        lines = [lists(keys, n, pa.int64()), lists(words, n, pa.int64()), lists(_among(keys, shared.value), n, pa.bool_())]
         return lines + (_counts(batch) if counts else [])
 
-    def more(batch: pa.RecordBatch, known) -> list[pa.Array]:
-        column = batch.column("line_keys")
-        there = batch.column("_before").flatten().to_numpy(zero_copy_only=False) | _among(column.flatten().to_numpy(), known.value)
-        return [lists(there, column.value_lengths().to_numpy(), pa.bool_())]
-
     added = T.StructType(_LINES.fields + (_COUNTS.fields if counts else []))
     lined = map_batches(docs.withColumn("_host", F.xxhash64(host)), added, make).drop("_host")
-    for known in shared[1:]:
-        lined = map_batches(lined.withColumnRenamed("line_marks", "_before"), T.StructType([_LINES["line_marks"]]), lambda b, known=known: more(b, known)).drop("_before")
-    return lined
+    return _marked_by_join(lined, marked) if joined else lined
+
+
+def _marked_by_join(lined: DataFrame, marked: DataFrame) -> DataFrame:
+    """``lined`` with ``line_marks`` for any number of marked keys.
+
+    Rows with equal lines have equal marks, so a hash of its lines stands for a
+    row.  Should two rows share one, each still looks up its own lines only.
+    """
+    lined = lined.withColumn("_row", F.xxhash64("line_keys"))
+    own = lined.select("_row", F.explode(F.array_distinct("line_keys")).alias("key")).filter("key != 0").distinct()
+    own = own.withColumn("salt", F.pmod("_row", F.lit(SALTS)))
+    salted = marked.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+    found = own.hint("merge").join(salted, ["key", "salt"]).groupBy("_row").agg(F.collect_set("key").alias("_found"))
+
+    def of_rows(column: pa.Array) -> np.ndarray:
+        """A list column's keys, told apart by row."""
+        n = column.value_lengths().fill_null(0).to_numpy()
+        return mix(column.flatten().to_numpy().view(np.uint64) ^ np.repeat(mix(np.arange(1, len(n) + 1, dtype=np.uint64)), n))
+
+    def make(batch: pa.RecordBatch) -> list[pa.Array]:
+        keys = batch.column("line_keys")
+        return [lists(_among(of_rows(keys), np.sort(of_rows(batch.column("_found")))), keys.value_lengths().to_numpy(), pa.bool_())]
+
+    both = lined.hint("merge").join(found, "_row", "left").drop("_row")
+    return map_batches(both, T.StructType([_LINES["line_marks"]]), make).drop("_found")
 
 
 def _marked_words() -> Column:
@@ -80,12 +99,12 @@ def _marked_words() -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", most_docs: int = MOST_DOCS, own_share: float = OWN_SHARE,
-                      block_keys: int = BLOCK_KEYS) -> DataFrame:
+                      most_shared: int = MOST_SHARED) -> DataFrame:
     """Keys of lines that many otherwise different documents of a host share."""
     docs = docs.select("text", host)
     each = _with_lines(docs, host).select(F.explode(F.array_distinct("line_keys")).alias("key")).filter("key != 0")
     frequent = settle(each.groupBy("key").count().filter(F.col("count") > most_docs).select("key"), "frequent-lines")
-    marked = _with_lines(docs, host, frequent, block_keys=block_keys).filter(F.exists("line_marks", lambda m: m))
+    marked = _with_lines(docs, host, frequent, most_shared=most_shared).filter(F.exists("line_marks", lambda m: m))
     total = F.aggregate("line_words", F.lit(0).cast("long"), lambda a, n: a + n)
     keys = F.array_distinct(F.transform(F.filter(F.arrays_zip("line_keys", "line_marks"), lambda x: x.line_marks), lambda x: x.line_keys))
     company = marked.select((1 - _marked_words() / total).alias("own"), F.explode(keys).alias("key"))
@@ -128,10 +147,10 @@ def _counts(batch: pa.RecordBatch) -> list[pa.Array]:
     return [pa.array(np.concatenate(x), pa.int64()) for x in zip(*out)]
 
 
-def judged(docs: DataFrame, host: str = "source", most_lost: float = MOST_LOST, block_keys: int = BLOCK_KEYS, **limits) -> DataFrame:
+def judged(docs: DataFrame, host: str = "source", most_lost: float = MOST_LOST, most_shared: int = MOST_SHARED, **limits) -> DataFrame:
     """``docs`` with word counts, ``line_marks`` (boilerplate lines), ``base_failed`` and ``kept``."""
-    lines = boilerplate_lines(docs, host, block_keys=block_keys, **limits)
-    marked = _with_lines(docs, host, lines, counts=True, block_keys=block_keys)
+    lines = boilerplate_lines(docs, host, most_shared=most_shared, **limits)
+    marked = _with_lines(docs, host, lines, counts=True, most_shared=most_shared)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return marked.withColumn("base_failed", failed).withColumn("kept", ~failed & (_marked_words() <= most_lost * F.col("n_words")))
 

@@ -83,6 +83,10 @@ def _unescaped(text: str, place: Place) -> Iterator[tuple[str, Place]]:
     yield "".join(parts), outer
 
 
+def _mark(data: bytes) -> bytes:
+    return hashlib.blake2b(data, digest_size=16).digest()
+
+
 def _inflated(data: bytes) -> tuple[bytes, bool]:
     """What compressed data hold, up to the limit, and whether that was all."""
     unpack = zlib.decompressobj(47)
@@ -103,7 +107,9 @@ def _decoded(text: str, place: Place) -> Iterator[tuple[str | None, Place]]:
             continue
         where = place(m.start(), m.end())
         fixed = lambda a, b, where=where: where
-        while data[:2] in _PACKED:
+        opened = set()
+        while data[:2] in _PACKED and (mark := _mark(data)) not in opened:
+            opened.add(mark)  # compressed data can inflate to themselves
             data, whole = _inflated(data)
             if not whole:
                 yield None, fixed
@@ -128,7 +134,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span], int]:
                     unopened += 1
                     continue
                 # The same content elsewhere is another find; the same at one place is a cycle.
-                mark = (hashlib.blake2b(inner.encode("utf-8", "surrogatepass"), digest_size=16).digest(), where(0, len(inner)))
+                mark = (_mark(inner.encode("utf-8", "surrogatepass")), where(0, len(inner)))
                 if inner != layer and mark not in seen:
                     seen.add(mark)
                     for a, kind, b in base_spans(inner):

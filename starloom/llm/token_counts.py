@@ -26,6 +26,8 @@ from starloom.llm.text import map_batches, read_table
 
 #: Pre-tokens in the broadcast table, in one task's summary, and in a worker's cache.
 TABLE, SUMMARY, CACHE = 50_000, 4_000, 500_000
+#: Pre-tokens of so many characters are rare and take room, so they aren't remembered.
+LONGEST = 100
 MOST_TOKENS = 512
 
 
@@ -49,7 +51,9 @@ class Lengths(dict):
         if len(self) >= self.most:
             self.clear()
             self.update(self.shared)
-        self[piece] = n = len(self.bpe.encode(piece))
+        n = len(self.bpe.encode(piece))
+        if len(piece) < LONGEST:
+            self[piece] = n
         return n
 
     def count(self, text: str) -> int:
@@ -74,7 +78,7 @@ def frequent_pre_tokens(docs: DataFrame, path: str, table: int = TABLE, summary:
                     seen.update(pre_tokens(piece))
                 if len(seen) > 50 * summary:
                     seen = Counter(dict(seen.most_common(10 * summary)))
-        top = [(x, n) for x, n in seen.most_common(summary) if len(x) < 100]
+        top = [(x, n) for x, n in seen.most_common(summary) if len(x) < LONGEST]
         yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["piece", "n"])
 
     counts = docs.select("text").mapInArrow(run, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))

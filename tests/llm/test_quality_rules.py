@@ -38,8 +38,8 @@ def test_boilerplate_goes_and_depleted_documents_with_it(spark):
     rows += [(200 + i, body(500), None) for i in range(40)]                         # copies, left to deduplication
     rows += [(300 + i, body(900 + i), "a") for i in range(5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    for block in (Q.BLOCK_KEYS, 3):
-        kept = {r.doc_id: r.text for r in Q.keep_good(docs, block_keys=block).collect()}
+    for most in (Q.MOST_SHARED, 3):  # the frequent lines broadcast, and joined
+        kept = {r.doc_id: r.text for r in Q.keep_good(docs, most_shared=most).collect()}
         assert set(kept) == {r[0] for r in rows} - {100}
         assert kept[3] == body(3) and kept[101] == rows[31][1] and kept[205] == body(500)
 

@@ -36,6 +36,12 @@ def test_ends_and_reports_what_it_leaves(monkeypatch):
     assert unopened == 1 and len(every) > len(base)
 
 
+def test_data_that_inflate_to_themselves_end(monkeypatch):
+    monkeypatch.setattr(S, "_inflated", lambda data: (data, True))
+    packed = base64.b64encode(zlib.compress(PLAIN.encode())).decode()
+    assert spans(f"{packed} {PLAIN}") == [("assign", PLAIN)]
+
+
 def test_table(spark, odd_rows):
     rows = odd_rows + [(50, f"x {PLAIN}")]
     got = {r.doc_id: r for r in S.with_secrets(spark.createDataFrame([(*r, "clash") for r in rows], "doc_id long, text string, Spans string")).collect()}
