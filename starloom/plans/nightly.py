@@ -3,9 +3,11 @@ reload, and the ELT model run.
 
 Storage: every warehouse table lives under ``<root>/<table>/`` as committed
 version folders ``batch_id=<run stamp>`` (see :mod:`starloom.sources.landing`);
-the newest committed version is the table.  A step whose version for this
-run is already committed is skipped on restart, so a run that stops at any
-step resumes where it stopped, and the load log is written last.
+the newest committed version is the table.  The fact and the marts that depend
+on it alone are kept by rental month (:mod:`starloom.sources.parts`), and a run
+writes only the months it touched.  A step whose version for this run is already
+committed is skipped on restart, so a run that stops at any step resumes where it
+stopped, and the load log is written last.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.images import latest_per_key
@@ -34,14 +36,16 @@ from starloom.plans.tiers import tier_by_percentile
 from starloom.session import scratch_path
 from starloom.sources import watermarks as wm
 from starloom.sources.landing import committed_batches
+from starloom.sources.parts import PartedTable
 from starloom.sources.raw import RAW_KEYS, RawLayer
 
+MONTH = "rental_month"
 DIMENSIONS = ["dim_store", "dim_staff", "dim_customer", "dim_product"]
 # Marts keyed by rental date whose rows depend only on fact rows of that
 # date: a load refreshes only the months it touched.  ``agg_date_cumulative``
 # carries a year-to-date sum, so it refreshes whole touched years.  The other
-# marts carry current-state attributes (tier, geography) and are rebuilt.
-MONTHLY_MARTS = {"agg_product", "agg_store", "agg_staff", "agg_date_customer", "agg_category"}
+# marts carry current-state attributes (tier, geography, category) and are rebuilt.
+MONTHLY_MARTS = {"agg_product", "agg_store", "agg_staff", "agg_date_customer"}
 YEARLY_MARTS = {"agg_date_cumulative"}
 
 MART_BUILDERS: dict[str, Callable] = {
@@ -71,28 +75,33 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def months(self, table: str) -> PartedTable:
+        return PartedTable(self.spark, self.path(table), MONTH)
+
     def read(self, table: str) -> DataFrame | None:
         versions = committed_batches(self.spark, self.path(table))
-        return self.spark.read.parquet(versions[-1]) if versions else None
+        return self.spark.read.parquet(versions[-1]) if versions else self.months(table).read()
 
     def has_version(self, table: str, run_ts) -> bool:
-        return any(p.endswith(f"batch_id={_stamp(run_ts)}") for p in committed_batches(self.spark, self.path(table)))
+        whole = committed_batches(self.spark, self.path(table))
+        return any(p.endswith(f"batch_id={_stamp(run_ts)}") for p in whole) or _stamp(run_ts) in self.months(table).versions()
 
-    def write(self, table: str, df: DataFrame, run_ts, partition_by: str | None = None) -> DataFrame:
+    def write(self, table: str, df: DataFrame, run_ts, months: list[str | None] | None = None) -> DataFrame:
         """Write this run's version of a table (replacing a half-written
-        one) and return it read back, which also cuts the lineage."""
+        one) and return it read back, which also cuts the lineage.  Tables
+        with a rental month are kept by it; ``months`` are those to replace."""
+        if MONTH in df.columns:
+            self.months(table).replace(df, months, _stamp(run_ts))
+            return self.months(table).read()
         path = f"{self.path(table)}/batch_id={_stamp(run_ts)}"
-        w = df.write.mode("overwrite")
-        if partition_by:
-            w = w.partitionBy(partition_by)
-        w.parquet(path)
+        df.write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
-    def step(self, table: str, run_ts, build: Callable[[], DataFrame], partition_by: str | None = None) -> DataFrame:
+    def step(self, table: str, run_ts, build: Callable[[], DataFrame], months: list[str | None] | None = None) -> DataFrame:
         """Run a load step unless this run already committed its output."""
         if self.has_version(table, run_ts):
-            return self.spark.read.parquet(f"{self.path(table)}/batch_id={_stamp(run_ts)}")
-        return self.write(table, build(), run_ts, partition_by)
+            return self.read(table)
+        return self.write(table, build(), run_ts, months)
 
 
 class RawAsOf(RawLayer):
@@ -109,15 +118,22 @@ class RawAsOf(RawLayer):
         return df
 
 
-def touched_months(raw: RawLayer, since: dict) -> list[str]:
+def month_of(day: str) -> Column:
+    return F.date_format(day, "yyyy-MM").alias(MONTH)
+
+
+def in_months(months: list[str | None]) -> Column:
+    return F.col(MONTH).isin([m for m in months if m]) | (F.col(MONTH).isNull() & F.lit(None in months))
+
+
+def touched_months(raw: RawLayer, since: dict) -> list[str | None]:
     """Rental months whose fact rows a load may have changed: every month that
     any image of a reselected rental names, so that a restart after the fact
     was written still finds them.  Bounded by the number of months, so it is
     collected."""
     touched = reselected_rentals(raw, since)
-    months = raw.images("sales_rental").join(touched, "rental_id", "left_semi").select(
-        F.date_format("rental_date", "yyyy-MM").alias("rental_month"))
-    return sorted(r.rental_month for r in months.distinct().collect() if r.rental_month is not None)
+    months = raw.images("sales_rental").join(touched, "rental_id", "left_semi").select(month_of("rental_date"))
+    return [r.rental_month for r in months.distinct().orderBy(MONTH).collect()]
 
 
 def reselected_rentals(raw: RawLayer, since: dict) -> DataFrame:
@@ -137,8 +153,10 @@ def reselected_rentals(raw: RawLayer, since: dict) -> DataFrame:
             .distinct())
 
 
-def incremental_fact(prior: DataFrame | None, raw: RawLayer, since: dict, dims: dict[str, DataFrame]) -> DataFrame:
-    """Upsert the rentals touched by images landed since the watermarks.
+def incremental_fact(prior: DataFrame | None, raw: RawLayer, since: dict, dims: dict[str, DataFrame],
+                     months: list[str | None]) -> DataFrame:
+    """The fact's touched ``months`` with the rentals upserted that images
+    landed since the watermarks touch.
 
     Each reselected rental's row is recomputed from the current images.  Known
     rental ids keep their ``sale_key`` and dimension keys; new ones get keys
@@ -153,12 +171,13 @@ def incremental_fact(prior: DataFrame | None, raw: RawLayer, since: dict, dims:
     pays = latest_per_key(raw.images("sales_payment").join(near, "payment_id", "left_semi"), ["payment_id"]).join(
         touched, "rental_id", "left_semi")
     rows = facts.rental_fact(rentals, pays, raw.current("inv_inventory"), raw.current("inv_film")).withColumn(
-        "rental_month", F.date_format("rental_date", "yyyy-MM"))
+        MONTH, month_of("rental_date"))
     first = landed.groupBy("rental_id").agg(F.min(F.to_date("extracted_at")).alias("first_day"))
     start, fresh, kept = F.lit(1).cast("long"), rows, None
     if prior is not None:
-        existing = prior.select("rental_id", "sale_key", "customer_key", "product_key", "store_key", "staff_key")
-        kept = prior.join(touched, "rental_id", "left_anti").unionByName(
+        same = prior.filter(in_months(months))
+        existing = same.select("rental_id", "sale_key", "customer_key", "product_key", "store_key", "staff_key")
+        kept = same.join(touched, "rental_id", "left_anti").unionByName(
             rows.join(existing, "rental_id").select(*prior.columns))
         start = F.coalesce(prior.agg(F.max("sale_key")).scalar() + 1, start)
         fresh = rows.join(existing.select("rental_id"), "rental_id", "left_anti")
@@ -173,22 +192,16 @@ def incremental_fact(prior: DataFrame | None, raw: RawLayer, since: dict, dims:
     return fresh if kept is None else kept.unionByName(fresh.select(*prior.columns))
 
 
-def refresh_mart(prior: DataFrame | None, fact: DataFrame, ctx: dict, builder: Callable, name: str,
-                 months: list[str] | None) -> DataFrame:
+def load_mart(wh: Warehouse, name: str, fact: DataFrame, ctx: dict, months: list[str | None], run_ts) -> DataFrame:
     """Rebuild a mart, or only its touched months (years for year-to-date
-    marts): the fact is partitioned by rental month, so the rebuild scans
-    just those partitions."""
-    if prior is None or months is None or name not in MONTHLY_MARTS | YEARLY_MARTS:
-        return builder(fact, ctx)
+    marts): the fact is kept by rental month, so the rebuild scans just those."""
+    build = MART_BUILDERS[name]
+    if name not in MONTHLY_MARTS | YEARLY_MARTS:
+        return wh.step(name, run_ts, lambda: build(fact, ctx))
     if name in YEARLY_MARTS:
-        years = sorted({m[:4] for m in months})
-        part = F.substring(F.col("rental_month"), 1, 4).isin(*years) if years else F.lit(False)
-        keep = ~F.date_format(F.col("rental_date"), "yyyy").isin(*years) if years else F.lit(True)
-    else:
-        part = F.col("rental_month").isin(*months) if months else F.lit(False)
-        keep = ~F.date_format(F.col("rental_date"), "yyyy-MM").isin(*months) if months else F.lit(True)
-    fresh = builder(fact.filter(part), ctx)
-    return prior.filter(keep).unionByName(fresh.select(*prior.columns))
+        years = {m[:4] for m in months if m}
+        months = [f"{y}-{m:02}" for y in sorted(years) for m in range(1, 13)] + ([None] if None in months else [])
+    return wh.step(name, run_ts, lambda: build(fact.filter(in_months(months)), ctx).withColumn(MONTH, month_of("rental_date")), months)
 
 
 def nightly_load(spark: SparkSession, data_dir: str, root: str, run_ts, fail_after: str | None = None) -> DataFrame:
@@ -225,8 +238,8 @@ def nightly_load(spark: SparkSession, data_dir: str, root: str, run_ts, fail_aft
         stop(t)
     by_name = {"store": dims["dim_store"], "staff": dims["dim_staff"], "customer": dims["dim_customer"],
                "product": dims["dim_product"]}
-    prior_fact = wh.read("fact_sale") if not wh.has_version("fact_sale", run_ts) else None
-    fact = wh.step("fact_sale", run_ts, lambda: incremental_fact(prior_fact, raw, since, by_name), "rental_month")
+    months = touched_months(raw, since)
+    fact = wh.step("fact_sale", run_ts, lambda: incremental_fact(wh.read("fact_sale"), raw, since, by_name, months), months)
     stop("fact_sale")
     ctx = {
         "tiers": tiers,
@@ -235,9 +248,8 @@ def nightly_load(spark: SparkSession, data_dir: str, root: str, run_ts, fail_aft
             geography(raw.current("geo_address"), raw.current("geo_city"), raw.current("geo_country"))
             .drop("address2"), "address_id", "left"),
     }
-    months = touched_months(raw, since)
-    for name, builder in MART_BUILDERS.items():
-        wh.step(name, run_ts, lambda n=name, b=builder: refresh_mart(wh.read(n), fact, ctx, b, n, months))
+    for name in MART_BUILDERS:
+        load_mart(wh, name, fact, ctx, months, run_ts)
     stop("marts")
     calendar = wh.read("dim_date")
     card = quality_scorecard(
@@ -332,8 +344,9 @@ def load_fact_since(wh: Warehouse, data_dir: str, dims: dict[str, DataFrame], ru
     tables = ["sales_rental", "sales_payment", "inv_inventory", "inv_film"]
     log = wm.open_log(wh.spark, wh.path("load_log"), tables, run_ts)
     since = {r.table_name: r.last_run for r in log.collect()}
-    prior = wh.read("fact_sale") if not wh.has_version("fact_sale", run_ts) else None
-    fact = wh.step("fact_sale", run_ts, lambda: incremental_fact(prior, RawAsOf(wh.spark, data_dir, run_ts), since, dims), "rental_month")
+    raw = RawAsOf(wh.spark, data_dir, run_ts)
+    months = touched_months(raw, since)
+    fact = wh.step("fact_sale", run_ts, lambda: incremental_fact(wh.read("fact_sale"), raw, since, dims, months), months)
     wm.write_log(wm.advance(log, tables, run_ts), wh.path("load_log"), run_ts)
     return fact
 

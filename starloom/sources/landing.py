@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 CORRUPT = "_corrupt_record"
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -29,7 +29,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
     """Batch folders of a raw table whose write committed (``_SUCCESS``)."""
-    fs, root = _fs(spark, table_dir)
+    fs, root = file_system(spark, table_dir)
     if not fs.exists(root):
         return []
     out = []

@@ -1,23 +1,24 @@
 """The customer dimension maintained from the raw customer feed as a stream.
 
-Each micro-batch appends its images to an image log and recomputes the
-versions of the buckets its customers hash to, from all images of those
-buckets, so every image takes effect on its own landing date whatever batch
-brought it.  Existing versions keep their surrogate keys; new versions get
-keys ``1001 + bucket + buckets * slot``, unique without any global counter.
+The state holds the newest image per customer and landing date, all that a
+version can come from.  A micro-batch recomputes the versions of the buckets its
+customers fall into, so every image takes effect on its own landing date
+whatever batch brought it.  Existing versions keep their surrogate keys; new
+ones are numbered after the largest key so far.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.operators.scd import scd_versions, stage_daily
+from starloom.operators.positions import assign_surrogate_keys
+from starloom.operators.scd import LOAD_DATE, scd_versions, stage_daily
 from starloom.plans import dimensions as D
 from starloom.plans.star import geography
 from starloom.sources.raw import RawLayer
-from starloom.streaming.state import BucketedTable, ImageLog, bucket_of, touched_buckets
+from starloom.streaming.state import bucket_of, bucketed, buckets_in, version_of
 
 
 class CustomerDimensionSink:
@@ -25,37 +26,27 @@ class CustomerDimensionSink:
 
     def __init__(self, spark: SparkSession, sink: str, geo: DataFrame, buckets: int = 64):
         self.spark, self.sink, self.geo, self.buckets = spark, sink, geo, buckets
-        self.log = ImageLog(spark, f"{sink}/images")
-        self.dim = BucketedTable(spark, f"{sink}/dim")
+        self.images, self.dim = bucketed(spark, f"{sink}/images"), bucketed(spark, f"{sink}/dim")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        images = batch.withColumn("bucket", bucket_of("customer_id", self.buckets))
-        self.log.append(images, batch_id)
-        buckets = touched_buckets(images)
-        if not buckets:
-            return
-        all_images = self.log.read(buckets, batch_id)
-        staged = stage_daily(all_images, "customer_id").join(
-            self.geo.select("address_id", "address", "city_id", "city", "country"), "address_id", "left")
-        versions = scd_versions(staged.drop("bucket"), D.CUSTOMER).withColumn(
-            "bucket", bucket_of("customer_id", self.buckets))
-        prior = self.dim.read(buckets, before_batch=batch_id)
-        if prior is not None:
-            keys = prior.select("customer_id", "effective_date", "customer_key")
-            versions = versions.join(keys, ["customer_id", "effective_date"], "left")
-            slots = prior.groupBy("bucket").agg(
-                F.max(F.floor((F.col("customer_key") - 1001 - F.col("bucket")) / self.buckets)).alias("_slot0"))
-            versions = versions.join(slots, "bucket", "left")
+        version, own = version_of(batch_id), bucket_of("customer_id", self.buckets)
+        images = batch.withColumn("bucket", own)
+        buckets = buckets_in(images)
+        held = self.images.read(buckets, before=version)
+        images = images if held is None else held.unionByName(images)
+        self.images.replace(stage_daily(images, "customer_id").drop(LOAD_DATE), buckets, version)
+
+        staged = D.stage_customers(self.images.read(buckets).drop("bucket"), self.geo)
+        versions = scd_versions(staged, D.CUSTOMER)
+        whole = self.dim.read(before=version)
+        if whole is None:
+            versions = assign_surrogate_keys(versions, None, "customer_key", ["customer_id", "effective_date"])
         else:
-            versions = versions.withColumn("customer_key", F.lit(None).cast("long")).withColumn(
-                "_slot0", F.lit(None).cast("long"))
-        # New versions per bucket: the window covers one bucket's new versions.
-        w = Window.partitionBy("bucket", F.col("customer_key").isNull()).orderBy("customer_id", "effective_date")
-        slot = F.coalesce(F.col("_slot0"), F.lit(-1)) + F.row_number().over(w)
-        versions = versions.withColumn("customer_key", F.coalesce(
-            F.col("customer_key"), (F.lit(1001) + F.col("bucket") + F.lit(self.buckets) * slot).cast("long")))
-        out = D.finish_customer(versions, None).withColumn("bucket", bucket_of("customer_id", self.buckets))
-        self.dim.replace(out, buckets, batch_id)
+            keys = self.dim.read(buckets, before=version).select("customer_id", "effective_date", "customer_key")
+            new = versions.join(keys, ["customer_id", "effective_date"], "left_anti")
+            new = assign_surrogate_keys(new, whole, "customer_key", ["customer_id", "effective_date"])
+            versions = versions.join(keys, ["customer_id", "effective_date"]).unionByName(new)
+        self.dim.replace(D.finish_customer(versions, None).withColumn("bucket", own), buckets, version)
 
     def result(self) -> DataFrame:
         df = self.dim.read()

@@ -1,12 +1,12 @@
 """The rental fact maintained from rental and payment feeds as one stream.
 
 Both feeds are unioned into one streaming query (tagged by kind) so a single
-``foreachBatch`` handler owns the fact.  Images are logged bucketed by rental
-id (payments also by payment id, to find a payment's newest image without
-scanning the whole log); a batch recomputes the fact rows of every bucket it touches from all
-logged images of those buckets, so a payment landing before its rental, a
-return landing later, or a replayed batch all end in the same rows.  Copies
-and films are looked up at their current images.
+``foreachBatch`` handler owns the fact.  The state holds the newest image of
+each rental and payment, and the payments once more by the rental they pay for;
+superseded images are gone.  A batch renews the buckets of rentals that its
+rentals and payments belong to, or belonged to before a correction, so a payment
+landing before its rental, a return landing later, or a replayed batch all end
+in the same rows.  Copies and films are looked up at their current images.
 """
 
 from __future__ import annotations
@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from starloom.operators.images import latest_per_key
 from starloom.plans import facts
 from starloom.plans.facts import FACT_COLUMNS
+from starloom.sources.parts import PartedTable
 from starloom.sources.raw import RawLayer
-from starloom.streaming.state import BucketedTable, ImageLog, bucket_of, touched_buckets
+from starloom.streaming.state import bucket_of, bucketed, buckets_in, version_of
 
 RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update",
                   "extracted_at"]
@@ -32,50 +33,37 @@ class RentalFactSink:
     def __init__(self, spark: SparkSession, sink: str, copies: DataFrame, films: DataFrame, buckets: int = 64):
         self.spark, self.sink, self.buckets = spark, sink, buckets
         self.copies, self.films = copies, films
-        self.rentals = ImageLog(spark, f"{sink}/rentals")
-        self.payments = ImageLog(spark, f"{sink}/payments")
-        self.payments_by_id = ImageLog(spark, f"{sink}/payments_by_id")
-        self.fact = BucketedTable(spark, f"{sink}/fact")
+        self.rentals, self.payments, self.due, self.fact = (
+            bucketed(spark, f"{sink}/{name}") for name in ("rentals", "payments", "payments_by_rental", "fact"))
+
+    def _renew(self, table: PartedTable, images: DataFrame, key: str, version: str) -> tuple[DataFrame, list[int]]:
+        """Keep the newest image per key; returns what was held in the touched buckets before, and these."""
+        images = images.withColumn("bucket", bucket_of(key, self.buckets))
+        buckets = buckets_in(images)
+        held = table.read(buckets, before=version)
+        held = images.limit(0) if held is None else held
+        table.replace(latest_per_key(held.unionByName(images), [key]), buckets, version)
+        return held, buckets
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        version = version_of(batch_id)
         rentals = batch.filter(F.col("_kind") == "rental").select(*RENTAL_COLUMNS)
         pays = batch.filter(F.col("_kind") == "payment").select(*PAYMENT_COLUMNS)
-        self.rentals.append(rentals.withColumn("bucket", bucket_of("rental_id", self.buckets)), batch_id)
-        self.payments.append(pays.withColumn("bucket", bucket_of("rental_id", self.buckets)), batch_id)
-        self.payments_by_id.append(pays.withColumn("bucket", bucket_of("payment_id", self.buckets)), batch_id)
-        # Earlier images of this batch's payments may point at other rentals:
-        # those rentals' buckets are recomputed too.  The payment-id log is
-        # read only in the buckets of this batch's payment ids.
-        pay_buckets = touched_buckets(pays.select(bucket_of("payment_id", self.buckets).alias("bucket")))
-        by_id = self.payments_by_id.read(pay_buckets, batch_id)
-        moved = (by_id.join(pays.select("payment_id"), "payment_id", "left_semi")
-                 .select(bucket_of("rental_id", self.buckets).alias("bucket"))) if by_id is not None else None
-        touched = (rentals.select(bucket_of("rental_id", self.buckets).alias("bucket"))
-                   .unionByName(pays.select(bucket_of("rental_id", self.buckets).alias("bucket"))))
-        if moved is not None:
-            touched = touched.unionByName(moved)
-        buckets = touched_buckets(touched)
-        if not buckets:
-            return
-        rental_images = self.rentals.read(buckets, batch_id)
-        if rental_images is None:
-            return  # no rental landed yet in these buckets: no fact rows to change
-        cur_rentals = latest_per_key(rental_images.drop("bucket"), ["rental_id"])
-        # Payments that ever pointed into these buckets; their newest image may
-        # have moved elsewhere, so it is looked up in the payment-id log.
-        cur_pays = pays.limit(0)
-        pay_images = self.payments.read(buckets, batch_id)
-        if pay_images is not None:
-            candidates = pay_images.select("payment_id").distinct()
-            cand_buckets = touched_buckets(candidates.select(bucket_of("payment_id", self.buckets).alias("bucket")))
-            images = self.payments_by_id.read(cand_buckets, batch_id)
-            if images is not None:
-                images = images.join(candidates, "payment_id", "left_semi")
-                cur_pays = latest_per_key(images.drop("bucket"), ["payment_id"]).select(*PAYMENT_COLUMNS)
-                cur_pays = cur_pays.filter(bucket_of("rental_id", self.buckets).isin(buckets))
-        rows = facts.rental_fact(cur_rentals, cur_pays, self.copies, self.films)
-        out = rows.select(*FACT_COLUMNS).withColumn("bucket", bucket_of("rental_id", self.buckets))
-        self.fact.replace(out, buckets, batch_id)
+        _, rental_buckets = self._renew(self.rentals, rentals, "rental_id", version)
+        held, pay_buckets = self._renew(self.payments, pays, "payment_id", version)
+
+        changed = pays.select("payment_id").distinct()
+        by_rental = bucket_of("rental_id", self.buckets)
+        paid = [df.join(changed, "payment_id", "left_semi").filter("rental_id is not null").withColumn("bucket", by_rental)
+                for df in (held, self.payments.read(pay_buckets))]
+        due_buckets = sorted({*buckets_in(paid[0]), *buckets_in(paid[1])})
+        due = self.due.read(due_buckets, before=version)
+        due = paid[1] if due is None else due.join(changed, "payment_id", "left_anti").unionByName(paid[1])
+        self.due.replace(due, due_buckets, version)
+
+        buckets = sorted({*rental_buckets, *due_buckets})
+        rows = facts.rental_fact(self.rentals.read(buckets).drop("bucket"), self.due.read(buckets).drop("bucket"), self.copies, self.films)
+        self.fact.replace(rows.select(*FACT_COLUMNS, by_rental), buckets, version)
 
     def result(self) -> DataFrame | None:
         df = self.fact.read()

@@ -1,91 +1,32 @@
-"""Bucketed, versioned state for ``foreachBatch`` sinks.
+"""Bucketed state for ``foreachBatch`` sinks.
 
-A :class:`BucketedTable` stores rows under ``data/batch_id=<b>/bucket=<k>``
-and a small manifest (one row per bucket: which batch holds its current
-rows).  A micro-batch rewrites only the buckets its keys hash to, writes a
-new manifest version, and never overwrites a folder it reads from.  Because
-every write of batch ``b`` goes to folders named by ``b``, replaying a batch
-after a crash rewrites the same folders and ends in the same state.
-
-An :class:`ImageLog` keeps every landed image, bucketed the same way, so a
-touched bucket can be recomputed from all of its keys' images.
+State is kept by hash buckets of a key (:mod:`starloom.sources.parts`).  A
+micro-batch reads and rewrites only the buckets that its keys fall into, starts
+from the state before the batch, and writes under the batch's own name, so a
+batch replayed after a crash ends in the same state.  The number of buckets is
+a sizing choice: enough that one holds no more than a task can rewrite quickly.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.sources.landing import committed_batches
-
-MANIFEST_SCHEMA = "bucket int, batch_id long"
-
-
-def bucket_of(col: str | Column, buckets: int) -> Column:
-    c = F.col(col) if isinstance(col, str) else col
-    return F.pmod(F.xxhash64(c), F.lit(buckets)).cast("int")
-
-
-def _version_name(batch_id: int) -> str:
-    return f"batch_id={batch_id:012d}"
-
-
-class ImageLog:
-    """Append-only images, one folder per micro-batch, bucketed by key."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
-
-    def append(self, images: DataFrame, batch_id: int) -> None:
-        images.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/{_version_name(batch_id)}")
-
-    def read(self, buckets: list[int], upto_batch: int) -> DataFrame | None:
-        """Images of the given buckets up to a batch, or None if none landed."""
-        if not buckets or not committed_batches(self.spark, self.root):
-            return None
-        try:
-            df = self.spark.read.parquet(self.root)
-        except Exception as err:  # only empty batches so far: nothing to infer a schema from
-            if "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-        return df.filter(F.col("bucket").isin(buckets) & (F.col("batch_id") <= upto_batch)).drop("batch_id")
+from starloom.sources.parts import PartedTable
 
 
-class BucketedTable:
-    """A table whose buckets are replaced independently, per batch."""
+def bucket_of(col: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(col), F.lit(buckets)).cast("int").alias("bucket")
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
 
-    def manifest(self, before_batch: int | None = None) -> list[tuple[int, int]]:
-        versions = committed_batches(self.spark, f"{self.root}/manifest")
-        if before_batch is not None:
-            versions = [v for v in versions if int(v.rsplit("=", 1)[1]) < before_batch]
-        if not versions:
-            return []
-        # One row per bucket: bounded by the bucket count.
-        return [(r.bucket, r.batch_id) for r in self.spark.read.parquet(versions[-1]).collect()]
+def version_of(batch_id: int) -> str:
+    return f"{batch_id:012d}"
 
-    def read(self, buckets: list[int] | None = None, before_batch: int | None = None) -> DataFrame | None:
-        entries = [(b, v) for b, v in self.manifest(before_batch) if buckets is None or b in buckets]
-        if not entries:
-            return None
-        cond = reduce(lambda a, b: a | b, [(F.col("bucket") == b) & (F.col("batch_id") == v) for b, v in entries])
-        return self.spark.read.parquet(f"{self.root}/data").filter(cond).drop("batch_id")
 
-    def replace(self, rows: DataFrame, buckets: list[int], batch_id: int) -> None:
-        """Write the new rows of ``buckets`` for this batch, then the manifest."""
-        rows.write.mode("overwrite").partitionBy("bucket").parquet(f"{self.root}/data/{_version_name(batch_id)}")
-        prior = {b: v for b, v in self.manifest(batch_id)}
-        for b in buckets:
-            prior[b] = batch_id
-        man = self.spark.createDataFrame(sorted(prior.items()), MANIFEST_SCHEMA)
-        man.coalesce(1).write.mode("overwrite").parquet(f"{self.root}/manifest/{_version_name(batch_id)}")
+def bucketed(spark: SparkSession, root: str) -> PartedTable:
+    return PartedTable(spark, root, "bucket")
 
 
-def touched_buckets(df: DataFrame) -> list[int]:
-    """Distinct bucket numbers in a batch (bounded by the bucket count)."""
-    return sorted(r.bucket for r in df.select("bucket").distinct().collect() if r.bucket is not None)
+def buckets_in(df: DataFrame) -> list[int]:
+    """The values of ``bucket``, bounded by the number of buckets."""
+    return sorted(r.bucket for r in df.select("bucket").distinct().collect())

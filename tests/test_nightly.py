@@ -88,6 +88,21 @@ def test_changes_that_land_later_in_related_tables(spark, small_dir, tmp_path):
     assert _rows(wh.read("fact_sale"), FACT_COLUMNS) == _rows(one.read("fact_sale"), FACT_COLUMNS)
 
 
+def test_a_night_writes_only_the_months_it_touches(spark, small_dir, tmp_path):
+    paid = RawLayer(spark, small_dir).current("sales_payment").filter("rental_id is not null").orderBy("payment_id").first()
+    folder = _changed(spark, small_dir, tmp_path / "raw", {"sales_payment": (f"payment_id = {paid.payment_id}", {"amount": F.lit(77)})})
+    wh = nightly.Warehouse(spark, f"{tmp_path}/wh")
+    nightly.nightly_load(spark, folder, wh.root, dt.datetime(2026, 9, 1))
+    before = wh.read("fact_sale").filter(f"rental_id = {paid.rental_id}").first()
+    nightly.nightly_load(spark, folder, wh.root, FINAL)
+    after = wh.read("fact_sale").filter(f"rental_id = {paid.rental_id}").first()
+    assert after.amount == before.amount - paid.amount + 77 and after.sale_key == before.sale_key
+    for table in ("fact_sale", "agg_store"):
+        assert [p.name for p in (tmp_path / "wh" / table / "data" / "batch_id=2026-12-31T000000").glob("rental_month=*")] == [f"rental_month={after.rental_month}"]
+        assert wh.months(table).superseded() == []
+        assert [p.rsplit("/", 1)[1] for p in wh.months(table).superseded(keep=1)] == [f"rental_month={after.rental_month}"]
+
+
 def test_one_pass_over_many_landing_days_equals_a_run_per_day(spark, small_dir, tmp_path):
     raw = RawLayer(spark, small_dir)
     days = [r[0] for r in raw.images("sales_rental").select(F.to_date("extracted_at")).distinct().orderBy(F.col("to_date(extracted_at)")).limit(4).collect()]

@@ -115,3 +115,46 @@ def test_soft_delete_categories(spark):
     got = {r.category_id: (r.active, r.reason) for r in
            R.soft_delete_categories(cats, dishes, spark.createDataFrame([(1,), (2,)], "category_id long")).collect()}
     assert got == {1: (True, "category has an active dish"), 2: (False, None)}
+
+
+def _tables(spark):
+    """One evening, made up: a paid order, one in the kitchen, and one served but unpaid."""
+    money = "decimal(18,2)"
+    rows = {
+        "order": ([(10, 1, 7, 1, T, "completed"), (11, 2, None, 1, T, "cooking"), (12, 1, 7, 2, T, "served")], ORDER),
+        "order_line": ([(1, 10, 5, 2, _d(100), None, "done"), (2, 10, 6, 1, _d(70), None, "cancelled"),
+                        (3, 11, 6, 3, _d(70), "hot", "waiting"), (4, 12, 5, 1, _d(50), None, "done")], LINE),
+        "invoice": ([(100, 10, 2, T, _d(200), _d(10), "cash", "paid", _d(20), _d(180)),
+                     (101, 12, 2, T, _d(50), _d(0), "card", "unpaid", _d(0), _d(50))], f"{INVOICE}, discount {money}, net {money}"),
+        "dish": ([(5, "Soup"), (6, "Tea")], "dish_id long, name string"),
+        "recipe": ([(5, 1, _d(0.5))], f"dish_id long, ingredient_id long, quantity {money}"),
+        "ingredient": ([(1, "Salt", "kg", 1)], "ingredient_id long, name string, unit string, branch_id long"),
+        "receipt": ([(1, "approved"), (2, "draft")], "receipt_id long, status string"),
+        "receipt_line": ([(1, 1, _d(3)), (2, 1, _d(9))], f"receipt_id long, ingredient_id long, quantity {money}"),
+        "stocktake": ([(1, T, 1)], "stocktake_id long, taken_at timestamp_ntz, branch_id long"),
+        "stocktake_line": ([(1, 1, 1, _d(1.5))], f"line_id long, stocktake_id long, ingredient_id long, counted {money}"),
+        "guest": ([(7, "Ann", "555-01", None), (8, "Bo", None, "bo@example.com")], "guest_id long, name string, phone string, email string"),
+        "employee": ([(1, "Cy", "waiter"), (2, "Di", "cashier")], "employee_id long, name string, role string"),
+        "dining_table": ([(1, "A", "in_use"), (2, "B", "in_use"), (3, "C", "free")], "table_id long, label string, status string"),
+    }
+    return {name: spark.createDataFrame(*table) for name, table in rows.items()}
+
+
+def test_reports_of_one_evening(spark):
+    r, day = _tables(spark), T.date()
+    may = ("2024-05-01", "2024-05-31")
+
+    def got(df):
+        return sorted(map(tuple, df.collect()))
+
+    assert got(R.revenue_by_payment_method(r, *may)) == [(day, 1, 1, 200, 20, 180, 180, 0, 0, 0)]
+    assert got(R.best_selling_dishes(r, *may)) == [(1, 5, "Soup", 2, 200, 100, 1)]
+    assert got(R.ingredient_stock(r)) == [(1, "Salt", "kg", 1, 3, 1, 2)]
+    assert got(R.stocktake_variance(r)) == [(1, 1, 1, 1, Decimal("1.5"), 2, Decimal("-0.5"))]
+    assert got(R.search_guests(r, "555")) == [(7, "Ann", "555-01", None, 2, 180)]
+    assert got(R.search_guests(r, "BO@")) == [(8, "Bo", None, "bo@example.com", 0, 0)]
+    assert got(R.staff_performance(r, *may)) == [(1, "Cy", "waiter", 2, 0, 0, None), (2, "Di", "cashier", 1, 1, 180, 180)]
+    assert got(R.staff_performance(r, "2024-06-01", "2024-06-30"))[1] == (2, "Di", "cashier", 1, 0, 0, None)
+    assert got(R.invoice_details(r)) == [(100, 10, T, "A", "Ann", "Di", 200, 10, 180, "cash", "paid"), (101, 12, T, "A", "Ann", "Di", 50, 0, 50, "card", "unpaid")]
+    assert got(R.kitchen_queue(r)) == [(3, 11, "B", "Tea", 3, "hot", "waiting", T)]
+    assert got(R.table_status(r)) == [(1, "A", "in_use", 12, "served", "Ann", 1), (2, "B", "in_use", 11, "cooking", None, 1), (3, "C", "free", None, None, None, 0)]

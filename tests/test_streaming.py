@@ -109,3 +109,6 @@ def test_fact_sink_with_payments_first(spark, small_dir):
 
     want = sorted(tuple(r) for r in Star(raw).fact.select(*FACT_COLUMNS).collect())
     assert got == want
+    # Superseded images and payments without a rental are not kept.
+    assert sink.rentals.read().count() == raw.current("sales_rental").count()
+    assert sink.due.read().count() == raw.current("sales_payment").filter("rental_id is not null").count()
