@@ -8,7 +8,8 @@
    multinomial draw given the totals.
 4. A source's slots run through pseudorandom permutations of its blocks, one
    after the other: no block is taken twice before all were taken once.
-5. Slots and documents meet by block index.
+5. Slots and documents meet by block index, and each block's words go to the
+   shards of its slots.
 
 Draws are hashes of a seed, so reruns agree.  Null texts have no words and are
 never taken; null sources are one source, the last.  Repeated rows count each.
@@ -56,12 +57,17 @@ def times_mod(a: Column, b: Column, n: Column) -> Column:
     return ((a * high % n) * F.lit(1 << 20) % n + a * low) % n
 
 
+def shard_count(targets: DataFrame, shard_slots: int = SHARD_SLOTS) -> int:
+    """Number of output shards for all slots of ``targets``."""
+    return max(1, -(-(targets.agg(F.sum("n_slots")).first()[0] or 0) // shard_slots))
+
+
 def drawn_slots(targets: DataFrame, seed: int = 0, shard_slots: int = SHARD_SLOTS) -> DataFrame:
-    """One row per output slot: (source_no, block, shard).
+    """One row per output slot: (source_no, block, slot, shard).
 
     ``targets`` has source_no, n_blocks and n_slots.
     """
-    shards = F.greatest(F.lit(1), F.ceil(targets.agg(F.sum("n_slots")).scalar() / shard_slots))
+    shards = F.lit(shard_count(targets, shard_slots))
     runs = targets.filter("n_slots > 0").withColumn("run", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("n_slots") - 1) / shard_slots))))
     slots = runs.repartition("source_no", "run").withColumn(
         "slot", F.explode(F.sequence(F.col("run") * shard_slots, F.least(F.col("n_slots"), (F.col("run") + 1) * shard_slots) - 1)))
@@ -70,7 +76,7 @@ def drawn_slots(targets: DataFrame, seed: int = 0, shard_slots: int = SHARD_SLOT
     for later in range(1, MOST_REPEATS):
         factor = F.when(turn >= later, times_mod(factor, F.lit(PRIME) % n, n)).otherwise(factor)
     shift = F.pmod(F.xxhash64(F.lit(seed), "source_no", turn), n)
-    return slots.select("source_no", ((times_mod(factor, F.col("slot") % n, n) + shift) % n).alias("block"),
+    return slots.select("source_no", ((times_mod(factor, F.col("slot") % n, n) + shift) % n).alias("block"), "slot",
                         F.pmod(F.xxhash64("source_no", "slot", F.lit(seed)), shards).alias("shard"))
 
 
@@ -93,23 +99,46 @@ def _placed(rows: DataFrame, block_words: int, part_words: int) -> tuple[DataFra
     return placed.join(parts, ["source_no", "part"]).withColumn("begin", F.col("begin") + F.col("offset")).drop("offset", "part"), targets
 
 
-def planned_mix(rows: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, part_words: int = PART_WORDS) -> DataFrame:
-    """Rows (doc_id, source, size, tie) with source_size, target and ``runs``:
-    for each block a row reaches into, its words there and how often they are taken."""
+def planned_mix(rows: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS, part_words: int = PART_WORDS,
+                shard_slots: int = SHARD_SLOTS) -> tuple[DataFrame, int]:
+    """Rows (doc_id, source, size, tie) with source_size, target and ``runs``, and the number of shards.
+
+    A run is what a row has of one block: the word it starts ``at``, its number
+    of ``words``, and the ``slots`` (slot, shard) that take the block.
+    """
     placed, targets = _placed(rows, block_words, part_words)
     placed = settle(placed, "placed")  # rows of one place in a source are told apart by it below
-    times = drawn_slots(targets, seed).groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
+    slots = drawn_slots(targets, seed, shard_slots).groupBy("source_no", "block").agg(F.sort_array(F.collect_list(F.struct("slot", "shard"))).alias("slots"))
     first = F.floor(F.col("begin") / block_words)
     last = F.floor((F.col("begin") + F.col("size") - 1) / block_words)
     pieces = placed.filter("size > 0").select("source_no", "begin", "size", F.explode(F.sequence(first, last)).alias("block"))
-    words = F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block_words) - F.greatest("begin", F.col("block") * block_words)
+    start = F.greatest("begin", F.col("block") * block_words)
+    pieces = pieces.withColumn("at", start - F.col("begin")).withColumn("words", F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block_words) - start)
     # Slots come from a tiny table, so their size is easily taken for tiny too; they must not be broadcast.
-    met = pieces.withColumn("words", words).hint("merge").join(times, ["source_no", "block"], "left")
-    runs = met.groupBy("source_no", "begin").agg(F.sort_array(F.collect_list(F.struct("block", "words", F.coalesce("times", F.lit(0)).alias("times")))).alias("runs"))
+    met = pieces.hint("merge").join(slots, ["source_no", "block"], "left")
+    taken = F.coalesce("slots", F.array().cast(slots.schema["slots"].dataType)).alias("slots")
+    runs = met.groupBy("source_no", "begin").agg(F.sort_array(F.collect_list(F.struct("at", "words", taken))).alias("runs"))
     full = placed.filter("size > 0").join(runs, ["source_no", "begin"])
     columns = ["doc_id", "source", "size", "tie", "source_size", "target"]
     none = placed.filter("size = 0").select(*columns, F.array().cast(runs.schema["runs"].dataType).alias("runs"))
-    return full.select(*columns, "runs").union(none)
+    return full.select(*columns, "runs").union(none), shard_count(targets, shard_slots)
+
+
+def _stretches() -> Column:
+    """The longest stretches of a row's words that go to one shard together:
+    (shard, slot, begin, end), anew for each time that blocks are taken."""
+
+    def of_time(time: Column) -> Column:
+        slot = lambda i: F.get(F.get("runs", i).slots, time)
+        turns = F.filter("runs", lambda _, i: ~slot(i).shard.eqNullSafe(slot(i - 1).shard))
+        # An array of one, so that the turns are found once and not for each of them.
+        return F.flatten(F.transform(F.array(turns), lambda t: F.transform(t, lambda r, i: F.struct(
+            F.get(r.slots, time).shard.alias("shard"), F.get(r.slots, time).slot.alias("slot"),
+            r["at"].alias("begin"), F.coalesce(F.get(t, i + 1)["at"], F.col("size")).alias("end")))))
+
+    most = F.array_max(F.transform("runs", lambda r: F.size(r.slots)))
+    times = F.when(most > 0, F.sequence(F.lit(0), most - 1)).otherwise(F.array().cast("array<int>"))
+    return F.filter(F.flatten(F.transform(times, of_time)), lambda s: s.shard.isNotNull())
 
 
 def _sized(docs: DataFrame) -> DataFrame:
@@ -119,33 +148,35 @@ def _sized(docs: DataFrame) -> DataFrame:
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
     """Per document: its size, its source's size and target, and the words the mix takes of it."""
-    taken = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r.words * r.times)
-    return planned_mix(_sized(docs), **options).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    taken = F.aggregate("runs", F.lit(0).cast("long"), lambda n, r: n + r.words * F.size(r.slots))
+    return planned_mix(_sized(docs), **options)[0].select("doc_id", "size", "source_size", "target", taken.alias("taken"))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself, in the columns of ``docs``: one row for each time that
-    (parts of) a document are taken, with the words taken that time.
+    """The mix itself, in the columns of ``docs``: each partition is one output
+    shard, so a write gives each shard a file of its own.
 
-    Rows of one doc_id and text are one document.
+    A row holds neighbouring words of a document that go to a shard together;
+    whole documents stay whole.  Rows of one doc_id and text are one document.
     """
-    plan = planned_mix(_sized(docs).dropDuplicates(["doc_id", "tie"]), **options).filter(F.exists("runs", lambda r: r.times > 0))
-    plan = plan.select(F.col("doc_id").alias("_id"), F.col("tie").alias("_tie"), "runs")
+    plan, shards = planned_mix(_sized(docs).dropDuplicates(["doc_id", "tie"]), **options)
+    plan = plan.select(F.col("doc_id").alias("_id"), F.col("tie").alias("_tie"), F.col("size").alias("_size"), _stretches().alias("_stretches"))
     texts = docs.withColumn("_own", F.xxhash64("text")).hint("merge")
-    both = texts.join(plan, texts.doc_id.eqNullSafe(plan._id) & (F.col("_own") == F.col("_tie"))).drop("_id", "_tie")
+    both = texts.join(plan.filter(F.size("_stretches") > 0), texts.doc_id.eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_tie")))
     if docs.groupBy("doc_id").count().filter("count > 1").limit(1).count():
         both = both.dropDuplicates(["doc_id", "_own"])
-    both = both.withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), F.array_max(F.transform("runs", lambda r: r.times)))))
-    # Words with the white space around them, then those of the blocks taken this time.
+    whole = lambda s: s.end - s.begin == F.col("_size")
+    # Words with the white space around them, found once for all stretches of a text.
     words = F.regexp_extract_all("text", F.lit(r"([\x20\x09-\x0D]*[^\x20\x09-\x0D]+(?:[\x20\x09-\x0D]+$)?)"), F.lit(1))
-    ends = F.aggregate("runs", F.array(F.lit(0).cast("long")), lambda a, r: F.concat(a, F.array(F.element_at(a, -1) + r.words)))
-    both = both.withColumn("_words", words).withColumn("_ends", ends)
-    part = F.flatten(F.transform("runs", lambda r, i: F.when(r.times >= F.col("_time"), F.slice("_words", (F.get("_ends", i) + 1).cast("int"), r.words.cast("int"))).otherwise(F.array().cast("array<string>"))))
-    whole = F.forall("runs", lambda r: r.times >= F.col("_time"))
-    both = both.withColumn("text", F.when(whole, F.col("text")).otherwise(F.array_join(part, "")))
+    words = F.when(~F.forall("_stretches", whole), words)
+    parts = F.flatten(F.transform(F.array(words), lambda w: F.transform("_stretches", lambda s: F.struct(
+        s.shard.cast("int").alias("shard"), s.slot.alias("slot"), whole(s).alias("whole"),
+        F.when(whole(s), F.col("text")).otherwise(F.array_join(F.slice(w, (s.begin + 1).cast("int"), (s.end - s.begin).cast("int")), "")).alias("text")))))
+    both = both.select(*[f"`{c}`" for c in docs.columns if c != "text"], F.explode(parts).alias("_part")).withColumn("text", F.col("_part.text"))
     if "n_chars" in docs.columns:
-        both = both.withColumn("n_chars", F.when(whole, F.col("n_chars")).otherwise(F.char_length("text").cast(docs.schema["n_chars"].dataType)))
-    return both.select(*[f"`{c}`" for c in docs.columns])
+        both = both.withColumn("n_chars", F.when(F.col("_part.whole"), F.col("n_chars")).otherwise(F.char_length("text").cast(docs.schema["n_chars"].dataType)))
+    dealt = both.select(*[f"`{c}`" for c in docs.columns], F.col("_part.shard").alias("_shard"), F.xxhash64("source", "_part.slot").alias("_order"))
+    return dealt.repartitionById(shards, "_shard").sortWithinPartitions("_order", "doc_id").drop("_shard", "_order")
 
 
 def run_source_mix(spark: SparkSession, folder: str) -> DataFrame:

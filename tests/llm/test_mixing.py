@@ -68,6 +68,33 @@ def test_mix_holds_the_words_it_planned(spark):
     assert taken == +want and M.mixed(docs).columns == docs.columns
 
 
+def test_each_shard_holds_the_blocks_drawn_for_it(spark):
+    # Made-up documents of one block each, so that every row of the mix is one slot.
+    rows = [(i, f"s{i % 3}", " ".join(f"w{i}x{k}" for k in range(M.BLOCK_WORDS))) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    targets = spark.createDataFrame([(1, 300, 150), (2, 300, 300), (3, 300, 450)], "source_no int, n_blocks long, n_slots long")
+    want = Counter((r.shard, f"s{r.source_no - 1}") for r in M.drawn_slots(targets, shard_slots=100).collect())
+    got = M.mixed(docs, shard_slots=100).withColumn("shard", F.spark_partition_id()).collect()
+    assert Counter((r.shard, r.source) for r in got) == want and {s for s, _ in want} == set(range(9))
+    # Each source's counts spread as draws do: about its slots / 9 a shard, neither equal nor far off.
+    for source, slots in (("s0", 150), ("s1", 300), ("s2", 450)):
+        counts = [want[s, source] for s in range(9)]
+        assert len(set(counts)) > 1 and 1 < sum((n - slots / 9) ** 2 / (slots / 9) for n in counts) < 27
+
+
+def test_long_documents_are_cut_where_the_shard_changes(spark):
+    docs = spark.createDataFrame([(*r, 5) for r in documents()], "doc_id long, source string, text string, n_chars int")
+    whole = {(r.doc_id, r.text) for r in docs.collect()}
+    taken = Counter()
+    for r in M.mixed(docs, shard_slots=50).collect():
+        taken[r.doc_id] += len(r.text.split())
+        assert (r.doc_id, r.text) in whole or r.n_chars == len(r.text) and any(r.text in (t or "") for i, t in whole if i == r.doc_id)
+    want = Counter()
+    for r in M.words_taken(docs.dropDuplicates(["doc_id", "text"]), shard_slots=50).collect():
+        want[r.doc_id] += r.taken
+    assert taken == +want
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, source string, text string")
     assert M.words_taken(docs).count() == 0 and M.mixed(docs).count() == 0
