@@ -1,14 +1,17 @@
 """Quality rules on words and on lines that a host repeats on many pages.
 
 A line is known by its host and the hash of its words, letters A-Z lowered.
-A line in more than ``MOST_DOCS`` documents of one host is frequent.  It is
-boilerplate if the documents around it mostly consist of other, rarer lines;
-frequent lines of copied documents come in each other's company and are left
-to deduplication.  Boilerplate lines are removed, and a document that loses
-more than half of its words is rejected.
-
-The texts are read three times (count lines, look at their company, apply the
-rules) and never shuffled: only line hashes are, summed before they move.
+A line in more than ``MOST_DOCS`` different documents of one host is
+boilerplate.  Boilerplate lines are removed, and a document that loses more
+than half of its words is rejected.
+
+Copies count as one document, or a text copied often would be rejected with
+all its copies; which of them stays is left to deduplication.  Near copies are
+looked for among the documents that would be rejected if each counted.
+
+The texts are read three times (count lines, count them without copies, apply
+the rules).  Only line hashes are shuffled, summed before they move, and the
+texts among which copies are looked for.
 A set of frequent lines is broadcast up to a fixed number; a larger one meets
 the documents' line hashes in a salted join instead, with the same result.
 
@@ -25,12 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.llm.components import settle
+from starloom.llm.near_duplicates import near_duplicates
 from starloom.llm.text import SPACED, lines_of, lists, map_batches, mix, read_table, string_bytes, word_groups
 
 MIN_WORDS = 50
 MOST_REPEATED = 50  # per cent of words in repeated windows
 MOST_DOCS = 10
-OWN_SHARE = 0.5
 MOST_LOST = 0.5
 #: Most line hashes to broadcast; more are joined.
 MOST_SHARED = 2_000_000
@@ -98,17 +101,23 @@ def _marked_words() -> Column:
     return F.aggregate(F.zip_with("line_words", "line_marks", lambda n, m: F.when(m, n).otherwise(0)), F.lit(0).cast("long"), lambda a, n: a + n)
 
 
-def boilerplate_lines(docs: DataFrame, host: str = "source", most_docs: int = MOST_DOCS, own_share: float = OWN_SHARE,
+def boilerplate_lines(docs: DataFrame, host: str = "source", most_docs: int = MOST_DOCS, most_lost: float = MOST_LOST,
                       most_shared: int = MOST_SHARED) -> DataFrame:
-    """Keys of lines that many otherwise different documents of a host share."""
+    """Keys of lines in more than ``most_docs`` different documents of a host."""
     docs = docs.select("text", host)
     each = _with_lines(docs, host).select(F.explode(F.array_distinct("line_keys")).alias("key")).filter("key != 0")
     frequent = settle(each.groupBy("key").count().filter(F.col("count") > most_docs).select("key"), "frequent-lines")
     marked = _with_lines(docs, host, frequent, most_shared=most_shared).filter(F.exists("line_marks", lambda m: m))
     total = F.aggregate("line_words", F.lit(0).cast("long"), lambda a, n: a + n)
     keys = F.array_distinct(F.transform(F.filter(F.arrays_zip("line_keys", "line_marks"), lambda x: x.line_marks), lambda x: x.line_keys))
-    company = marked.select((1 - _marked_words() / total).alias("own"), F.explode(keys).alias("key"))
-    return settle(company.groupBy("key").agg(F.avg("own").alias("own")).filter(F.col("own") >= own_share).select("key"), "boilerplate")
+    # Only texts that would be rejected are kept here, to look for copies among them.
+    marked = settle(marked.select(F.xxhash64("text").alias("content"), F.when(_marked_words() > most_lost * total, F.col("text")).alias("text"), keys.alias("keys")), "marked")
+    found = marked.select("content", F.explode("keys").alias("key")).distinct()
+    depleted = marked.filter("text is not null").select(F.col("content").alias("doc_id"), "text").dropDuplicates(["doc_id"])
+    if not depleted.isEmpty():
+        copies = near_duplicates(settle(depleted, "depleted")).filter("not kept").select(F.col("doc_id").alias("content"), "component_id")
+        found = found.join(copies, "content", "left").select(F.coalesce("component_id", "content").alias("content"), "key").distinct()
+    return settle(found.groupBy("key").count().filter(F.col("count") > most_docs).select("key"), "boilerplate")
 
 
 _CODES = np.arange(256)
@@ -149,7 +158,7 @@ def _counts(batch: pa.RecordBatch) -> list[pa.Array]:
 
 def judged(docs: DataFrame, host: str = "source", most_lost: float = MOST_LOST, most_shared: int = MOST_SHARED, **limits) -> DataFrame:
     """``docs`` with word counts, ``line_marks`` (boilerplate lines), ``base_failed`` and ``kept``."""
-    lines = boilerplate_lines(docs, host, most_shared=most_shared, **limits)
+    lines = boilerplate_lines(docs, host, most_lost=most_lost, most_shared=most_shared, **limits)
     marked = _with_lines(docs, host, lines, counts=True, most_shared=most_shared)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     return marked.withColumn("base_failed", failed).withColumn("kept", ~failed & (_marked_words() <= most_lost * F.col("n_words")))

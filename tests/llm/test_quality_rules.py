@@ -44,6 +44,17 @@ def test_boilerplate_goes_and_depleted_documents_with_it(spark):
         assert kept[3] == body(3) and kept[101] == rows[31][1] and kept[205] == body(500)
 
 
+def test_pages_that_are_mostly_template_go_and_near_copies_stay(spark):
+    # Made-up pages: 60 per cent menu around different texts, and one text with a different word in each copy.
+    menu = "\n".join(f"Menu{k} " + " ".join(f"entry{k}x{j}" for j in range(7)) for k in range(18))
+    rows = [(i, menu + "\n" + body(i), "a") for i in range(40)]
+    rows += [(100 + i, menu + "\n" + body(100 + i, 30), "a") for i in range(3)]
+    rows += [(200 + i, body(500, 30).replace(f"w500x{i}y3", f"other{i}"), "a") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    kept = {r.doc_id: r.text for r in Q.keep_good(docs).collect()}
+    assert kept == {100 + i: body(100 + i, 30) for i in range(3)} | {i: t for i, t, _ in rows if i >= 200}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert Q.judged(docs).count() == 0 and Q.keep_good(docs).columns == docs.columns
