@@ -6,14 +6,18 @@ goes on a worklist and is scanned and unwrapped in turn until nothing new
 appears; layers seen before are skipped, so data that contain themselves end.
 A find is reported where its encoded form stands in the original text.
 
+Base64 wrapped over several lines is read as one run and also line by line; a
+run may begin behind other characters of its alphabet, as in a path.
+
 Data that inflate beyond ``MOST_INFLATED`` bytes are scanned up to there and
-counted in ``n_unopened``.  Null texts are empty.
+counted in ``n_unopened``, as are compressed data that end early.  Null texts
+are empty.
 """
 
 from __future__ import annotations
 
-import base64
 import binascii
+import codecs
 import hashlib
 import html
 import re
@@ -37,7 +41,12 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+|&(?:#[0-9]{1,7}|#[xX][0-9A-Fa-f]{1,6}|quot|apos|amp|lt|gt);")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Between lines of one base64 run; also a line break written as an escape.
+_WRAP = re.compile(r"\r?\n[ \t]*|(?:\\r)?\\n")
+_BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}+(?:(?:{_WRAP.pattern})[A-Za-z0-9+/_-]++)*+={{0,2}}")
+_LEAST = 16
+#: Characters of a run that tell whether it holds something readable.
+_HEAD = 64
 _PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 
 Span = tuple[int, int, int]  # start, kind, end
@@ -93,32 +102,91 @@ def _inflated(data: bytes) -> tuple[bytes, bool]:
     try:
         out = unpack.decompress(data, MOST_INFLATED)
     except zlib.error:
-        return b"", True
-    return out, not unpack.unconsumed_tail
+        return data, True  # not compressed after all
+    return out, unpack.eof
+
+
+def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """The lines of each base64 run; a line longer than the one before it starts another run."""
+    for m in _BASE64.finditer(text):
+        breaks = [x.span() for x in _WRAP.finditer(text, m.start(), m.end())]
+        lines = list(zip([m.start(), *(b for _, b in breaks)], [*(a for a, _ in breaks), m.end()]))
+        first = 0
+        for i in range(2, len(lines)):
+            if i - first > 1 and lines[i][1] - lines[i][0] > lines[i - 1][1] - lines[i - 1][0]:
+                yield lines[first:i]
+                first = i
+        yield lines[first:]
+
+
+def _bytes(run: str) -> bytes:
+    return binascii.a2b_base64(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
+
+
+def _readable(head: bytes, whole: bool) -> bool:
+    """Whether data are text as far as their first bytes show."""
+    try:
+        plain = codecs.getincrementaldecoder("utf-8")().decode(head, whole)
+    except UnicodeDecodeError:
+        return False
+    return bool(plain) and (plain.isprintable() or not re.search(r"[\x00-\x08\x0E-\x1F\x7F]", plain))
+
+
+def _packed(head: bytes) -> bool:
+    """Whether data are compressed as far as their first bytes show."""
+    try:
+        return head[:2] in _PACKED and zlib.decompressobj(47).decompress(head) is not None
+    except zlib.error:
+        return False
+
+
+def _start(run: str, lines: list[int]) -> int | None:
+    """Where in a run something readable or compressed begins: at its start,
+    at that of a line, or after a character that also separates words."""
+    for at in sorted({0, *lines, *(m.end() for m in re.finditer("[+/]", run))}):
+        if at and len(run) - at < _LEAST:
+            return None
+        head = _bytes(run[at: at + _HEAD])
+        if _packed(head) or _readable(head, len(run) - at <= _HEAD):
+            return at
+    return None
 
 
 def _decoded(text: str, place: Place) -> Iterator[tuple[str | None, Place]]:
     """Base64 runs that hold readable text, directly or compressed; None if some is left unopened."""
-    for m in _BASE64.finditer(text):
-        run = m[0].rstrip("=").translate({45: 43, 95: 47})
-        try:
-            data = base64.b64decode(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
-        except binascii.Error:
-            continue
-        where = place(m.start(), m.end())
-        fixed = lambda a, b, where=where: where
-        opened = set()
-        while data[:2] in _PACKED and (mark := _mark(data)) not in opened:
-            opened.add(mark)  # compressed data can inflate to themselves
-            data, whole = _inflated(data)
-            if not whole:
-                yield None, fixed
-        try:
-            plain = data.decode()
-        except UnicodeDecodeError:
-            continue
-        if plain and (plain.isprintable() or not re.search(r"[\x00-\x08\x0E-\x1F\x7F]", plain)):
-            yield plain, fixed
+    for run in _runs(text):
+        for lines in [run] * (len(run) > 1) + [[x] for x in run if x[1] - x[0] >= _LEAST]:
+            joined = "".join(text[a:b] for a, b in lines).rstrip("=").translate({45: 43, 95: 47})
+            begins = [0, *accumulate(b - a for a, b in lines)][:-1]
+            at = _start(joined, begins)
+            if at is None:
+                continue
+            data, opened = _bytes(joined[at:]), set()
+            line = bisect_right(begins, at) - 1
+            start = lines[line][0] + at - begins[line]
+            where = place(start, lines[-1][1])
+            fixed = lambda a, b, where=where: where
+            while _packed(data[:_HEAD]) and (mark := _mark(data)) not in opened:
+                opened.add(mark)  # compressed data can inflate to themselves
+                data, whole = _inflated(data)
+                if not whole:
+                    yield None, fixed
+            if not _readable(data[:_HEAD], len(data) <= _HEAD):
+                if opened:
+                    break
+                continue
+            plain = data.decode("utf-8", "surrogateescape")
+            if opened:
+                yield plain, fixed
+                break  # lines of compressed data hold nothing alone
+
+            def outer(a, b, plain=plain, lines=lines, begins=begins, at=at, start=start):
+                """The lines that hold a part of the text."""
+                first, end = (len(plain[:i].encode("utf-8", "surrogateescape")) for i in (a, b))
+                i, j = (bisect_right(begins, at + n) - 1 for n in (first * 8 // 6, (end * 8 - 1) // 6))
+                return place(max(start, lines[i][0]), lines[j][1])
+
+            yield plain, outer if len(lines) > 1 else fixed
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span], int]:

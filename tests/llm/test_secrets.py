@@ -1,6 +1,7 @@
 import base64
 import gzip
 import re
+import textwrap
 import zlib
 from urllib.parse import quote
 
@@ -29,6 +30,32 @@ def test_nested_layers_map_to_their_place():
     assert spans("a%20b " + "word " * 30 + "%%% 100% \\u12 &#99999999; %ff") == []
 
 
+def test_wrapped_base64_is_one_run():
+    noise = " ".join(quote(str(i * i)) for i in range(3000, 3060))
+    for width in (64, 76):
+        for pad in range(width):  # the credential at every place in its line
+            lines = textwrap.wrap(base64.b64encode(f"{'x ' * 30}{' ' * pad}{PLAIN} {noise}".encode()).decode(), width)
+            found = {t for k, t in spans("-----BEGIN DATA-----\n" + "\n".join(lines) + "\n-----END DATA-----")}
+            at = (60 + pad) * 4 // 3 // width, (60 + pad + len(PLAIN) - 1) * 4 // 3 // width
+            assert "\n".join(lines[at[0]: at[1] + 1]) in found
+        packed = base64.b64encode(gzip.compress(f"{noise} {PLAIN}".encode(), mtime=0)).decode()
+        for between in ("\n", "\r\n", "\n  ", "\\n"):
+            wrapped = between.join(textwrap.wrap(packed, width))
+            assert spans(f"key: {wrapped}") == [("assign", wrapped)] and S.find_secrets(wrapped)[2] == 0
+
+
+def test_base64_behind_other_characters_of_its_alphabet():
+    run = base64.b64encode(PLAIN.encode()).decode()
+    for before in ("/callback/", "/a/bc/def/", "id-", "my_key_", "/eJxx/abc/"):  # the last looks compressed at first
+        assert spans(f"see {before}{run} end") == [("assign", run)]
+
+
+def test_compressed_data_that_end_early_are_counted():
+    packed = zlib.compress(f"{PLAIN} {' '.join(map(str, range(500)))}".encode())
+    base, every, unopened = S.find_secrets(base64.b64encode(packed[: len(packed) // 2]).decode())
+    assert unopened == 1 and len(every) > len(base)
+
+
 def test_ends_and_reports_what_it_leaves(monkeypatch):
     monkeypatch.setattr(S, "MOST_INFLATED", 1000)
     packed = base64.b64encode(zlib.compress((PLAIN + " " * 5000).encode())).decode()
