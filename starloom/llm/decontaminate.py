@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.llm.text import ALNUM, map_batches, mix, read_table, string_bytes, word_groups
+from starloom.llm.text import ALNUM, map_batches, mix, read_table, set_aside, string_bytes, word_groups
 
 WINDOW = 10
 #: Bytes of benchmark text in one broadcast.
@@ -163,6 +163,7 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, drop_share: float = 0.5,
     words; from others the passages alone are cut.  ``n_chars``, if there, is
     set anew for texts that were cut.
     """
+    docs, columns = set_aside(docs, "text", "n_chars")
     marked = find_passages(docs, benchmark, window)
     covered = F.aggregate("hit_spans", F.lit(0).cast("long"), lambda n, s: n + s[1] - s[0])
     kept = marked.filter((F.size("hit_spans") == 0) | (covered <= drop_share * F.col("n_words")))
@@ -175,7 +176,7 @@ def cut_passages(docs: DataFrame, benchmark: DataFrame, drop_share: float = 0.5,
     kept = kept.withColumn("text", F.when(cut, F.concat_ws("", gaps)).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(cut, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return kept.select(*[f"`{c}`" for c in docs.columns])
+    return kept.select(*columns)
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.llm.components import settle
-from starloom.llm.text import read_table
+from starloom.llm.text import read_table, set_aside
 
 LEAST_CHARS = 40
 LEAST_DOCS = 5
@@ -70,6 +70,9 @@ def drop_bitmaps(docs: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, least_docs: int = LEAST_DOCS) -> DataFrame:
     """``docs`` with ``n_lines``, ``n_dropped`` and ``kept_text``."""
     bitmaps = drop_bitmaps(docs, least_docs).select(F.col("doc_id").alias("_id"), F.col("tie").alias("_tie"), F.col("bits").alias("_bits"))
+    added = {"n_lines", "n_dropped", "kept_text"}
+    names = [c for c in docs.columns if c.lower() not in added]
+    docs, columns = set_aside(docs.select(*[f"`{c}`" for c in names]), "doc_id", "text")
     keyed = docs.withColumn("_own", F.xxhash64("text")).hint("merge")
     both = keyed.join(bitmaps, keyed.doc_id.eqNullSafe(F.col("_id")) & (F.col("_own") == F.col("_tie")), "left")
     gone = lambda i: F.coalesce(F.getbit(F.get("_bits", F.floor(i / 64).cast("int")), i % 64), F.lit(0).cast("byte")) == 1
@@ -79,8 +82,7 @@ def without_repeated_lines(docs: DataFrame, least_docs: int = LEAST_DOCS) -> Dat
         "n_dropped": F.aggregate(F.coalesce("_bits", F.array().cast("array<bigint>")), F.lit(0).cast("long"), lambda n, b: n + F.bit_count(b)),
         "kept_text": F.when(F.col("_bits").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept),
     }
-    names = [f"`{c}`" for c in docs.columns if c.lower() not in out]
-    return both.select(*names, *[c.alias(n) for n, c in out.items()])
+    return both.select(*columns, *[c.alias(n) for n, c in out.items()])
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

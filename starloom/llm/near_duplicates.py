@@ -23,12 +23,12 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.llm.components import connected_components, settle
-from starloom.llm.text import SPACED, map_batches, mix, read_table, word_groups
+from starloom.llm.text import SPACED, map_batches, mix, read_table, set_aside, word_groups
 
 SIMILARITY = 80  # per cent
 SHINGLE = 5
@@ -252,8 +252,8 @@ def near_duplicates(docs: DataFrame, similarity: int = SIMILARITY, shingle: int
     classes = settle(classes.select(F.monotonically_increasing_id().alias("class_id"), "set_key", "first_id", "n_shingles", "s.*"), "classes")
 
     buckets = classes.select("class_id", "sketch", F.explode("bands").alias("key"))
-    buckets = buckets.withColumn("members", F.count(F.lit(1)).over(Window.partitionBy("key"))).filter("members > 1")
-    buckets = buckets.withColumn("blocks", F.ceil(F.col("members") / bucket_rows)).drop("members")
+    members = buckets.groupBy("key").agg(F.count("*").alias("members")).filter("members > 1")
+    buckets = buckets.join(members, "key").withColumn("blocks", F.ceil(F.col("members") / bucket_rows)).drop("members")
     most = most_odd_bits(similarity)
     likely = connected_components(_dealt(buckets, "blocks").mapInArrow(lambda b: _sketch_links(b, most), _LINK))
 
@@ -288,13 +288,15 @@ def _full_sets(batch: pa.RecordBatch, size: int) -> list[pa.Array]:
 
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, all columns kept."""
-    found = settle(near_duplicates(docs, **options).filter("kept").groupBy(F.col("doc_id").alias("kept_id")).count(), "kept")
+    found = near_duplicates(docs, **options).filter("kept").groupBy(F.col("doc_id").alias("kept_id")).agg(F.count("*").alias("often"))
+    found = settle(found, "kept")
+    docs, columns = set_aside(docs, "doc_id", "text")
     left = docs.hint("merge").join(found, docs.doc_id.eqNullSafe(found.kept_id))
-    single = left.filter("count = 1").select(docs["*"])
-    if found.filter("count > 1").isEmpty():
+    single = left.filter("often = 1").select(*columns)
+    if found.filter("often > 1").isEmpty():
         return single
     # Ids that repeat: rows of one id and text are one document.
-    return single.unionByName(left.filter("count > 1").select(docs["*"]).dropDuplicates(["doc_id", "text"]))
+    return single.unionByName(left.filter("often > 1").dropDuplicates(["doc_id", "text"]).select(*columns))
 
 
 def run_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,17 +1,19 @@
 """Quality rules on words and on lines that a host repeats on many pages.
 
 A line is known by its host and the hash of its words, letters A-Z lowered.
-A line in more than ``MOST_DOCS`` different documents of one host is
-boilerplate.  Boilerplate lines are removed, and a document that loses more
-than half of its words is rejected.
+A line in more than ``MOST_DOCS`` different texts of one host is boilerplate.
+Boilerplate lines are removed, and a document that loses more than half of its
+words is rejected, whatever share of it is left.
 
-Copies count as one document, or a text copied often would be rejected with
-all its copies; which of them stays is left to deduplication.  Near copies are
-looked for among the documents that would be rejected if each counted.
+Exact copies count as one text.  Near copies are different texts, so a large
+group of them is rejected like pages of one template.  Where deduplication
+follows, ``near_copies_once`` counts them once, too, and leaves it to choose
+which of them stays; they are looked for among the documents that would be
+rejected.
 
 The texts are read three times (count lines, count them without copies, apply
 the rules).  Only line hashes are shuffled, summed before they move, and the
-texts among which copies are looked for.
+texts among which near copies are looked for.
 A set of frequent lines is broadcast up to a fixed number; a larger one meets
 the documents' line hashes in a salted join instead, with the same result.
 
@@ -29,7 +31,7 @@ from pyspark.sql import types as T
 
 from starloom.llm.components import settle
 from starloom.llm.near_duplicates import near_duplicates
-from starloom.llm.text import SPACED, lines_of, lists, map_batches, mix, read_table, string_bytes, word_groups
+from starloom.llm.text import SPACED, lines_of, lists, map_batches, mix, read_table, set_aside, string_bytes, word_groups
 
 MIN_WORDS = 50
 MOST_REPEATED = 50  # per cent of words in repeated windows
@@ -102,19 +104,20 @@ def _marked_words() -> Column:
 
 
 def boilerplate_lines(docs: DataFrame, host: str = "source", most_docs: int = MOST_DOCS, most_lost: float = MOST_LOST,
-                      most_shared: int = MOST_SHARED) -> DataFrame:
-    """Keys of lines in more than ``most_docs`` different documents of a host."""
+                      most_shared: int = MOST_SHARED, near_copies_once: bool = False) -> DataFrame:
+    """Keys of lines in more than ``most_docs`` different texts of a host."""
     docs = docs.select("text", host)
     each = _with_lines(docs, host).select(F.explode(F.array_distinct("line_keys")).alias("key")).filter("key != 0")
     frequent = settle(each.groupBy("key").count().filter(F.col("count") > most_docs).select("key"), "frequent-lines")
     marked = _with_lines(docs, host, frequent, most_shared=most_shared).filter(F.exists("line_marks", lambda m: m))
     total = F.aggregate("line_words", F.lit(0).cast("long"), lambda a, n: a + n)
     keys = F.array_distinct(F.transform(F.filter(F.arrays_zip("line_keys", "line_marks"), lambda x: x.line_marks), lambda x: x.line_keys))
-    # Only texts that would be rejected are kept here, to look for copies among them.
-    marked = settle(marked.select(F.xxhash64("text").alias("content"), F.when(_marked_words() > most_lost * total, F.col("text")).alias("text"), keys.alias("keys")), "marked")
+    # Only texts that would be rejected are kept here, to look for near copies among them.
+    text = F.when(_marked_words() > most_lost * total, F.col("text")) if near_copies_once else F.lit(None).cast("string")
+    marked = settle(marked.select(F.xxhash64("text").alias("content"), text.alias("text"), keys.alias("keys")), "marked")
     found = marked.select("content", F.explode("keys").alias("key")).distinct()
     depleted = marked.filter("text is not null").select(F.col("content").alias("doc_id"), "text").dropDuplicates(["doc_id"])
-    if not depleted.isEmpty():
+    if near_copies_once and not depleted.isEmpty():
         copies = near_duplicates(settle(depleted, "depleted")).filter("not kept").select(F.col("doc_id").alias("content"), "component_id")
         found = found.join(copies, "content", "left").select(F.coalesce("component_id", "content").alias("content"), "key").distinct()
     return settle(found.groupBy("key").count().filter(F.col("count") > most_docs).select("key"), "boilerplate")
@@ -164,15 +167,16 @@ def judged(docs: DataFrame, host: str = "source", most_lost: float = MOST_LOST,
     return marked.withColumn("base_failed", failed).withColumn("kept", ~failed & (_marked_words() <= most_lost * F.col("n_words")))
 
 
-def keep_good(docs: DataFrame, **options) -> DataFrame:
+def keep_good(docs: DataFrame, host: str = "source", **options) -> DataFrame:
     """Documents that pass, without their boilerplate lines; ``n_chars``, if there, follows the text."""
-    good = judged(docs, **options).filter("kept")
+    docs, columns = set_aside(docs, "text", "n_chars", host.lower())
+    good = judged(docs, host, **options).filter("kept")
     cut = F.exists("line_marks", lambda m: m)
     lines = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.get("line_marks", i))
     good = good.withColumn("text", F.when(cut, F.array_join(lines, "\n")).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         good = good.withColumn("n_chars", F.when(cut, F.char_length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars")))
-    return good.select(*[f"`{c}`" for c in docs.columns])
+    return good.select(*columns)
 
 
 def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 #: Bytes of text worked on at once; a longer text is read in pieces cut between words.
@@ -166,5 +167,14 @@ def map_batches(df: DataFrame, added: StructType, make: Callable[[pa.RecordBatch
     return kept.mapInArrow(run, schema)
 
 
+def set_aside(df: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """``df`` with its columns ``used`` and one that holds all others, whose names
+    so can't clash with derived ones; and what brings back all columns of ``df``."""
+    own = [c.lower() in used for c in df.columns]
+    others = [F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(df.columns) if not own[i]]
+    packed = df.select(*[f"`{c}`" for c, kept in zip(df.columns, own) if kept], F.struct(F.lit(0).alias("none"), *others).alias("_aside"))
+    return packed, [F.col(f"`{c}`") if own[i] else F.col("_aside")[f"c{i}"].alias(c) for i, c in enumerate(df.columns)]
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

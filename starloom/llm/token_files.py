@@ -1,6 +1,7 @@
-"""Token files: a corpus as Huffman-coded ids, in order of doc_id, and back.
+"""Token files: a corpus as Huffman-coded ids, in order of doc_id or as stored, and back.
 
-Texts are sorted by id and tokenized once; ids are counted over the whole
+Texts are sorted by id, or keep the files and the order in which they are
+stored, as a mix of sources must.  They are tokenized once; ids are counted over the whole
 corpus; then every sorted part becomes one file under one code.  A file is
 
     magic, code table (zlib), then sections of whole documents:
@@ -52,10 +53,28 @@ def _token_type(size: int) -> type:
     return np.uint16 if size <= 1 << 16 else np.uint32
 
 
-def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int | None) -> DataFrame:
-    """(doc_id, ids) sorted by doc_id over all parts; ids as little-endian numbers."""
-    rows = docs.select("doc_id", "text").withColumn("tie", F.xxhash64("text"))
-    rows = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
+def part_number(file: str) -> int:
+    """Where Spark put ``file`` among the files of its write."""
+    found = re.search(r"part-(\d+)[^/]*$", file)
+    return int(found[1]) if found else 0
+
+
+def _by_id(docs: DataFrame) -> DataFrame:
+    rows = docs.select("doc_id", "text", F.lit(True).alias("ends")).withColumn("tie", F.xxhash64("text"))
+    return rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie").drop("tie")
+
+
+def _as_stored(docs: DataFrame) -> DataFrame:
+    """Rows in the files and the order they were read from; ``ends`` tells whether a row ends its document."""
+    files = 1 + max(map(part_number, docs.inputFiles()), default=0)
+    number = F.regexp_extract(F.input_file_name(), r"part-(\d+)[^/]*$", 1).try_cast("int")
+    ends = F.coalesce(F.char_length("text") >= F.col("n_chars"), F.lit(True)) if "n_chars" in docs.columns else F.lit(True)
+    rows = docs.select("doc_id", "text", ends.alias("ends"), F.coalesce(number, F.lit(0)).alias("file"), F.monotonically_increasing_id().alias("place"))
+    return rows.repartitionById(files, "file").sortWithinPartitions("place").drop("file", "place")
+
+
+def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int | None, as_stored: bool = False) -> DataFrame:
+    """(doc_id, ids) in their order over all parts; ids as little-endian numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = tokenizer.load(tokenizer_path)
@@ -63,9 +82,11 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int | None) -> DataF
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                ids = [np.append(bpe.encode(t or ""), end).astype(kind).tobytes() for t in part.column("text").to_pylist()]
+                texts = zip(part.column("text").to_pylist(), part.column("ends").to_pylist())
+                ids = [np.append(bpe.encode(t or ""), end if ends else []).astype(kind).tobytes() for t, ends in texts]
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 
+    rows = _as_stored(docs) if as_stored else _by_id(docs)
     return settle(rows.mapInArrow(run, T.StructType([rows.schema["doc_id"], T.StructField("ids", T.BinaryType())])), "token-ids", compression="zstd")
 
 
@@ -128,16 +149,20 @@ def read_file(source: BinaryIO) -> Iterator[tuple[int | None, np.ndarray]]:
 _MANIFEST = "part long, path string, n_docs long, n_tokens long"
 
 
-def write_corpus(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int | None = END_ID) -> DataFrame:
-    """Writes token files to ``folder``; returns their manifest (part, path, n_docs, n_tokens)."""
+def write_corpus(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int | None = END_ID, as_stored: bool = False) -> DataFrame:
+    """Writes token files to ``folder``; returns their manifest (part, path, n_docs, n_tokens).
+
+    With ``as_stored``, each stored file of ``docs`` becomes one token file with
+    its rows in their order.  A row whose text is shorter than its ``n_chars``
+    goes on in a later row, so no end id follows it.
+    """
     spark = docs.sparkSession
-    tokens, size = tokenized(docs, tokenizer_path, end_id), tokenizer.load(tokenizer_path).size
+    tokens, size = tokenized(docs, tokenizer_path, end_id, as_stored), tokenizer.load(tokenizer_path).size
     counts = np.zeros(size, np.int64)
     for row in tokens.mapInArrow(lambda b: _count_ids(b, size), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).collect():
         counts[row.id] = row.n
     shared = spark.sparkContext.broadcast(code_lengths(counts))
-    # Spark numbers the files of a write in the order of its partitions.
-    parts = sorted(tokens.inputFiles(), key=lambda f: f.rpartition("/")[2])
+    parts = sorted(tokens.inputFiles(), key=part_number)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         code = Code(shared.value)

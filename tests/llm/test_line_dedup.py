@@ -25,7 +25,7 @@ def test_matches_a_plain_reading(spark, odd_rows):
     rows = odd_rows + [(20 + i, f"own {i}\n  {LONG.upper() if i % 2 else LONG}\t\nÄÖ {'é' * 40} É\nend") for i in range(9)]
     rows += [(40, "\n".join(["x"] * 150 + [LONG, "y", LONG] + ["z"] * 90 + [LONG.lower()])), (40, LONG), (None, LONG), (None, LONG + "\n"), (60, "only four share this line, which is long enough\n")]
     rows += [(61 + i, "only four share this line, which is long enough") for i in range(3)] + [(70, f"ÄÖ {'é' * 40} é"), (71, LONG), (71, LONG)]
-    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, N_Lines int")
+    docs = spark.createDataFrame([(*r, 1, "kept") for r in rows], "doc_id long, text string, N_Lines int, _id string")
     got = L.without_repeated_lines(docs).select("doc_id", "n_lines", "n_dropped", "kept_text").collect()
     assert sorted(map(tuple, got), key=repr) == brute(rows)
     assert L.without_repeated_lines(docs.limit(0)).count() == 0

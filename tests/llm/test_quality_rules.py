@@ -44,15 +44,43 @@ def test_boilerplate_goes_and_depleted_documents_with_it(spark):
         assert kept[3] == body(3) and kept[101] == rows[31][1] and kept[205] == body(500)
 
 
-def test_pages_that_are_mostly_template_go_and_near_copies_stay(spark):
-    # Made-up pages: 60 per cent menu around different texts, and one text with a different word in each copy.
-    menu = "\n".join(f"Menu{k} " + " ".join(f"entry{k}x{j}" for j in range(7)) for k in range(18))
-    rows = [(i, menu + "\n" + body(i), "a") for i in range(40)]
-    rows += [(100 + i, menu + "\n" + body(100 + i, 30), "a") for i in range(3)]
-    rows += [(200 + i, body(500, 30).replace(f"w500x{i}y3", f"other{i}"), "a") for i in range(30)]
+def verdicts(rows, most_docs=10):
+    """``kept`` by reading every text: lines in more than ten different texts of a host go, and what loses most of its words."""
+    words = lambda line: tuple(re.findall(SPACE, re.sub("[A-Z]", lambda m: m[0].lower(), line)))
+    texts = Counter()
+    for host, text in {(h, t or "") for _, t, h in rows}:
+        texts.update({(host, words(x)) for x in text.split("\n") if words(x)})
+    lost = lambda text, host: sum(len(words(x)) for x in text.split("\n") if texts[host, words(x)] > most_docs)
+    return sorted(((i, not brute(t)[5] and 2 * lost(t or "", h) <= brute(t)[0]) for i, t, h in rows), key=repr)
+
+
+def template_pages(shares=(60, 83, 91, 98)):
+    """Made-up pages: 40 for each share of menu lines around a different text, and richer ones with the same menus."""
+    rows = []
+    for share in shares:
+        menu = "\n".join(f"Menu{share}x{k} " + " ".join(f"entry{k}x{j}" for j in range(7)) for k in range(share))
+        own = lambda i, n: "\n".join(" ".join(f"p{share}w{i}x{j}y{k}" for k in range(8)) for j in range(n))
+        rows += [(share * 100 + i, menu + "\n" + own(i, 100 - share), "a") for i in range(40)]
+        rows += [(share * 100 + 50 + i, menu + "\n" + own(50 + i, share + 5), "a") for i in range(3)]
+    return rows
+
+
+def test_template_pages_go_whatever_their_share(spark, odd_rows):
+    copies = [(200 + i, body(500, 30).replace(f"w500x{i}y3", f"other{i}"), "a") for i in range(30)]  # near copies of each other
+    rows = template_pages() + copies + [(300 + i, body(600), None) for i in range(20)] + [(i, t, "a") for i, t in odd_rows]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
-    kept = {r.doc_id: r.text for r in Q.keep_good(docs).collect()}
-    assert kept == {100 + i: body(100 + i, 30) for i in range(3)} | {i: t for i, t, _ in rows if i >= 200}
+    got = sorted(map(tuple, Q.judged(docs).select("doc_id", "kept").collect()), key=repr)
+    assert got == verdicts(rows)
+    assert [i for i, kept in got if kept] == [300 + i for i in range(20)] + [s * 100 + 50 + i for s in (60, 83, 91, 98) for i in range(3)]
+
+
+def test_near_copies_are_left_to_deduplication(spark):
+    rows = template_pages((60, 83))
+    rows += [(200 + i, body(500, 30).replace(f"w500x{i}y3", f"other{i}"), "a") for i in range(30)]
+    docs = spark.createDataFrame([(*r, "x", 5) for r in rows], "doc_id long, text string, source string, _host string, N_words int")
+    got = Q.keep_good(docs, near_copies_once=True).collect()
+    assert {r.doc_id for r in got} == {200 + i for i in range(30)} | {s * 100 + 50 + i for s in (60, 83) for i in range(3)}
+    assert all(r._host == "x" and r.N_words == 5 and "Menu" not in r.text for r in got)
 
 
 def test_empty_table(spark):
