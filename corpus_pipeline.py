@@ -4,10 +4,17 @@
     near duplicates    one document of each group of near copies stays
     decontamination    benchmark passages are cut; documents full of them go
     source mix         documents repeat or shrink until sources meet their weights
-    token files        the mix becomes Huffman-coded ids; one row per document
+    token files        the mix becomes Huffman-coded ids, file by file and in its
+                       order; one row per copy of a document, or part of one
 
 A stage reads everything its predecessor kept.  All but the last return the
-columns of ``documents`` (doc_id, text, lang, source, n_chars).
+columns of ``documents`` (doc_id, text, lang, source, n_chars) and any others
+that it has, whatever their names.
+
+Near copies count as one document when lines are counted, so that the second
+stage finds them and keeps one.  Null and empty texts fail the quality rules.
+Rows without an id are documents, too; rows of one id and text are one.  Rows
+without a source count as one source.  An empty table gives an empty corpus.
 """
 
 from __future__ import annotations
@@ -21,7 +28,7 @@ from starloom.session import scratch_path
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return quality_rules.keep_good(docs)
+    return quality_rules.keep_good(docs, near_copies_once=True)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return token_files.read_corpus(token_files.write_corpus(docs, tokenizer.default_path(), scratch_path(spark, "corpus")))
+    files = token_files.write_corpus(docs, tokenizer.default_path(), scratch_path(spark, "corpus"), as_stored=True)
+    return token_files.read_corpus(files)
 
 
 STAGES = [
