@@ -6,18 +6,21 @@ goes on a worklist and is scanned and unwrapped in turn until nothing new
 appears; layers seen before are skipped, so data that contain themselves end.
 A find is reported where its encoded form stands in the original text.
 
-Base64 wrapped over several lines is read as one run and also line by line; a
-run may begin behind other characters of its alphabet, as in a path.
-
-Data that inflate beyond ``MOST_INFLATED`` bytes are scanned up to there and
-counted in ``n_unopened``, as are compressed data that end early.  Null texts
-are empty.
+What credentials are written in is ASCII, so decoded bytes are read as they
+are, whatever stands around them; bytes of UTF-16 text are read without zeros.
+A base64 run can begin behind other characters of its alphabet, as in a path,
+so it is decoded from each of its first four characters.  Wrapped over several
+lines it is read as one run and also line by line.
+
+Compressed data are found anywhere in a layer, member after member, and
+inflated to their end in overlapping chunks.  Data that end early are scanned
+as far as they go and counted in ``n_unopened``.  Null texts are empty, and
+repeated rows are scanned each.
 """
 
 from __future__ import annotations
 
 import binascii
-import codecs
 import hashlib
 import html
 import re
@@ -33,7 +36,8 @@ from pyspark.sql import types as T
 
 from starloom.llm.text import map_batches, read_table
 
-MOST_INFLATED = 64 << 20
+#: Bytes inflated and scanned at once, what two chunks have in common, and characters read at once.
+CHUNK, OVERLAP, PIECE = 16 << 20, 1 << 16, 1 << 16
 
 KINDS = ("assign", "access", "hex")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -45,9 +49,10 @@ _ESCAPE = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-F
 _WRAP = re.compile(r"\r?\n[ \t]*|(?:\\r)?\\n")
 _BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}+(?:(?:{_WRAP.pattern})[A-Za-z0-9+/_-]++)*+={{0,2}}")
 _LEAST = 16
-#: Characters of a run that tell whether it holds something readable.
-_HEAD = 64
-_PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
+_PACKED = re.compile("\x1f\x8b\x08|x[\x01^\x9c\xda]")
+#: Decoded bytes without any of these hold neither a credential nor another layer.
+_HINT = re.compile(rb"[ -~\t\r\n]{12}|\x1f\x8b\x08|x[\x01^\x9c\xda]")
+_ZEROS = 12
 
 Span = tuple[int, int, int]  # start, kind, end
 Place = Callable[[int, int], tuple[int, int]]
@@ -62,13 +67,12 @@ def base_spans(text: str) -> Iterator[Span]:
 
 
 def _plain(escape: str) -> str:
-    if escape[0] == "%":
-        return bytes.fromhex(escape.replace("%", "")).decode("utf-8", "replace")
+    """What an escape stands for; bytes become the characters of their numbers."""
     if escape[0] == "&":
         return html.unescape(escape)
-    if escape[1] == "x":
-        return bytes.fromhex(escape.replace("\\x", "")).decode("utf-8", "replace")
-    return b"".join(bytes.fromhex(x) for x in escape.split("\\u")[1:]).decode("utf-16-be", "replace")
+    if escape[1] == "u":
+        return b"".join(bytes.fromhex(x) for x in escape.split("\\u")[1:]).decode("utf-16-be", "replace")
+    return bytes.fromhex(escape.replace("%", "").replace("\\x", "")).decode("latin-1")
 
 
 def _unescaped(text: str, place: Place) -> Iterator[tuple[str, Place]]:
@@ -96,14 +100,49 @@ def _mark(data: bytes) -> bytes:
     return hashlib.blake2b(data, digest_size=16).digest()
 
 
-def _inflated(data: bytes) -> tuple[bytes, bool]:
-    """What compressed data hold, up to the limit, and whether that was all."""
-    unpack = zlib.decompressobj(47)
+def _member(layer: str, start: int) -> Iterator[bytes | int | None]:
+    """Chunks of the compressed data at ``start``, then where they end; None if they end early."""
+    unpack, at = zlib.decompressobj(47), start
     try:
-        out = unpack.decompress(data, MOST_INFLATED)
-    except zlib.error:
-        return data, True  # not compressed after all
-    return out, unpack.eof
+        while at < len(layer) and not unpack.eof:
+            data, at = layer[at: at + PIECE].encode("latin-1"), at + PIECE
+            while data and not unpack.eof:
+                yield unpack.decompress(data, CHUNK)
+                data = unpack.unconsumed_tail
+    except (zlib.error, UnicodeEncodeError):
+        yield None
+        return
+    yield min(at, len(layer)) - len(unpack.unused_data) if unpack.eof else None
+
+
+def _member_end(layer: str, start: int) -> tuple[int | None, bool]:
+    """Where the compressed data at ``start`` end (None: too early), and whether they hold anything."""
+    end, found = None, False
+    for end in _member(layer, start):
+        found = found or bool(end) and isinstance(end, bytes)
+    return end, found
+
+
+def _inflated(layer: str, place: Place) -> Iterator[tuple[str | None, Place]]:
+    """What compressed data anywhere in a layer hold, in chunks; None if they end early."""
+    at = 0
+    while m := _PACKED.search(layer, at):
+        at = m.start() + 1
+        end, found = _member_end(layer, m.start())
+        if not found:
+            continue
+        where = place(m.start(), end or len(layer))
+        fixed, held = lambda a, b, where=where: where, b""
+        for part in _member(layer, m.start()):
+            if isinstance(part, bytes):
+                held += part
+            if len(held) >= CHUNK or not isinstance(part, bytes):
+                yield held.decode("latin-1"), fixed
+                held = held[-OVERLAP:]
+        if end is None:
+            yield None, fixed
+        else:
+            at = end
 
 
 def _runs(text: str) -> Iterator[list[tuple[int, int]]]:
@@ -123,70 +162,34 @@ def _bytes(run: str) -> bytes:
     return binascii.a2b_base64(run[: len(run) - (len(run) % 4 == 1)] + "=" * (-len(run) % 4 % 3))
 
 
-def _readable(head: bytes, whole: bool) -> bool:
-    """Whether data are text as far as their first bytes show."""
-    try:
-        plain = codecs.getincrementaldecoder("utf-8")().decode(head, whole)
-    except UnicodeDecodeError:
-        return False
-    return bool(plain) and (plain.isprintable() or not re.search(r"[\x00-\x08\x0E-\x1F\x7F]", plain))
-
-
-def _packed(head: bytes) -> bool:
-    """Whether data are compressed as far as their first bytes show."""
-    try:
-        return head[:2] in _PACKED and zlib.decompressobj(47).decompress(head) is not None
-    except zlib.error:
-        return False
-
-
-def _start(run: str, lines: list[int]) -> int | None:
-    """Where in a run something readable or compressed begins: at its start,
-    at that of a line, or after a character that also separates words."""
-    for at in sorted({0, *lines, *(m.end() for m in re.finditer("[+/]", run))}):
-        if at and len(run) - at < _LEAST:
-            return None
-        head = _bytes(run[at: at + _HEAD])
-        if _packed(head) or _readable(head, len(run) - at <= _HEAD):
-            return at
-    return None
-
-
-def _decoded(text: str, place: Place) -> Iterator[tuple[str | None, Place]]:
-    """Base64 runs that hold readable text, directly or compressed; None if some is left unopened."""
+def _decoded(text: str, place: Place) -> Iterator[tuple[str, Place]]:
+    """What base64 runs hold, from each place at which one can begin."""
     for run in _runs(text):
+        packed = False
         for lines in [run] * (len(run) > 1) + [[x] for x in run if x[1] - x[0] >= _LEAST]:
+            if packed:
+                break  # lines of compressed data hold nothing alone
             joined = "".join(text[a:b] for a, b in lines).rstrip("=").translate({45: 43, 95: 47})
             begins = [0, *accumulate(b - a for a, b in lines)][:-1]
-            at = _start(joined, begins)
-            if at is None:
-                continue
-            data, opened = _bytes(joined[at:]), set()
-            line = bisect_right(begins, at) - 1
-            start = lines[line][0] + at - begins[line]
-            where = place(start, lines[-1][1])
-            fixed = lambda a, b, where=where: where
-            while _packed(data[:_HEAD]) and (mark := _mark(data)) not in opened:
-                opened.add(mark)  # compressed data can inflate to themselves
-                data, whole = _inflated(data)
-                if not whole:
-                    yield None, fixed
-            if not _readable(data[:_HEAD], len(data) <= _HEAD):
-                if opened:
-                    break
-                continue
-            plain = data.decode("utf-8", "surrogateescape")
-            if opened:
-                yield plain, fixed
-                break  # lines of compressed data hold nothing alone
+            for shift in range(4):
+                data = _bytes(joined[shift:])
+                if data.count(0) >= _ZEROS:
+                    whole = place(lines[0][0], lines[-1][1])
+                    yield data.replace(b"\0", b"").decode("latin-1"), lambda a, b, whole=whole: whole
+                if not _HINT.search(data):
+                    continue
+                plain = data.decode("latin-1")
+                packed = packed or len(lines) > 1 and any(_member_end(plain, m.start())[0] for m in _PACKED.finditer(plain))
 
-            def outer(a, b, plain=plain, lines=lines, begins=begins, at=at, start=start):
-                """The lines that hold a part of the text."""
-                first, end = (len(plain[:i].encode("utf-8", "surrogateescape")) for i in (a, b))
-                i, j = (bisect_right(begins, at + n) - 1 for n in (first * 8 // 6, (end * 8 - 1) // 6))
-                return place(max(start, lines[i][0]), lines[j][1])
+                def outer(a, b, lines=lines, begins=begins, shift=shift, n=len(joined)):
+                    """The groups of four characters that hold a part; of a wrapped run, its lines."""
+                    first, last = shift + a // 3 * 4, shift - (-b // 3) * 4
+                    if len(lines) == 1:
+                        return place(lines[0][0] + first, min(lines[0][0] + last, lines[0][1]))
+                    i, j = (bisect_right(begins, x) - 1 for x in (first, min(last, n) - 1))
+                    return place(lines[i][0], lines[j][1])
 
-            yield plain, outer if len(lines) > 1 else fixed
+                yield plain, outer
 
 
 def find_secrets(text: str) -> tuple[list[Span], list[Span], int]:
@@ -196,7 +199,7 @@ def find_secrets(text: str) -> tuple[list[Span], list[Span], int]:
     seen, work = set(), [(text, lambda a, b: (a, b))]
     while work:
         layer, place = work.pop()
-        for unwrap in (_unescaped, _decoded):
+        for unwrap in (_unescaped, _decoded, _inflated):
             for inner, where in unwrap(layer, place):
                 if inner is None:
                     unopened += 1

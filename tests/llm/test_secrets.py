@@ -1,5 +1,6 @@
 import base64
 import gzip
+import random
 import re
 import textwrap
 import zlib
@@ -56,17 +57,47 @@ def test_compressed_data_that_end_early_are_counted():
     assert unopened == 1 and len(every) > len(base)
 
 
-def test_ends_and_reports_what_it_leaves(monkeypatch):
-    monkeypatch.setattr(S, "MOST_INFLATED", 1000)
-    packed = base64.b64encode(zlib.compress((PLAIN + " " * 5000).encode())).decode()
-    base, every, unopened = S.find_secrets(packed)
-    assert unopened == 1 and len(every) > len(base)
+def test_inflates_to_the_end(monkeypatch):
+    monkeypatch.setattr(S, "CHUNK", 1000)
+    monkeypatch.setattr(S, "OVERLAP", 100)
+    for before in range(900, 1100, 7):  # the credential at every place of a chunk
+        packed = base64.b64encode(zlib.compress((" " * before + PLAIN + " " * 5000).encode())).decode()
+        assert spans(packed) == [("assign", packed)] and S.find_secrets(packed)[2] == 0
 
 
 def test_data_that_inflate_to_themselves_end(monkeypatch):
-    monkeypatch.setattr(S, "_inflated", lambda data: (data, True))
-    packed = base64.b64encode(zlib.compress(PLAIN.encode())).decode()
-    assert spans(f"{packed} {PLAIN}") == [("assign", PLAIN)]
+    monkeypatch.setattr(S, "_inflated", lambda layer, place: [(layer.swapcase(), place)])
+    assert spans(PLAIN) == [("assign", PLAIN)]
+
+
+def test_what_stands_around_a_credential_does_not_matter():
+    encoded = lambda data: base64.b64encode(data).decode()
+    plain, more = PLAIN.encode(), " ".join(map(str, range(300))).encode()
+    members = gzip.compress(more, mtime=0) + gzip.compress(plain, mtime=0)
+    data = [b"\x01\x02\xe9" * 30 + plain, "é".encode("latin-1") * 70 + plain, PLAIN.encode("utf-16"), PLAIN.encode("utf-16-be"), members, b"\xff\x00" + members]
+    for raw in data:
+        assert [k for k, _ in spans(f"see {encoded(raw)} end")] == ["assign"], raw[:20]
+    for packed in (gzip.compress(plain, mtime=0), zlib.compress(plain), members):
+        for written in (quote(packed, safe=""), "".join(f"\\x{b:02x}" for b in packed), "".join(f"%{b:02X}" for b in packed)):
+            assert "assign" in [k for k, _ in spans(f"see {written} end")]
+
+
+def test_random_nested_encodings():
+    draw = random.Random(4)
+    layers = [
+        lambda d: base64.b64encode(d), lambda d: base64.urlsafe_b64encode(d).rstrip(b"="), lambda d: b"/path/" + base64.b64encode(d),
+        lambda d: base64.b64encode(gzip.compress(d, mtime=0)), lambda d: base64.b64encode(draw.randbytes(draw.randrange(90)) + zlib.compress(d)),
+        lambda d: quote(d, safe="").encode(), lambda d: b"".join(b"%%%02x" % b for b in d), lambda d: b"".join(b"\\u%04x" % b for b in d),
+        lambda d: b"".join(b"&#%d;" % b for b in d), lambda d: "\n".join(textwrap.wrap(base64.b64encode(d).decode(), 76)).encode(),
+        lambda d: base64.b64encode(d.decode("latin-1").encode("utf-16")), lambda d: quote(zlib.compress(d), safe="").encode(),
+    ]
+    for _ in range(300):
+        chosen, data = [draw.randrange(len(layers)) for _ in range(draw.randrange(1, 4))], f"{'é ' * draw.randrange(40)}{PLAIN} end".encode()
+        for i in chosen:
+            data = layers[i](data)
+        text = f"ünï {data.decode()} end"
+        found = [(a, b) for a, k, b in S.find_secrets(text)[1] if k == 0]
+        assert found and all(4 <= a < b <= len(text) - 4 for a, b in found), chosen
 
 
 def test_table(spark, odd_rows):
