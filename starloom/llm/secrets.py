@@ -52,7 +52,8 @@ _LEAST = 16
 _PACKED = re.compile("\x1f\x8b\x08|x[\x01^\x9c\xda]")
 #: Decoded bytes without any of these hold neither a credential nor another layer.
 _HINT = re.compile(rb"[ -~\t\r\n]{12}|\x1f\x8b\x08|x[\x01^\x9c\xda]")
-_ZEROS = 12
+#: The shortest credential, and so the fewest zeros in one written as UTF-16.
+_SHORTEST = 12
 
 Span = tuple[int, int, int]  # start, kind, end
 Place = Callable[[int, int], tuple[int, int]]
@@ -116,11 +117,11 @@ def _member(layer: str, start: int) -> Iterator[bytes | int | None]:
 
 
 def _member_end(layer: str, start: int) -> tuple[int | None, bool]:
-    """Where the compressed data at ``start`` end (None: too early), and whether they hold anything."""
-    end, found = None, False
+    """Where the compressed data at ``start`` end (None: too early), and whether they hold enough for a credential."""
+    end, size = None, 0
     for end in _member(layer, start):
-        found = found or bool(end) and isinstance(end, bytes)
-    return end, found
+        size += len(end) if isinstance(end, bytes) else 0
+    return end, size >= _SHORTEST
 
 
 def _inflated(layer: str, place: Place) -> Iterator[tuple[str | None, Place]]:
@@ -173,7 +174,7 @@ def _decoded(text: str, place: Place) -> Iterator[tuple[str, Place]]:
             begins = [0, *accumulate(b - a for a, b in lines)][:-1]
             for shift in range(4):
                 data = _bytes(joined[shift:])
-                if data.count(0) >= _ZEROS:
+                if data.count(0) >= _SHORTEST:
                     whole = place(lines[0][0], lines[-1][1])
                     yield data.replace(b"\0", b"").decode("latin-1"), lambda a, b, whole=whole: whole
                 if not _HINT.search(data):
