@@ -58,11 +58,16 @@ def full_name(first: str = "first_name", last: str = "last_name") -> Column:
     return F.concat(F.col(first), F.lit(" "), F.col(last))
 
 
+def wall_time(moment) -> Column:
+    """A moment as the clock showed it, the same in every session's time zone."""
+    return F.lit(str(moment)).cast("timestamp_ntz")
+
+
 def in_days(column: str, first, last) -> Column:
     """``column`` falls on the days from ``first`` to ``last`` (both included):
     a half-open range on the bare column, which scans can prune by."""
-    start, end = (dt.datetime.combine(dt.date.fromisoformat(str(d)), dt.time()) for d in (first, last))
-    return (F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end + dt.timedelta(days=1)))
+    after = dt.date.fromisoformat(str(last)) + dt.timedelta(days=1)
+    return (F.col(column) >= wall_time(first)) & (F.col(column) < wall_time(after))
 
 
 def in_years(column: str, years) -> Column:

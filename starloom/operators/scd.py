@@ -185,10 +185,13 @@ def scd_integrity(dim: DataFrame, images: DataFrame, key: str, tracked: Sequence
     intervals; keys whose tracked values took several values have several
     versions.  Returns ``(check, observed, expected, passed)`` rows."""
     per_key = dim.groupBy(key).agg(F.count_if(F.col("is_current")).alias("cur"), F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(key).orderBy("effective_date")
-    nxt = F.lead("effective_date").over(w)
-    ordered = dim.select(key, "effective_date", "expiry_date", nxt.alias("_next"))
-    overlap = F.col("_next").isNotNull() & (F.col("expiry_date").isNull() | (F.col("expiry_date") > F.col("_next")))
+    # A version overlaps another if one that started before it ends after its start, or one after it starts before its end.
+    end = F.coalesce("expiry_date", F.to_date(F.lit("9999-12-31")))
+    w = Window.partitionBy(key).orderBy("effective_date", "_end")
+    ordered = dim.select(key, "effective_date", end.alias("_end")).filter("effective_date < _end").select(
+        "effective_date", "_end", F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.min("effective_date").over(w.rowsBetween(1, Window.unboundedFollowing)).alias("_after"))
+    overlap = F.coalesce(F.col("_before") > F.col("effective_date"), F.lit(False)) | F.coalesce(F.col("_after") < F.col("_end"), F.lit(False))
     tracked_values = images.select(key, *tracked).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("vals"))
     multi = tracked_values.filter(F.col("vals") > 1).join(per_key, key, "left").filter(
         F.coalesce(F.col("n"), F.lit(0)) < 2)

@@ -12,13 +12,12 @@ stocktake, stocktake_line, order, order_line, invoice.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import MONEY, money, round_money
+from starloom.functions.columns import MONEY, in_days, money, round_money
 from starloom.operators.positions import dense_keys
 
 Tables = Mapping[str, DataFrame]
@@ -27,12 +26,6 @@ OPEN_ORDER = ["processing", "cooking"]
 LIVE_INVOICE = ["unpaid", "paid"]
 
 
-def _period(c: str, start, end) -> Column:
-    lo = dt.datetime.combine(dt.date.fromisoformat(str(start)), dt.time())
-    hi = dt.datetime.combine(dt.date.fromisoformat(str(end)) + dt.timedelta(days=1), dt.time())
-    return (F.col(c) >= F.lit(lo)) & (F.col(c) < F.lit(hi))
-
-
 def line_totals(lines: DataFrame) -> DataFrame:
     """Σ quantity × price of uncancelled lines per order."""
     live = lines.filter(F.col("status") != "cancelled")
@@ -200,7 +193,7 @@ def _paid(r: Tables) -> DataFrame:
 
 
 def revenue_by_payment_method(r: Tables, start, end) -> DataFrame:
-    inv = _paid(r).filter(_period("issued_at", start, end))
+    inv = _paid(r).filter(in_days("issued_at", start, end))
     net = F.col("net")
 
     def by(*methods):
@@ -214,7 +207,7 @@ def revenue_by_payment_method(r: Tables, start, end) -> DataFrame:
 
 
 def best_selling_dishes(r: Tables, start, end, k: int = 10) -> DataFrame:
-    paid_orders = _paid(r).filter(_period("issued_at", start, end)).select("order_id").distinct()
+    paid_orders = _paid(r).filter(in_days("issued_at", start, end)).select("order_id").distinct()
     lines = r["order_line"].filter(F.col("status") != "cancelled").join(paid_orders, "order_id", "left_semi")
     per = lines.groupBy("dish_id").agg(
         F.sum("quantity").cast("long").alias("quantity"), money(F.sum(F.col("quantity") * F.col("price")))
@@ -269,7 +262,7 @@ def search_guests(r: Tables, keyword: str) -> DataFrame:
 
 def staff_performance(r: Tables, start, end) -> DataFrame:
     served = r["order"].groupBy("employee_id").agg(F.count(F.lit(1)).alias("orders_served"))
-    inv = _paid(r).filter(_period("issued_at", start, end)).groupBy("employee_id").agg(
+    inv = _paid(r).filter(in_days("issued_at", start, end)).groupBy("employee_id").agg(
         F.count(F.lit(1)).alias("paid_invoices"), money(F.sum("net")).alias("total_net"),
         round_money(F.avg("net")).alias("avg_net"))
     out = r["employee"].select("employee_id", "name", "role").join(served, "employee_id", "left").join(

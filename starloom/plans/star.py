@@ -55,9 +55,12 @@ class Star:
     def fact(self) -> DataFrame:
         """The rental fact with natural ids (one row per rental)."""
         r = self.raw
-        rentals = r.current("sales_rental") if self.rented is None else r.current_where("sales_rental", self.rented)
-        return facts.rental_fact(rentals, r.current("sales_payment"),
-                                 r.current("inv_inventory"), r.current("inv_film"))
+        if self.rented is None:
+            rentals, payments = r.current("sales_rental"), r.current("sales_payment")
+        else:
+            rentals = r.current_where("sales_rental", self.rented)
+            payments = r.current_of("sales_payment", r.images("sales_payment").join(rentals.select("rental_id"), "rental_id", "left_semi"))
+        return facts.rental_fact(rentals, payments, r.current("inv_inventory"), r.current("inv_film"))
 
     @cached_property
     def fact_known_store(self) -> DataFrame:

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import in_days, MONEY, full_name, money
+from starloom.functions.columns import MONEY, full_name, in_days, money
 from starloom.plans.operational import open_copies
 from starloom.plans.star import geography
 from starloom.sources.raw import RawLayer
@@ -120,8 +120,7 @@ def rewards_report(customers, payments, min_count: int = 7, min_amount=20.00, as
     d = dt.date.fromisoformat(str(as_of)[:10])
     first_this = d.replace(day=1)
     first_prev = (first_this - dt.timedelta(days=1)).replace(day=1)
-    lo, hi = dt.datetime.combine(first_prev, dt.time()), dt.datetime.combine(first_this, dt.time())
-    p = payments.filter((F.col("payment_date") >= F.lit(lo)) & (F.col("payment_date") < F.lit(hi)))
+    p = payments.filter(in_days("payment_date", first_prev, first_this - dt.timedelta(days=1)))
     per = p.groupBy("customer_id").agg(F.count(F.lit(1)).alias("payments"), money(F.sum("amount")).alias("total"))
     per = per.filter((F.col("payments") > min_count) & (F.col("total") > F.lit(min_amount).cast(MONEY)))
     return customers.select("customer_id", "first_name", "last_name", "email").join(per, "customer_id")

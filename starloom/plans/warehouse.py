@@ -116,21 +116,35 @@ def run_rental_customer_version_as_of(spark: SparkSession, data_dir: str) -> Dat
                       F.col("city").alias("version_city"))
 
 
+def uncovered_dates(calendar: DataFrame, raw: RawLayer) -> DataFrame:
+    """(role, date, images) of rental, return and payment dates that the calendar lacks."""
+    roles = {"rental": ("sales_rental", "rental_date"), "return": ("sales_rental", "return_date"), "payment": ("sales_payment", "payment_date")}
+    dated = [raw.images(table).groupBy(F.to_date(c).alias("date")).agg(F.count("*").alias("images")).select(F.lit(role).alias("role"), "date", "images")
+             for role, (table, c) in roles.items()]
+    return dated[0].unionByName(dated[1]).unionByName(dated[2]).filter("date is not null").join(calendar.select("date"), "date", "left_anti")
+
+
 def run_build_calendar(spark: SparkSession, data_dir: str, start="2000-01-01", end="2030-12-31") -> DataFrame:
-    """Calendar written as a table, member -1 inserted once; read back."""
+    """Calendar written as a table, member -1 inserted once; read back.
+
+    Dates of the raw tables that lie outside it are written beside it, for
+    facts on them would point to no day.
+    """
     path = scratch_path(spark, "dim_date")
-    build_calendar(spark, start, end).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    build_calendar(spark, start, end).write.parquet(f"{path}/days")
+    calendar = spark.read.parquet(f"{path}/days")
+    uncovered_dates(calendar, RawLayer(spark, data_dir)).write.parquet(f"{path}/uncovered")
+    return calendar
 
 
 def run_role_playing_calendar(spark: SparkSession, data_dir: str, role: str = "rental") -> DataFrame:
-    return role_playing_calendar(build_calendar(spark), role)
+    return role_playing_calendar(run_build_calendar(spark, data_dir), role)
 
 
 def run_calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     from starloom.plans.calendar import calendar_profile
 
-    return calendar_profile(build_calendar(spark))
+    return calendar_profile(run_build_calendar(spark, data_dir))
 
 
 def run_customer_tier_percentile(spark: SparkSession, data_dir: str) -> DataFrame:

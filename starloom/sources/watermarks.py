@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import wall_time
 from starloom.sources.landing import committed_batches
 
 LOG_SCHEMA = "table_name string, last_run timestamp_ntz"
@@ -33,7 +34,7 @@ def seed_missing(log: DataFrame, tables: Sequence[str], seed: dt.datetime = SEED
     """Add tables absent from the log with ``last_run = seed``."""
     spark = log.sparkSession
     wanted = spark.createDataFrame([(t,) for t in tables], "table_name string")
-    missing = wanted.join(log, "table_name", "left_anti").withColumn("last_run", F.lit(seed).cast("timestamp_ntz"))
+    missing = wanted.join(log, "table_name", "left_anti").withColumn("last_run", wall_time(seed))
     return log.unionByName(missing)
 
 
