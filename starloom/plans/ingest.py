@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from starloom.plans.star import geography
 from starloom.session import scratch_path
 from starloom.sources import watermarks as wm
 from starloom.sources.landing import land_batch, read_landed
+from starloom.sources.layers import write_together
 from starloom.sources.raw import RAW_KEYS, RawLayer
 
 DEFAULT_CUT = "2023-01-01"
@@ -98,51 +100,79 @@ def run_stage_store_geography(spark: SparkSession, data_dir: str) -> DataFrame:
                       "city_id", "city", "country_id", "country")
 
 
-# Source tables of each business domain; geography is copied to CRM and HR.
-DOMAIN_LAYOUT: dict[str, list[str]] = {
-    "sales": ["sales_rental", "sales_payment"],
-    "crm": ["crm_customer", "geo_address", "geo_city", "geo_country"],
-    "inventory": ["inv_film", "inv_film_category", "inv_category", "inv_inventory"],
-    "hr": ["hrm_staff", "hrm_store", "geo_address", "geo_city", "geo_country"],
+#: Tables of each business domain, by the name they have there.
+DOMAINS: dict[str, dict[str, str]] = {
+    "Sales": {"rental": "sales_rental", "payment": "sales_payment"},
+    "CRM": {"customer": "crm_customer", "address": "geo_address", "city": "geo_city", "country": "geo_country"},
+    "Inventory": {"film": "inv_film", "category": "inv_category", "film_category": "inv_film_category", "inventory": "inv_inventory"},
+    "HRM": {"staff": "hrm_staff", "store": "hrm_store", "address": "geo_address", "city": "geo_city", "country": "geo_country"},
 }
 
 
-def split_domains(tables: dict[str, DataFrame], layout: dict[str, list[str]], root: str) -> dict[str, list[str]]:
-    """Copy each table into the folder of every domain that lists it."""
-    written: dict[str, list[str]] = {}
-    for domain, names in layout.items():
-        for name in names:
-            path = f"{root}/{domain}/{name}"
-            tables[name].write.mode("overwrite").parquet(path)
-            written.setdefault(domain, []).append(path)
-    return written
+def domain_tables(raw: RawLayer) -> dict[tuple[str, str], DataFrame]:
+    """Current rows of every domain's tables.  HRM has only the addresses that
+    staff and stores name, their cities and those cities' countries."""
+    tables = {(domain, name): raw.current(source) for domain, names in DOMAINS.items() for name, source in names.items()}
+    for name, key, holders in (("address", "address_id", ("staff", "store")), ("city", "city_id", ("address",)), ("country", "country_id", ("city",))):
+        named = reduce(DataFrame.unionByName, [tables["HRM", h].select(key) for h in holders])
+        tables["HRM", name] = tables["HRM", name].join(named, key, "left_semi")
+    return tables
+
+
+def split_domains(raw: RawLayer, root: str) -> str:
+    """Writes all domains' tables, ``<domain>/<table>.parquet``, to a folder
+    under ``root`` that becomes visible once all are there; returns it."""
+    return write_together(raw.spark, root, {f"{domain}/{name}": df for (domain, name), df in domain_tables(raw).items()})
+
+
+def run_split_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows written to each table of the four domains."""
+    raw = RawLayer(spark, data_dir)
+    folder = split_domains(raw, scratch_path(spark, "domains"))
+    counts = [spark.read.parquet(f"{folder}/{domain}/{name}.parquet").agg(F.count("*").alias("rows")).select(
+        F.lit(domain).alias("domain"), F.lit(name).alias("table_name"), "rows") for domain, names in DOMAINS.items() for name in names]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def conform_staging(raw: RawLayer) -> dict[str, DataFrame]:
-    """The six typed staging models over current images: customer, staff and
-    store with geography, film with its category, rental and payment.
-    Text is kept as landed; missing optional text becomes empty, as the
-    warehouse loaders expect."""
+    """The six typed staging models over current images, text as it landed.
+
+    One row per key, but a film has one per linked category, or one without.
+    What a link doesn't lead to is null.
+    """
     geo = geography(raw.current("geo_address"), raw.current("geo_city"), raw.current("geo_country"))
-    cat = raw.current("inv_film_category").groupBy("film_id").agg(F.min("category_id").alias("category_id"))
-    film = (raw.current("inv_film").join(cat, "film_id", "left")
-            .join(raw.current("inv_category").select("category_id", F.col("name").alias("category_name")),
-                  "category_id", "left"))
+    names = raw.current("inv_category").select("category_id", F.col("name").alias("category_name"))
+    links = raw.current("inv_film_category").select("film_id", "category_id").join(names, "category_id", "left")
+    film = raw.current("inv_film").join(links, "film_id", "left")
     return {
-        "stg_customer": raw.current("crm_customer").join(geo.drop("address2"), "address_id", "left")
-        .withColumn("email", F.coalesce(F.col("email"), F.lit(""))),
-        "stg_staff": raw.current("hrm_staff").join(geo.drop("address2"), "address_id", "left"),
-        "stg_store": raw.current("hrm_store").join(geo.drop("address2"), "address_id", "left"),
-        "stg_film": film.withColumn("description", F.coalesce(F.col("description"), F.lit(""))),
-        "stg_rental": raw.current("sales_rental").select(
-            "rental_id", F.col("rental_date").cast("timestamp_ntz"), "inventory_id", "customer_id",
-            F.col("return_date").cast("timestamp_ntz"), "staff_id"),
-        "stg_payment": raw.current("sales_payment").select(
-            "payment_id", "customer_id", "staff_id", "rental_id", F.col("amount").cast("decimal(18,2)"),
-            "payment_date"),
+        "customer": raw.current("crm_customer").select("customer_id", "first_name", "last_name", "email", "address_id", "active", "store_id", "extracted_at"),
+        "staff": raw.current("hrm_staff").select(
+            "staff_id", "first_name", "last_name", "email", "username", "store_id", "address_id", "active", "extracted_at"),
+        "store": raw.current("hrm_store").select("store_id", "manager_staff_id", "address_id", "extracted_at").join(geo, "address_id", "left").select(
+            "store_id", "manager_staff_id", "address_id", "address", "district", "city", "country", "extracted_at"),
+        "film": film.select("film_id", "title", "description", "release_year", "language_id", "rental_duration", "rental_rate", "replacement_cost",
+                            "rating", "category_name", "extracted_at"),
+        "rental": raw.current("sales_rental").select("rental_id", "customer_id", "inventory_id", "staff_id", "rental_date", "return_date", "extracted_at"),
+        "payment": raw.current("sales_payment").select(
+            "payment_id", "rental_id", "customer_id", "staff_id", "amount", "payment_date", "extracted_at"),
     }
 
 
+def null_profile(df: DataFrame) -> DataFrame:
+    """(column_name, rows, nulls) of every column, in one pass."""
+    counts = df.agg(F.count("*").alias("_rows"), *[F.count_if(F.col(c).isNull()).alias(c) for c in df.columns])
+    return counts.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"), F.col(c).alias("nulls"))
+                                            for c in df.columns])))
+
+
+def run_conform_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows each staging model has, and nulls in each of its columns."""
+    models = conform_staging(RawLayer(spark, data_dir))
+    folder = write_together(spark, scratch_path(spark, "staging"), models)
+    return reduce(DataFrame.unionByName, [
+        null_profile(spark.read.parquet(f"{folder}/{name}.parquet")).select(F.lit(name).alias("model"), "*") for name in models])
+
+
 # --- extraction with a load log ---------------------------------------------------
 
 def extract_tables(source_read, tables: Sequence[str], log: DataFrame, run_ts, raw_root: str,

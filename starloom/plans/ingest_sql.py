@@ -57,3 +57,38 @@ SELECT s.store_id, s.manager_staff_id, s.address_id, g.address, g.district, g.po
        g.city, g.country_id, g.country
 FROM cur_store s LEFT JOIN geo g ON g.address_id = s.address_id
 """
+
+SPLIT_DOMAINS_SQL = STAR_CTES + """
+, hr_address AS (SELECT * FROM cur_address WHERE address_id IN (SELECT address_id FROM cur_staff UNION SELECT address_id FROM cur_store)),
+hr_city AS (SELECT * FROM cur_city WHERE city_id IN (SELECT city_id FROM hr_address)),
+hr_country AS (SELECT * FROM cur_country WHERE country_id IN (SELECT country_id FROM hr_city)),
+n(domain, table_name, rows) AS (
+SELECT 'Sales', 'rental', count(DISTINCT rental_id) FROM sales_rental UNION ALL SELECT 'Sales', 'payment', count(DISTINCT payment_id) FROM sales_payment
+UNION ALL SELECT 'CRM', 'customer', count(DISTINCT customer_id) FROM crm_customer UNION ALL SELECT 'CRM', 'address', count(*) FROM cur_address
+UNION ALL SELECT 'CRM', 'city', count(*) FROM cur_city UNION ALL SELECT 'CRM', 'country', count(*) FROM cur_country
+UNION ALL SELECT 'Inventory', 'film', count(DISTINCT film_id) FROM inv_film UNION ALL SELECT 'Inventory', 'category', count(DISTINCT category_id) FROM inv_category
+UNION ALL SELECT 'Inventory', 'film_category', count(DISTINCT (film_id, category_id)) FROM inv_film_category
+UNION ALL SELECT 'Inventory', 'inventory', count(DISTINCT inventory_id) FROM inv_inventory
+UNION ALL SELECT 'HRM', 'staff', count(*) FROM cur_staff UNION ALL SELECT 'HRM', 'store', count(*) FROM cur_store
+UNION ALL SELECT 'HRM', 'address', count(*) FROM hr_address UNION ALL SELECT 'HRM', 'city', count(*) FROM hr_city
+UNION ALL SELECT 'HRM', 'country', count(*) FROM hr_country)
+SELECT * FROM n
+"""
+
+#: The models' columns; those of linked tables are told by the query below.
+_MODELS = {
+    "customer": ("cur_customer", "customer_id, first_name, last_name, email, address_id, active, store_id"),
+    "staff": ("cur_staff", "staff_id, first_name, last_name, email, username, store_id, address_id, active"),
+    "store": ("(SELECT s.*, g.address, g.district, g.city, g.country FROM cur_store s LEFT JOIN geo g USING (address_id))",
+              "store_id, manager_staff_id, address_id, address, district, city, country"),
+    "film": ("""(SELECT f.*, c.name AS category_name FROM cur_film f LEFT JOIN (SELECT DISTINCT film_id, category_id FROM inv_film_category) l USING (film_id)
+                 LEFT JOIN (SELECT * FROM inv_category QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY extracted_at DESC) = 1) c
+                 ON c.category_id = l.category_id)""",
+             "film_id, title, description, release_year, language_id, rental_duration, rental_rate, replacement_cost, rating, category_name"),
+    "rental": ("cur_rental", "rental_id, customer_id, inventory_id, staff_id, rental_date, return_date"),
+    "payment": ("cur_payment", "payment_id, rental_id, customer_id, staff_id, amount, payment_date"),
+}
+
+CONFORM_STAGING_SQL = STAR_CTES + " UNION ALL ".join(
+    f"SELECT '{model}' AS model, '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls FROM {source}"
+    for model, (source, columns) in _MODELS.items() for c in [*columns.split(", "), "extracted_at"])

@@ -125,11 +125,6 @@ def jdbc_options(table_or_query: str, partition_column: str | None = None, lower
     return options
 
 
-def import_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
-    """Flat-file import with an explicit schema (no inference)."""
-    return spark.read.schema(schema).option("header", str(header).lower()).csv(path)
-
-
 class ParquetSource:
     """An operational source held as one Parquet file (or folder) per table."""
 

@@ -14,6 +14,7 @@ from starloom.plans import ingest
 from starloom.plans import ingest_sql as sql
 from starloom.sources import watermarks as wm
 from starloom.sources.landing import land_batch, land_extract, read_landed
+from starloom.sources.raw import RawLayer
 from tests.conftest import compare_with_sql
 
 CASES = [
@@ -26,6 +27,8 @@ CASES = [
     (ingest.run_stamp_customer_updates, sql.STAMP_CUSTOMER_UPDATES_SQL),
     (ingest.run_fk_restrict_report, sql.FK_RESTRICT_REPORT_SQL),
     (ingest.run_stage_store_geography, sql.STAGE_STORE_GEOGRAPHY_SQL),
+    (ingest.run_split_domains, sql.SPLIT_DOMAINS_SQL),
+    (ingest.run_conform_staging, sql.CONFORM_STAGING_SQL),
 ]
 
 
@@ -128,17 +131,29 @@ def test_evolve_schema_and_fk_actions(spark):
     assert F
 
 
-def test_split_domains_and_staging(spark, small_dir):
-    from starloom.sources.raw import RawLayer
-
-    raw = RawLayer(spark, small_dir)
+def test_domains_hold_what_they_need_and_show_together(spark, odd_dir):
+    raw = RawLayer(spark, odd_dir)
     root = tempfile.mkdtemp(prefix="starloom-domains-")
-    written = ingest.split_domains({t: raw.images(t) for t in ingest.RAW_KEYS}, ingest.DOMAIN_LAYOUT, root)
-    assert sorted(written) == ["crm", "hr", "inventory", "sales"]
-    assert spark.read.parquet(f"{root}/hr/geo_city").count() == raw.images("geo_city").count()
+    folder = ingest.split_domains(raw, root)
+    table = lambda domain, name, at=folder: spark.read.parquet(f"{at}/{domain}/{name}.parquet")
+    for name, key in (("address", "address_id"), ("city", "city_id"), ("country", "country_id")):
+        assert table("HRM", name).join(table("CRM", name), key, "left_anti").isEmpty()
+        assert table("HRM", name).count() == table("HRM", name).select(key).distinct().count()
+    again = ingest.split_domains(raw, root)
+    for domain, names in ingest.DOMAINS.items():
+        for name in names:
+            assert table(domain, name).exceptAll(table(domain, name, again)).isEmpty()
+
+
+def test_staging_keeps_text_and_every_category(spark, odd_dir):
+    raw = RawLayer(spark, odd_dir)
     models = ingest.conform_staging(raw)
-    assert sorted(models) == ["stg_customer", "stg_film", "stg_payment", "stg_rental", "stg_staff", "stg_store"]
-    assert models["stg_rental"].count() == raw.images("sales_rental").select("rental_id").distinct().count()
+    assert models["customer"].select("customer_id", "email").exceptAll(raw.current("crm_customer").select("customer_id", "email")).isEmpty()
+    links = raw.images("inv_film_category").select("film_id", "category_id").distinct()
+    films = raw.current("inv_film").select("film_id").join(links, "film_id", "left")
+    assert models["film"].count() == films.count() > raw.current("inv_film").count()
+    small = spark.createDataFrame([(1, None), (2, ""), (3, None)], "a int, b string")
+    assert sorted(map(tuple, ingest.null_profile(small).collect())) == [("a", 3, 0), ("b", 3, 2)]
 
 
 def test_mark_special_days(spark):
