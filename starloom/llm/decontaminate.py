@@ -4,7 +4,8 @@ Every window of ten consecutive words of an item (a shorter item is one
 window) goes into a hash set that is broadcast; documents are scanned in
 place, without a shuffle.  A hit is compared word by word with the item before
 it counts.  A benchmark too large for one broadcast is scanned in blocks of
-bounded size, one after the other, with the same result.
+bounded size, one after the other, with the same result; after every few
+blocks what was found is written and their broadcasts are freed.
 
 Null or empty texts have no words and no hits.  Items without an id still mark
 words but are not listed.  Repeated rows are judged each on its own.
@@ -21,11 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.llm.components import settle
 from starloom.llm.text import ALNUM, map_batches, mix, read_table, set_aside, string_bytes, word_groups
 
 WINDOW = 10
-#: Bytes of benchmark text in one broadcast.
-BLOCK_BYTES = 8 << 20
+#: Bytes of benchmark text in one broadcast, and broadcasts held at once.
+BLOCK_BYTES, BLOCKS_HELD = 8 << 20, 4
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _FILTER_BITS = 22
@@ -118,10 +120,15 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, b
     spark = docs.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(1, -(-size // block_bytes))
+    blocks, held = max(1, -(-size // block_bytes)), []
     for block in range(blocks):
+        if len(held) == BLOCKS_HELD:
+            docs = settle(docs, "passages")
+            while held:
+                held.pop().destroy()
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block) if blocks > 1 else items
         shared = spark.sparkContext.broadcast(WindowSet(part.collect(), window))
+        held.append(shared)
         docs = map_batches(docs.withColumnsRenamed({"hit_spans": "_spans_before", "hit_items": "_items_before"}) if block else docs,
                            _FOUND, lambda batch, shared=shared, later=block > 0: _scan(batch, shared.value, later))
         docs = docs.drop("_spans_before", "_items_before") if block else docs

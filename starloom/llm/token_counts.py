@@ -1,13 +1,13 @@
 """Count the tokens of whole texts without encoding most of them.
 
 A text's tokens are the sum of its pre-tokens' tokens, and few distinct
-pre-tokens make up most of any corpus.  One pass finds the frequent ones: each
-task keeps a bounded summary, and only summaries move.  Their lengths form a
-compact table that is broadcast.  The second pass looks every pre-token up:
-first there, then in the worker's own cache, and encodes it when both miss.
-The table only saves time; counts are exact whatever it holds.
+pre-tokens make up most of any corpus.  ``SAMPLE`` texts are enough to know
+them; their lengths form a compact table that is broadcast.  Every pre-token of
+every text is then looked up: first there, then in the worker's own cache, and
+encoded when both miss, so no pre-token is ever shuffled.  The table only saves
+time; counts are exact whatever it holds.
 
-Null and empty texts have no tokens.
+Null and empty texts have no tokens.  Repeated rows are counted each.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from pyspark.sql import types as T
 from starloom.llm import tokenizer
 from starloom.llm.text import map_batches, read_table
 
-#: Pre-tokens in the broadcast table, in one task's summary, and in a worker's cache.
-TABLE, SUMMARY, CACHE = 50_000, 4_000, 500_000
+#: Texts to learn the frequent pre-tokens from, and pre-tokens in the broadcast table and in a worker's cache.
+SAMPLE, TABLE, CACHE = 2_000, 50_000, 500_000
 #: Pre-tokens of so many characters are rare and take room, so they aren't remembered.
 LONGEST = 100
 MOST_TOKENS = 512
@@ -67,28 +67,25 @@ class Lengths(dict):
         return total
 
 
-def frequent_pre_tokens(docs: DataFrame, path: str, table: int = TABLE, summary: int = SUMMARY) -> list[str]:
-    """Pre-tokens that make up most of the texts, from bounded summaries of all of them."""
+def frequent_pre_tokens(docs: DataFrame, table: int = TABLE, sample: int = SAMPLE) -> list[str]:
+    """The most frequent pre-tokens of ``sample`` texts, drawn by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pre_tokens, seen = _splitters([])[1], Counter()
         for batch in batches:
-            for text in batch.column("text").to_pylist():
-                for piece in tokenizer.pieces(text or ""):
+            for text in batch.column("text"):
+                for piece in tokenizer.pieces(text.as_py() or ""):
                     seen.update(pre_tokens(piece))
-                if len(seen) > 50 * summary:
-                    seen = Counter(dict(seen.most_common(10 * summary)))
-        top = [(x, n) for x, n in seen.most_common(summary) if len(x) < LONGEST]
-        yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in top], pa.string()), pa.array([n for _, n in top], pa.int64())], names=["piece", "n"])
+        yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in seen.most_common(table) if len(x) < LONGEST], pa.string())], names=["piece"])
 
-    counts = docs.select("text").mapInArrow(run, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    return [r.piece for r in counts.orderBy(F.desc("n"), "piece").limit(table).collect()]
+    drawn = docs.select("text", F.xxhash64(F.monotonically_increasing_id()).alias("draw")).orderBy("draw").limit(sample)
+    return [r.piece for r in drawn.select("text").coalesce(1).mapInArrow(run, "piece string").collect()]
 
 
 def with_token_counts(docs: DataFrame, path: str, table: int = TABLE) -> DataFrame:
     """``docs`` with ``n_bytes`` (UTF-8) and ``n_tokens`` of ``text``."""
     bpe = tokenizer.load(path)
-    shared = docs.sparkSession.sparkContext.broadcast([(x, len(bpe.encode(x))) for x in frequent_pre_tokens(docs, path, table)])
+    shared = docs.sparkSession.sparkContext.broadcast([(x, len(bpe.encode(x))) for x in frequent_pre_tokens(docs, table)])
     lengths: list[Lengths] = []
 
     def make(batch: pa.RecordBatch) -> list[pa.Array]:
