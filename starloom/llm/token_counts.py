@@ -68,18 +68,22 @@ class Lengths(dict):
 
 
 def frequent_pre_tokens(docs: DataFrame, table: int = TABLE, sample: int = SAMPLE) -> list[str]:
-    """The most frequent pre-tokens of ``sample`` texts, drawn by hash."""
+    """The most frequent pre-tokens of about ``sample`` texts, drawn by hash and counted where they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pre_tokens, seen = _splitters([])[1], Counter()
         for batch in batches:
             for text in batch.column("text"):
                 for piece in tokenizer.pieces(text.as_py() or ""):
-                    seen.update(pre_tokens(piece))
-        yield pa.RecordBatch.from_arrays([pa.array([x for x, _ in seen.most_common(table) if len(x) < LONGEST], pa.string())], names=["piece"])
-
-    drawn = docs.select("text", F.xxhash64(F.monotonically_increasing_id()).alias("draw")).orderBy("draw").limit(sample)
-    return [r.piece for r in drawn.select("text").coalesce(1).mapInArrow(run, "piece string").collect()]
+                    seen.update(x for x in pre_tokens(piece) if len(x) < LONGEST)
+        yield pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], names=["piece", "n"])
+
+    draw = F.pmod(F.xxhash64("row"), F.lit(max(1, docs.count())))
+    drawn = docs.select("text", F.monotonically_increasing_id().alias("row")).filter(draw < sample).select("text")
+    total: Counter[str] = Counter()
+    for r in drawn.mapInArrow(run, "piece string, n long").collect():
+        total[r.piece] += r.n
+    return [x for x, _ in total.most_common(table)]
 
 
 def with_token_counts(docs: DataFrame, path: str, table: int = TABLE) -> DataFrame:
