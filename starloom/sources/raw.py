@@ -33,6 +33,14 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def feed_path(data_dir: str, name: str) -> str:
+    """The path by which a stream reads a raw table, be it one file or a folder of files.
+
+    The braces make it a pattern, which a stream may also match with a single file.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}}}.parquet"
+
+
 class RawLayer:
     """Access to a raw layer folder with memoised current-image views.
 

@@ -17,7 +17,7 @@ from starloom.operators.positions import assign_surrogate_keys
 from starloom.operators.scd import LOAD_DATE, scd_versions, stage_daily
 from starloom.plans import dimensions as D
 from starloom.plans.star import geography
-from starloom.sources.raw import RawLayer
+from starloom.sources.raw import RawLayer, feed_path
 from starloom.streaming.state import bucket_of, bucketed, buckets_in, version_of
 
 
@@ -74,7 +74,7 @@ def run_stream_dimension_customer(spark: SparkSession, data_dir: str) -> DataFra
     raw = RawLayer(spark, data_dir)
     geo = geography(raw.current("geo_address"), raw.current("geo_city"), raw.current("geo_country"))
     root = scratch_path(spark, "stream-customer")
-    q, handler = stream_customer_dimension(spark, data_dir, f"{root}/sink", f"{root}/checkpoint", geo,
-                                           raw.images("crm_customer").schema, file_glob="crm_customer.parquet")
+    q, handler = stream_customer_dimension(spark, feed_path(data_dir, "crm_customer"), f"{root}/sink", f"{root}/checkpoint",
+                                           geo, raw.images("crm_customer").schema)
     q.awaitTermination()
     return handler.result()

@@ -11,8 +11,8 @@ from starloom.plans import dimensions as D
 from starloom.plans import warehouse
 from starloom.plans.facts import FACT_COLUMNS
 from starloom.plans.star import geography
-from starloom.sources.raw import RawLayer
-from starloom.streaming.dimension import CustomerDimensionSink, stream_customer_dimension
+from starloom.sources.raw import RAW_KEYS, RawLayer
+from starloom.streaming.dimension import CustomerDimensionSink, run_stream_dimension_customer, stream_customer_dimension
 from starloom.streaming.fact import rental_and_payment_stream, stream_rental_fact
 
 
@@ -112,3 +112,16 @@ def test_fact_sink_with_payments_first(spark, small_dir):
     # Superseded images and payments without a rental are not kept.
     assert sink.rentals.read().count() == raw.current("sales_rental").count()
     assert sink.due.read().count() == raw.current("sales_payment").filter("rental_id is not null").count()
+
+
+def _layer_of_folders(spark, source: str) -> str:
+    """The same raw layer with every table a folder of files."""
+    folder = tempfile.mkdtemp(prefix="starloom-folders-")
+    for name in RAW_KEYS:
+        RawLayer(spark, source).images(name).repartition(2).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_customer_stream_reads_a_table_of_several_files(spark, small_dir):
+    got = run_stream_dimension_customer(spark, _layer_of_folders(spark, small_dir))
+    assert _dim_rows(got) == _dim_rows(D.load_dim_customer(RawLayer(spark, small_dir), with_tiers=False))
