@@ -18,7 +18,7 @@ from starloom.operators.images import latest_per_key
 from starloom.plans import facts
 from starloom.plans.facts import FACT_COLUMNS
 from starloom.sources.parts import PartedTable
-from starloom.sources.raw import RawLayer
+from starloom.sources.raw import RawLayer, feed_path
 from starloom.streaming.state import bucket_of, bucketed, buckets_in, version_of
 
 RENTAL_COLUMNS = ["rental_id", "rental_date", "inventory_id", "customer_id", "return_date", "staff_id", "last_update",
@@ -99,9 +99,8 @@ def run_stream_fact_sale(spark: SparkSession, data_dir: str) -> DataFrame:
 
     raw = RawLayer(spark, data_dir)
     root = scratch_path(spark, "stream-fact")
-    stream = rental_and_payment_stream(spark, data_dir, data_dir, raw.images("sales_rental").schema,
-                                       raw.images("sales_payment").schema, "sales_rental.parquet",
-                                       "sales_payment.parquet")
+    stream = rental_and_payment_stream(spark, feed_path(data_dir, "sales_rental"), feed_path(data_dir, "sales_payment"),
+                                       raw.images("sales_rental").schema, raw.images("sales_payment").schema)
     q, handler = stream_rental_fact(spark, stream, f"{root}/sink", f"{root}/checkpoint",
                                     raw.current("inv_inventory"), raw.current("inv_film"))
     q.awaitTermination()

@@ -13,7 +13,7 @@ from starloom.plans.facts import FACT_COLUMNS
 from starloom.plans.star import geography
 from starloom.sources.raw import RAW_KEYS, RawLayer
 from starloom.streaming.dimension import CustomerDimensionSink, run_stream_dimension_customer, stream_customer_dimension
-from starloom.streaming.fact import rental_and_payment_stream, stream_rental_fact
+from starloom.streaming.fact import rental_and_payment_stream, run_stream_fact_sale, stream_rental_fact
 
 
 def _split_into_files(df, folder: str, parts: int, newest_first: bool = False):
@@ -125,3 +125,9 @@ def _layer_of_folders(spark, source: str) -> str:
 def test_customer_stream_reads_a_table_of_several_files(spark, small_dir):
     got = run_stream_dimension_customer(spark, _layer_of_folders(spark, small_dir))
     assert _dim_rows(got) == _dim_rows(D.load_dim_customer(RawLayer(spark, small_dir), with_tiers=False))
+
+
+def test_fact_stream_reads_tables_of_several_files(spark, small_dir):
+    got = run_stream_fact_sale(spark, _layer_of_folders(spark, small_dir))
+    want = warehouse.run_load_fact_sale(spark, small_dir)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
