@@ -36,18 +36,16 @@ def recompute_invoice_totals(invoices: DataFrame, lines: DataFrame, changed_orde
     """Invoices of the changed orders get total from their uncancelled lines
     (0 if none), discount = total × pct / 100 and net = total − discount;
     other invoices are returned unchanged."""
-    affected = invoices.join(changed_orders.select("order_id").distinct(), "order_id", "left_semi")
-    totals = line_totals(lines.join(changed_orders.select("order_id").distinct(), "order_id", "left_semi"))
-    upd = affected.drop("total", "discount", "net").join(totals, "order_id", "left").withColumn(
-        "total", F.coalesce(F.col("total"), F.lit(0).cast(MONEY)))
-    upd = upd.withColumn("discount", round_money(F.col("total") * F.col("discount_pct") / 100))
-    upd = upd.withColumn("net", money(F.col("total") - F.col("discount")))
-    rest = invoices.join(changed_orders.select("order_id").distinct(), "order_id", "left_anti")
-    if "net" not in rest.columns:
-        rest = rest.withColumn("discount", round_money(F.col("total") * F.col("discount_pct") / 100)).withColumn(
-            "net", money(F.col("total") - F.col("discount")))
-    cols = [*[c for c in invoices.columns if c not in ("discount", "net")], "discount", "net"]
-    return rest.select(*cols).unionByName(upd.select(*cols))
+    changed = changed_orders.select("order_id").distinct()
+    totals = line_totals(lines.join(changed, "order_id", "left_semi")).withColumnRenamed("total", "_total")
+    renewed = changed.join(totals, "order_id", "left").select("order_id", F.coalesce("_total", F.lit(0).cast(MONEY)).alias("_total"))
+    hit = F.col("_total").isNotNull()
+    out = invoices.join(renewed, "order_id", "left").withColumn("total", F.coalesce("_total", "total"))
+    discount = round_money(F.col("total") * F.col("discount_pct") / 100)
+    out = out.withColumn("discount", F.when(~hit, F.col("discount")).otherwise(discount) if "discount" in invoices.columns else discount)
+    net = money(F.col("total") - F.col("discount"))
+    out = out.withColumn("net", F.when(~hit, F.col("net")).otherwise(net) if "net" in invoices.columns else net)
+    return out.select(*[c for c in invoices.columns if c not in ("discount", "net")], "discount", "net")
 
 
 def recompute_receipt_totals(receipts: DataFrame, lines: DataFrame, changed: DataFrame) -> DataFrame:

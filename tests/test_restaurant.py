@@ -36,6 +36,17 @@ def test_invoice_totals_discount_net_and_points(spark):
     assert R.accrue_loyalty_points(guests, orders, before, after).first().points == 3 + 9
 
 
+def test_invoices_are_read_once_for_their_totals(spark):
+    lines = spark.createDataFrame([(1, 10, 5, 2, _d(50), None, "done"), (2, 11, 5, 1, _d(30), None, "done")], LINE)
+    inv = spark.createDataFrame([(100, 10, _d(1), _d(10), _d(3), _d(4)), (101, 11, _d(7), _d(10), _d(5), _d(6)), (102, 12, _d(8), _d(0), _d(0), _d(8))],
+                                "invoice_id long, order_id long, " + ", ".join(f"{c} decimal(18,2)" for c in ("total", "discount_pct", "discount", "net")))
+    out = R.recompute_invoice_totals(inv, lines, spark.createDataFrame([(10,), (12,), (10,)], "order_id long"))
+    got = {r.invoice_id: (r.total, r.discount, r.net) for r in out.collect()}
+    # The invoice of an order that didn't change keeps all its amounts.
+    assert got == {100: (_d(100), _d(10), _d(90)), 101: (_d(7), _d(5), _d(6)), 102: (_d(0), _d(0), _d(0))}
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [invoice_id") == 1
+
+
 def test_guard_paid_invoices(spark):
     before = spark.createDataFrame([(1, "paid"), (2, "paid"), (3, "paid"), (4, "unpaid")],
                                    "invoice_id long, status string")
