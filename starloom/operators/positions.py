@@ -26,9 +26,12 @@ _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
 
 
 def with_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
-                   partitions: int | None = None) -> DataFrame:
+                   partitions: int | None = None, columns: Sequence[str] | None = None) -> DataFrame:
     """Add ``pos_col``: the 0-based position of each row in ``order``.
 
+    ``columns`` are those to keep, all by default: the others still order the
+    rows but aren't stored with them.
+
     ``order`` must be a total order (end it with a unique key) for the
     positions to be reproducible.
     """
@@ -38,6 +41,7 @@ def with_positions(df: DataFrame, order: Sequence[Column], pos_col: str = "pos",
     tagged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
+        .select(*(columns or df.columns))
         .withColumn("_sl_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )

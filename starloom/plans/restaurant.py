@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import MONEY, in_days, money, round_money
 from starloom.operators.positions import dense_keys
+from starloom.session import checkpoint_root
 
 Tables = Mapping[str, DataFrame]
 QTY = "decimal(18,3)"
@@ -148,9 +149,11 @@ def merge_order_lines(lines: DataFrame, requests: DataFrame, orders: DataFrame,
                                                .alias("_price")))
     waiting = lines.filter(F.col("status") == "waiting")
     target = waiting.groupBy("order_id", "dish_id").agg(F.min("line_id").alias("_target"))
-    plan = req.join(target, ["order_id", "dish_id"], "left")
-    upd = plan.filter(F.col("_target").isNotNull()).select(F.col("_target").alias("line_id"), "_add")
-    out = lines.join(upd, "line_id", "left").withColumn(
+    checkpoint_root(lines.sparkSession)
+    plan = req.join(target, ["order_id", "dish_id"], "left").checkpoint()  # both updates and inserts come from it
+    upd = plan.filter(F.col("_target").isNotNull()).select("order_id", F.col("_target").alias("line_id"), "_add")
+    # By order as well, so that lines kept together by order stay where they are.
+    out = lines.join(upd, ["order_id", "line_id"], "left").select(*lines.columns, "_add").withColumn(
         "quantity", (F.col("quantity") + F.coalesce(F.col("_add"), F.lit(0))).cast("int")).withColumn(
         "change", F.when(F.col("_add").isNotNull(), "updated"))
     new = plan.filter(F.col("_target").isNull())

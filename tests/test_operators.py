@@ -22,6 +22,13 @@ def test_positions_are_dense_and_ordered(spark):
     assert all(r.pos == r.v for r in rows)
 
 
+def test_positions_store_only_the_columns_to_keep(spark):
+    df = spark.createDataFrame([("a", 3), ("b", 1), ("c", 2)], "name string, v int")
+    out = with_positions(df, [F.col("v").asc()], "pos", columns=["name"])
+    assert out.columns == ["name", "pos"]
+    assert sorted(map(tuple, out.collect())) == [("a", 2), ("b", 0), ("c", 1)]
+
+
 def test_ntile_matches_sql_sizes(spark):
     for n in (1, 7, 10, 23):
         df = spark.range(n).withColumn("t", ntile_of(F.col("id"), F.lit(n), 10))
