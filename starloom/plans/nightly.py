@@ -131,11 +131,20 @@ def touched_months(raw: RawLayer, since: dict) -> list[str | None]:
     any image of a reselected rental names, so that a restart after the fact
     was written still finds them.  Bounded by the number of months, so it is
     collected."""
-    touched = reselected_rentals(raw, since)
-    months = raw.images("sales_rental").join(touched, "rental_id", "left_semi").select(month_of("rental_date"))
+    landed = raw.images("sales_rental")
+    if not all_rentals_new(raw, since):
+        landed = landed.join(reselected_rentals(raw, since), "rental_id", "left_semi")
+    months = landed.select(month_of("rental_date"))
     return [r.rental_month for r in months.distinct().orderBy(MONTH).collect()]
 
 
+def all_rentals_new(raw: RawLayer, since: dict) -> bool:
+    """Whether every rental image landed after the watermark, as on a first
+    load or after a reset: then every rental is reselected by its own image."""
+    first = raw.images("sales_rental").agg(F.min("extracted_at")).first()[0]
+    return first is not None and first > since["sales_rental"]
+
+
 def reselected_rentals(raw: RawLayer, since: dict) -> DataFrame:
     """Rental ids whose own image, a payment, their copy's image or their
     film's image landed after the table's watermark.  A payment reselects every
@@ -163,13 +172,18 @@ def incremental_fact(prior: DataFrame | None, raw: RawLayer, since: dict, dims:
     after the current maximum, in order of the day their first image landed:
     one load over many landing days gives the keys of a load per day.
     """
-    touched = reselected_rentals(raw, since)
-    landed = raw.images("sales_rental").join(touched, "rental_id", "left_semi")
-    rentals = latest_per_key(landed, ["rental_id"])
-    # Payments whose images lead to a touched rental, then their newest image.
-    near = raw.images("sales_payment").join(touched, "rental_id", "left_semi").select("payment_id").distinct()
-    pays = latest_per_key(raw.images("sales_payment").join(near, "payment_id", "left_semi"), ["payment_id"]).join(
-        touched, "rental_id", "left_semi")
+    if (prior is None or prior.isEmpty()) and all_rentals_new(raw, since):
+        # Nothing to select or keep: the current images are the load.
+        prior, landed = None, raw.images("sales_rental")
+        rentals, pays = raw.current("sales_rental"), raw.current("sales_payment")
+    else:
+        touched = reselected_rentals(raw, since)
+        landed = raw.images("sales_rental").join(touched, "rental_id", "left_semi")
+        rentals = latest_per_key(landed, ["rental_id"])
+        # Payments whose images lead to a touched rental, then their newest image.
+        near = raw.images("sales_payment").join(touched, "rental_id", "left_semi").select("payment_id").distinct()
+        pays = latest_per_key(raw.images("sales_payment").join(near, "payment_id", "left_semi"), ["payment_id"]).join(
+            touched, "rental_id", "left_semi")
     rows = facts.rental_fact(rentals, pays, raw.current("inv_inventory"), raw.current("inv_film")).withColumn(
         MONTH, month_of("rental_date"))
     first = landed.groupBy("rental_id").agg(F.min(F.to_date("extracted_at")).alias("first_day"))
@@ -183,12 +197,12 @@ def incremental_fact(prior: DataFrame | None, raw: RawLayer, since: dict, dims:
         fresh = rows.join(existing.select("rental_id"), "rental_id", "left_anti")
         first = first.join(existing.select("rental_id"), "rental_id", "left_anti")
     keys = dense_keys(first, ["first_day", "rental_id"], "sale_key", start).drop("first_day")
-    fresh = facts.lookup_current_keys(fresh, {
+    fresh = facts.lookup_current_keys(fresh.join(keys, "rental_id"), {
         "customer_key": (dims["customer"], "customer_id", "customer_key"),
         "product_key": (dims["product"], "film_id", "product_key"),
         "store_key": (dims["store"], "store_id", "store_key"),
         "staff_key": (dims["staff"], "staff_id", "staff_key"),
-    }).join(keys, "rental_id")
+    })
     return fresh if kept is None else kept.unionByName(fresh.select(*prior.columns))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import MONEY, money
 from starloom.operators.positions import ntile_of, percentile_cont, value_at_positions, with_positions
+from starloom.session import checkpoint_root
 
 GOLD, SILVER, BRONZE = "Gold", "Silver", "Bronze"
 
@@ -38,7 +39,8 @@ def tier_by_percentile(customers: DataFrame, payments: DataFrame, gold: float =
                        silver: float = 0.70) -> DataFrame:
     """Gold at or above the interpolated ``gold`` percentile of payers' spend,
     Silver at or above the ``silver`` one, else Bronze; cuts rounded to cents."""
-    spend = customer_spend(payments)
+    checkpoint_root(payments.sparkSession)
+    spend = customer_spend(payments).checkpoint()  # the cuts and the tiers come from it
     cut_gold, cut_silver = percentile_cont(spend, "spend", [gold, silver], tiebreak="customer_id")
     cut_gold, cut_silver = F.round(cut_gold, 2), F.round(cut_silver, 2)
     out = _with_spend(customers, spend)

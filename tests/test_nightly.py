@@ -168,6 +168,22 @@ def test_incremental_fact_equals_full_load(spark, small_dir):
     assert _rows(inc, FACT_COLUMNS) == _rows(full_keys, FACT_COLUMNS)
 
 
+def test_a_first_load_selects_no_rentals(spark, small_dir, monkeypatch):
+    raw, since = RawLayer(spark, small_dir), dict.fromkeys(RAW_KEYS, SEED)
+    dims = {"store": D.load_dim_store(raw), "staff": D.load_dim_staff(raw), "customer": D.load_dim_customer(raw, with_tiers=False),
+            "product": D.load_dim_product(raw)}
+
+    def load():
+        months = nightly.touched_months(raw, since)
+        return months, _rows_any(nightly.incremental_fact(None, raw, since, dims, months).select("sale_key", *FACT_COLUMNS))
+
+    with monkeypatch.context() as m:
+        m.setattr(nightly, "all_rentals_new", lambda *_: False)
+        expected = load()
+    monkeypatch.setattr(nightly, "reselected_rentals", lambda *_: pytest.fail("every rental is new"))
+    assert load() == expected and expected[1]
+
+
 def test_reset_reload_restarts_keys(spark, small_dir):
     out = {r.table_name: r for r in nightly.run_warehouse_reset_reload(spark, small_dir).collect()}
     assert out["fact_sale"].first_key == 1 and not out["fact_sale"].key_gap
