@@ -274,9 +274,12 @@ def staff_performance(r: Tables, start, end) -> DataFrame:
 
 
 def invoice_details(r: Tables) -> DataFrame:
-    o = r["order"].select("order_id", "table_id", "guest_id")
+    # Anonymous orders match no guest; their order id in the key keeps them from all meeting in one task.
+    anonymous = F.when(F.col("guest_id").isNull(), F.col("order_id"))
+    o = r["order"].select("order_id", "table_id", F.struct("guest_id", anonymous.cast("long").alias("order_id")).alias("_guest"))
+    guests = r["guest"].select(F.struct("guest_id", F.lit(None).cast("long").alias("order_id")).alias("_guest"), F.col("name").alias("guest_name"))
     j = (r["invoice"].join(o, "order_id").join(r["dining_table"].select("table_id", "label"), "table_id")
-         .join(r["guest"].select("guest_id", F.col("name").alias("guest_name")), "guest_id", "left")
+         .join(guests, "_guest", "left")
          .join(r["employee"].select("employee_id", F.col("name").alias("cashier")), "employee_id", "left"))
     return j.select("invoice_id", "order_id", "issued_at", F.col("label").alias("table_label"), "guest_name", "cashier",
                     "total", "discount_pct", "net", "method", "status")

@@ -6,7 +6,9 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+ROWS_PER_PART = 200_000
 
 
 def local_session(app: str = "starloom", cores: int | str = "*",
@@ -52,6 +54,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/starloom/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def sized_parts(df: DataFrame) -> int:
+    """Parts for shuffling ``df``: the session's number, or more if those
+    would hold over ``ROWS_PER_PART`` rows each.  A task's memory then stays
+    the same when the table grows."""
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // ROWS_PER_PART))
+
+
 def sized_conf(input_bytes: int, cores: int, target_partition_bytes: int = 128 << 20) -> dict[str, str]:
     """Settings sized for a job reading ``input_bytes`` on ``cores`` cores.
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from starloom.plans import restaurant as R
 
 T = dt.datetime(2024, 5, 1, 12)
@@ -169,3 +171,22 @@ def test_reports_of_one_evening(spark):
     assert got(R.invoice_details(r)) == [(100, 10, T, "A", "Ann", "Di", 200, 10, 180, "cash", "paid"), (101, 12, T, "A", "Ann", "Di", 50, 0, 50, "card", "unpaid")]
     assert got(R.kitchen_queue(r)) == [(3, 11, "B", "Tea", 3, "hot", "waiting", T)]
     assert got(R.table_status(r)) == [(1, "A", "in_use", 12, "served", "Ann", 1), (2, "B", "in_use", 11, "cooking", None, 1), (3, "C", "free", None, None, None, 0)]
+
+
+def test_anonymous_orders_do_not_meet_in_one_task(spark):
+    r = _tables(spark)
+    n = 800
+    r["order"] = spark.range(n).selectExpr("id as order_id", "1L as table_id", "if(id = 0, 7L, null) as guest_id")
+    r["invoice"] = spark.range(n).selectExpr(
+        "id as invoice_id", "id as order_id", "1L as employee_id", "timestamp_ntz'2024-05-01' as issued_at", "1.0 as total", "0.0 as discount_pct",
+        "1.0 as net", "'cash' as method", "'paid' as status")
+    r["dining_table"], r["employee"] = r["dining_table"].hint("broadcast"), r["employee"].hint("broadcast")
+    r["guest"] = r["guest"].hint("merge")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        out = R.invoice_details(r).select("guest_name", F.spark_partition_id().alias("part")).collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert [x.guest_name for x in out if x.guest_name] == ["Ann"] and len(out) == n
+    assert len({x.part for x in out if not x.guest_name}) > 1
