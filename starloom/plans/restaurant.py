@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import MONEY, in_days, money, round_money
 from starloom.operators.positions import dense_keys
-from starloom.session import checkpoint_root
+from starloom.session import checkpoint_root, sized_parts
 
 Tables = Mapping[str, DataFrame]
 QTY = "decimal(18,3)"
@@ -78,6 +78,11 @@ def apply_table_occupancy(tables: DataFrame, before: DataFrame, after: DataFrame
     return out.withColumn("status", F.coalesce(F.col("new_status"), F.col("status"))).select(*tables.columns)
 
 
+def _order_guests(orders: DataFrame) -> DataFrame:
+    """The guest of each order, dealt by order over as many parts as their number asks for."""
+    return orders.select("order_id", "guest_id").repartition(sized_parts(orders), "order_id")
+
+
 def guard_paid_invoices(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per changed invoice: deleting a paid invoice, or updating anything of it
     while it doesn't become refunded, is rejected; other changes pass."""
@@ -254,7 +259,7 @@ def search_guests(r: Tables, keyword: str) -> DataFrame:
            | F.lower(F.coalesce(F.col("email"), F.lit(""))).contains(k))
     g = r["guest"].filter(hit)
     orders = r["order"].groupBy("guest_id").agg(F.count(F.lit(1)).alias("orders"))
-    spend = _paid(r).join(r["order"].select("order_id", "guest_id"), "order_id").groupBy("guest_id").agg(
+    spend = _paid(r).join(_order_guests(r["order"]), "order_id").groupBy("guest_id").agg(
         money(F.sum("net")).alias("paid_spend"))
     out = g.join(orders, "guest_id", "left").join(spend, "guest_id", "left")
     return out.select("guest_id", "name", "phone", "email", F.coalesce("orders", F.lit(0)).alias("orders"),

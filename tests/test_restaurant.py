@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from starloom import session
 from starloom.plans import restaurant as R
 
 T = dt.datetime(2024, 5, 1, 12)
@@ -190,3 +192,13 @@ def test_anonymous_orders_do_not_meet_in_one_task(spark):
         spark.conf.set("spark.sql.adaptive.enabled", adaptive)
     assert [x.guest_name for x in out if x.guest_name] == ["Ann"] and len(out) == n
     assert len({x.part for x in out if not x.guest_name}) > 1
+
+
+def test_spend_of_more_orders_is_summed_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PART", 10)
+    r = _tables(spark)
+    r["order"] = spark.range(100).selectExpr("id as order_id", "7L as guest_id")
+    r["invoice"] = spark.range(100).selectExpr("id as order_id", "'paid' as status", "2.0 as net")
+    out = R.search_guests(r, "ann")
+    assert re.search(r"RepartitionByExpression \[order_id#\d+L?\], 10\b", out._jdf.queryExecution().optimizedPlan().toString())
+    assert [(x.orders, x.paid_spend) for x in out.collect()] == [(100, 200)]
