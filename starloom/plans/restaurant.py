@@ -78,6 +78,11 @@ def apply_table_occupancy(tables: DataFrame, before: DataFrame, after: DataFrame
     return out.withColumn("status", F.coalesce(F.col("new_status"), F.col("status"))).select(*tables.columns)
 
 
+def _invoice_parts(before: DataFrame, after: DataFrame) -> int:
+    """Parts for joining two states of the invoices."""
+    return sized_parts(before.select("invoice_id").union(after.select("invoice_id")))
+
+
 def _order_guests(orders: DataFrame) -> DataFrame:
     """The guest of each order, dealt by order over as many parts as their number asks for."""
     return orders.select("order_id", "guest_id").repartition(sized_parts(orders), "order_id")
@@ -87,7 +92,7 @@ def guard_paid_invoices(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per changed invoice: deleting a paid invoice, or updating anything of it
     while it doesn't become refunded, is rejected; other changes pass."""
     columns = [c for c in before.columns if c in after.columns and c != "invoice_id"]
-    b = before.select("invoice_id", F.struct(*columns).alias("_old"))
+    b = before.select("invoice_id", F.struct(*columns).alias("_old")).repartition(_invoice_parts(before, after), "invoice_id")
     a = after.select("invoice_id", F.struct(*columns).alias("_new"))
     j = b.join(a, "invoice_id", "full").filter(~F.col("_old").eqNullSafe(F.col("_new")))
     j = j.withColumns({"old_status": F.col("_old.status"), "new_status": F.col("_new.status")})

@@ -194,6 +194,14 @@ def test_anonymous_orders_do_not_meet_in_one_task(spark):
     assert len({x.part for x in out if not x.guest_name}) > 1
 
 
+def test_more_invoices_are_compared_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PART", 10)
+    before = spark.range(100).selectExpr("id as invoice_id", "id as order_id", "'unpaid' as status", "20000.0 as net")
+    after = before.withColumn("status", F.lit("paid"))
+    guarded = R.guard_paid_invoices(before.hint("merge"), after)
+    assert guarded.rdd.getNumPartitions() == 20 and guarded.count() == 100
+
+
 def test_spend_of_more_orders_is_summed_in_more_parts(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_PART", 10)
     r = _tables(spark)
