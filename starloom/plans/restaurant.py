@@ -107,10 +107,10 @@ def guard_paid_invoices(before: DataFrame, after: DataFrame) -> DataFrame:
 def accrue_loyalty_points(guests: DataFrame, orders: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """Add ``floor(net / 10000)`` points per invoice that becomes paid (an
     insert already paid counts); anonymous orders earn nothing."""
-    b = before.select("invoice_id", F.col("status").alias("_old"))
+    b = before.select("invoice_id", F.col("status").alias("_old")).repartition(_invoice_parts(before, after), "invoice_id")
     became = after.join(b, "invoice_id", "left").filter(
         (F.col("status") == "paid") & (F.col("_old").isNull() | (F.col("_old") != "paid")))
-    earned = became.join(orders.select("order_id", "guest_id"), "order_id").filter(F.col("guest_id").isNotNull())
+    earned = became.join(_order_guests(orders), "order_id").filter(F.col("guest_id").isNotNull())
     per = earned.groupBy("guest_id").agg(F.sum(F.floor(F.col("net") / 10000)).cast("int").alias("_add"))
     out = guests.join(per, "guest_id", "left")
     return out.withColumn("points", (F.col("points") + F.coalesce(F.col("_add"), F.lit(0))).cast("int")).select(

@@ -202,6 +202,17 @@ def test_more_invoices_are_compared_in_more_parts(spark, monkeypatch):
     assert guarded.rdd.getNumPartitions() == 20 and guarded.count() == 100
 
 
+def test_more_new_paid_invoices_are_found_in_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_PART", 10)
+    before = spark.range(100).selectExpr("id as invoice_id", "id as order_id", "'unpaid' as status", "20000.0 as net")
+    after = before.withColumn("status", F.lit("paid"))
+    orders = spark.range(100).selectExpr("id as order_id", "7L as guest_id")
+    out = R.accrue_loyalty_points(spark.createDataFrame([(7, 1)], "guest_id long, points int"), orders, before, after)
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"RepartitionByExpression \[invoice_id#\d+L?\], 20\b", plan) and re.search(r"RepartitionByExpression \[order_id#\d+L?\], 10\b", plan)
+    assert out.first().points == 1 + 100 * 2
+
+
 def test_spend_of_more_orders_is_summed_in_more_parts(spark, monkeypatch):
     monkeypatch.setattr(session, "ROWS_PER_PART", 10)
     r = _tables(spark)
